@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.clock import Clock, data_clock
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import sales, staging
+from shoplake.plans import customers, sales, staging
 from shoplake.sources.landing import Landing
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import TableStore, publish_view
@@ -166,3 +166,27 @@ def delivery_performance(spark: SparkSession, location: str) -> DataFrame:
 def top_products_monthly(spark: SparkSession, location: str) -> DataFrame:
     b = Build(spark, location)
     return sales.top_products_monthly(b.current("items"), b.current("orders"))
+
+
+# ---------------------------------------------------------------- customers
+def customer_report(spark: SparkSession, location: str, as_of: date | None = None,
+                    run_ts: datetime | None = None) -> DataFrame:
+    """Per-customer history, RFM segment, site activity and conversion rates."""
+    b = Build(spark, location, as_of, run_ts)
+    return customers.customer_report(b.users(), b.orders(), b.events(), b.clock.as_of)
+
+
+def customer_segment_counts(spark: SparkSession, location: str, as_of: date | None = None,
+                            run_ts: datetime | None = None) -> DataFrame:
+    """Customers and their money per RFM segment."""
+    return customers.segment_counts(customer_report(spark, location, as_of, run_ts))
+
+
+def duplicate_emails(spark: SparkSession, location: str) -> DataFrame:
+    """Mailboxes shared by several user accounts (case and padding ignored)."""
+    return customers.duplicate_emails(Build(spark, location).users())
+
+
+def customer_identity_graph(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts of one person, linked transitively by e-mail or phone."""
+    return customers.identity_graph(Build(spark, location).users())
