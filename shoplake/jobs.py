@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.clock import Clock, data_clock
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import customers, sales, staging
+from shoplake.plans import customers, inventory, sales, staging
 from shoplake.sources.landing import Landing
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import TableStore, publish_view
@@ -190,3 +190,84 @@ def duplicate_emails(spark: SparkSession, location: str) -> DataFrame:
 def customer_identity_graph(spark: SparkSession, location: str) -> DataFrame:
     """Accounts of one person, linked transitively by e-mail or phone."""
     return customers.identity_graph(Build(spark, location).users())
+
+
+# ---------------------------------------------------------------- inventory
+def _lines(b: Build) -> DataFrame:
+    return inventory.demand_lines(b.line_fact(), b.orders())
+
+
+def demand_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Order lines of demand orders (not cancelled or returned) with time buckets."""
+    return _lines(Build(spark, location))
+
+
+def demand_daily(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    b = Build(spark, location, as_of)
+    return inventory.demand_daily(_lines(b), b.clock.as_of)
+
+
+def demand_weekly(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    b = Build(spark, location, as_of)
+    return inventory.demand_weekly(_lines(b), b.clock.as_of)
+
+
+def demand_monthly(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    b = Build(spark, location, as_of)
+    return inventory.demand_monthly(_lines(b), b.clock.as_of)
+
+
+def budget_vs_actual(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    b = Build(spark, location, as_of)
+    monthly = inventory.demand_monthly(_lines(b), b.clock.as_of)
+    return inventory.budget_vs_actual(monthly, b.budget())
+
+
+def inventory_turnover(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    b = Build(spark, location, as_of)
+    return inventory.inventory_turnover(b.products(), _lines(b), b.clock.as_of)
+
+
+def demand_forecast(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    b = Build(spark, location, as_of)
+    turnover = inventory.inventory_turnover(b.products(), _lines(b), b.clock.as_of)
+    return inventory.demand_forecast(turnover)
+
+
+def inventory_report_plan(b: Build) -> DataFrame:
+    return inventory.inventory_report(b.products(), _lines(b), b.budget(), b.clock.as_of,
+                                      b.clock.run_ts)
+
+
+def inventory_report(spark: SparkSession, location: str, as_of: date | None = None,
+                     run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Write the inventory report as a new table version, test it, return it read back."""
+    b = Build(spark, location, as_of, run_ts)
+    store = _store(spark, store_root, "build")
+    written = store.write("gold/inventory_report", inventory_report_plan(b))
+    failures = inventory.negative_stock(written).count()
+    if failures:
+        _log(spark, f"inventory_report: {failures} rows with negative current_stock")
+    return written
+
+
+def inventory_alerts(spark: SparkSession, location: str, as_of: date | None = None,
+                     run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Critical-stock products of the last written inventory report, as a view."""
+    store = _store(spark, store_root, "build")
+    report = store.read("gold/inventory_report")
+    if report is None:
+        report = inventory_report(spark, location, as_of, run_ts, store.root)
+    return publish_view(inventory.inventory_alerts(report), "daily_inventory_alerts")
+
+
+def negative_stock_check(spark: SparkSession, location: str, as_of: date | None = None,
+                         run_ts: datetime | None = None) -> DataFrame:
+    """Data test: inventory report rows with negative stock (empty means pass)."""
+    b = Build(spark, location, as_of, run_ts)
+    return inventory.negative_stock(inventory_report_plan(b))
+
+
+def _log(spark: SparkSession, message: str) -> None:
+    log4j = spark.sparkContext._jvm.org.apache.log4j
+    log4j.LogManager.getLogger("shoplake").warn(message)

@@ -53,7 +53,7 @@ def _norm(value):
             value = pd.Timestamp(value).tz_convert("UTC").tz_localize(None).to_pydatetime()
         return value
     if isinstance(value, date):
-        return value
+        return datetime(value.year, value.month, value.day)
     if hasattr(value, "tolist"):
         value = value.tolist()
     if isinstance(value, (list, tuple)):
