@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.clock import Clock, data_clock
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import customers, inventory, sales, staging
+from shoplake.plans import customers, inventory, promotions, sales, staging
 from shoplake.sources.landing import Landing
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import TableStore, publish_view
@@ -271,3 +271,45 @@ def negative_stock_check(spark: SparkSession, location: str, as_of: date | None
 def _log(spark: SparkSession, message: str) -> None:
     log4j = spark.sparkContext._jvm.org.apache.log4j
     log4j.LogManager.getLogger("shoplake").warn(message)
+
+
+# ---------------------------------------------------------------- promotions
+def _promo_orders(b: Build) -> DataFrame:
+    return promotions.promo_orders(b.orders(), b.promos())
+
+
+def promo_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Non-cancelled orders with a promotion code, with discount and size band."""
+    return _promo_orders(Build(spark, location))
+
+
+def promo_performance(spark: SparkSession, location: str) -> DataFrame:
+    return promotions.promo_performance(_promo_orders(Build(spark, location)))
+
+
+def promo_timeline(spark: SparkSession, location: str) -> DataFrame:
+    return promotions.promo_timeline(_promo_orders(Build(spark, location)))
+
+
+def promo_customer_type(spark: SparkSession, location: str) -> DataFrame:
+    b = Build(spark, location)
+    return promotions.promo_customer_type(_promo_orders(b), b.users())
+
+
+def promo_product_mix(spark: SparkSession, location: str) -> DataFrame:
+    b = Build(spark, location)
+    return promotions.promo_product_mix(b.orders(), b.line_fact(), b.products())
+
+
+def promo_top_products(spark: SparkSession, location: str) -> DataFrame:
+    b = Build(spark, location)
+    return promotions.promo_top_products(
+        promotions.promo_product_mix(b.orders(), b.line_fact(), b.products()))
+
+
+def promo_report(spark: SparkSession, location: str, as_of: date | None = None,
+                 run_ts: datetime | None = None) -> DataFrame:
+    """Promotion effectiveness report with acquisition cost and estimated ROI."""
+    b = Build(spark, location, as_of, run_ts)
+    mix = promotions.promo_product_mix(b.orders(), b.line_fact(), b.products())
+    return promotions.promo_report(_promo_orders(b), b.users(), mix, b.clock.as_of, b.clock.run_ts)
