@@ -15,10 +15,11 @@ from datetime import date, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.clock import Clock, data_clock
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import customers, inventory, promotions, sales, staging
+from shoplake.plans import clickstream, customers, inventory, promotions, quality, sales, staging
 from shoplake.sources.landing import Landing
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import TableStore, publish_view
@@ -313,3 +314,103 @@ def promo_report(spark: SparkSession, location: str, as_of: date | None = None,
     b = Build(spark, location, as_of, run_ts)
     mix = promotions.promo_product_mix(b.orders(), b.line_fact(), b.products())
     return promotions.promo_report(_promo_orders(b), b.users(), mix, b.clock.as_of, b.clock.run_ts)
+
+
+# ---------------------------------------------------------------- clickstream
+def session_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Per browsing session: user, start, end, duration, step counts, conversion."""
+    return clickstream.session_summary(Build(spark, location).events())
+
+
+def conversion_funnel_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Per day: sessions reaching view, cart, checkout and purchase."""
+    return clickstream.conversion_funnel_daily(Build(spark, location).events())
+
+
+def product_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """Per product: views, cart adds, distinct viewers and cart rate."""
+    return clickstream.product_funnel(Build(spark, location).events())
+
+
+def abandoned_carts(spark: SparkSession, location: str) -> DataFrame:
+    """Sessions that added to cart but never checked out or purchased."""
+    return clickstream.abandoned_carts(Build(spark, location).events())
+
+
+def late_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """Events that first landed more than seven days after they happened."""
+    return clickstream.late_arrivals(Build(spark, location).events())
+
+
+# ---------------------------------------------------------------- data quality
+def _staged_models(b: Build) -> dict[str, DataFrame]:
+    return {"orders": b.orders(), "users": b.users(), "products": b.products(),
+            "events": b.events()}
+
+
+def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+    """Data test: staged rows with NULL in a required column."""
+    return quality.check_not_null(_staged_models(Build(spark, location)))
+
+
+def check_unique(spark: SparkSession, location: str) -> DataFrame:
+    """Data test: staged key values on more than one row."""
+    return quality.check_unique(_staged_models(Build(spark, location)))
+
+
+def check_range(spark: SparkSession, location: str) -> DataFrame:
+    """Data test: staged rows with a negative amount or count."""
+    return quality.check_range(_staged_models(Build(spark, location)))
+
+
+def quality_summary(spark: SparkSession, location: str, as_of: date | None = None,
+                    run_ts: datetime | None = None) -> DataFrame:
+    """All declared data tests, one summary row per test."""
+    b = Build(spark, location, as_of, run_ts)
+    return quality.quality_summary(_staged_models(b), inventory_report_plan(b))
+
+
+def run_data_tests(spark: SparkSession, location: str, as_of: date | None = None,
+                   run_ts: datetime | None = None) -> DataFrame:
+    """Run every data test, then fail if any failed; returns the summary when all pass."""
+    return quality.assert_passed(quality_summary(spark, location, as_of, run_ts))
+
+
+def source_freshness(spark: SparkSession, location: str, as_of: date | None = None,
+                     run_ts: datetime | None = None) -> DataFrame:
+    """Age of the budget sheet's newest load against 24 h warn and 48 h error limits."""
+    b = Build(spark, location, as_of, run_ts)
+    return quality.source_freshness(b.budget(), b.clock.run_ts)
+
+
+def referential_integrity(spark: SparkSession, location: str) -> DataFrame:
+    """Orphan child rows and values per foreign-key relation of the landed tables."""
+    b = Build(spark, location)
+    tables = {"orders": b.orders(), "order_items": b.items(), "users": b.users(),
+              "addresses": b.addresses(), "products": b.products(), "promos": b.promos(),
+              "events": b.events(), "budget": b.budget()}
+    return quality.referential_integrity(tables)
+
+
+def _validate_and_route(spark: SparkSession, staged: DataFrame, rules, table: str,
+                        store_root: str | None) -> DataFrame:
+    checked = quality.validate_rows(staged, rules)
+    store = _store(spark, store_root, "validation")
+    valid = store.write(f"staging/{table}", checked.where("is_valid").drop("is_valid", "reasons"))
+    rejected = store.write(f"quarantine/{table}", checked.where(~checked["is_valid"]).drop("is_valid"))
+    ok = valid.select(rules.key, "_fivetran_synced", F.lit(True).alias("is_valid"),
+                      F.array().cast("array<string>").alias("reasons"))
+    bad = rejected.select(rules.key, "_fivetran_synced", F.lit(False).alias("is_valid"), "reasons")
+    return ok.unionByName(bad)
+
+
+def order_validation(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Route live orders to the staged table or to quarantine with their reasons."""
+    return _validate_and_route(spark, Build(spark, location).orders(), quality.ORDER_RULES,
+                               "orders", store_root)
+
+
+def event_validation(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Route live events to the staged table or to quarantine with their reasons."""
+    return _validate_and_route(spark, Build(spark, location).events(), quality.EVENT_RULES,
+                               "events", store_root)
