@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from shoplake.clock import Clock, data_clock
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import clickstream, customers, inventory, promotions, quality, sales, staging
+from shoplake.plans import (clickstream, customers, inventory, promotions, quality, sales,
+                            staging, star)
 from shoplake.sources.landing import Landing
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import TableStore, publish_view
@@ -414,3 +415,101 @@ def event_validation(spark: SparkSession, location: str, store_root: str | None
     """Route live events to the staged table or to quarantine with their reasons."""
     return _validate_and_route(spark, Build(spark, location).events(), quality.EVENT_RULES,
                                "events", store_root)
+
+
+# ---------------------------------------------------------------- star schema
+def load_staged_orders(b: Build, store: TableStore) -> DataFrame:
+    """One incremental run of the staged order table; returns the published state."""
+    previous = store.read("staging/orders")
+    batch = staging.live(star.synced_after(b.land.orders, previous))
+    if previous is not None and batch.limit(1).count() == 0:
+        return previous
+    return store.write("staging/orders", star.next_staged_orders(b.land.orders, previous))
+
+
+def load_staged_items(b: Build, store: TableStore) -> DataFrame:
+    """One incremental run of the staged order-line table; returns the published state."""
+    previous = store.read("staging/order_items")
+    batch = staging.live(star.synced_after(b.land.order_items, previous))
+    if previous is not None and batch.limit(1).count() == 0:
+        return previous
+    return store.write("staging/order_items", star.next_staged_items(b.land.order_items, previous))
+
+
+def stage_orders(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Load newly synced live orders into the staged order table (replace by order id)."""
+    return load_staged_orders(Build(spark, location), _store(spark, store_root, "build"))
+
+
+def stage_order_items(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Merge newly synced live order lines into the staged line table."""
+    return load_staged_items(Build(spark, location), _store(spark, store_root, "build"))
+
+
+def _dimension(spark, location, store_root, name, build_dim):
+    store = _store(spark, store_root, "build")
+    return store.write(f"gold/{name}", build_dim(Build(spark, location)))
+
+
+def dim_addresses(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the address dimension whole."""
+    return _dimension(spark, location, store_root, "dim_addresses",
+                      lambda b: star.dim_addresses(b.addresses()))
+
+
+def dim_users(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the user dimension whole."""
+    return _dimension(spark, location, store_root, "dim_users", lambda b: star.dim_users(b.users()))
+
+
+def dim_products(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the product dimension whole."""
+    return _dimension(spark, location, store_root, "dim_products",
+                      lambda b: star.dim_products(b.products()))
+
+
+def dim_promos(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Rebuild the promotion dimension whole."""
+    return _dimension(spark, location, store_root, "dim_promos",
+                      lambda b: star.dim_promos(b.promos()))
+
+
+def load_fact_orders(b: Build, store: TableStore) -> DataFrame:
+    staged = load_staged_orders(b, store)
+    previous = store.read("gold/fact_orders")
+    return store.write("gold/fact_orders", star.next_fact_orders(staged, previous, b.clock.run_ts))
+
+
+def load_fact_order_items(b: Build, store: TableStore) -> DataFrame:
+    staged = load_staged_items(b, store)
+    previous = store.read("gold/fact_order_items")
+    state = star.next_fact_order_items(staged, b.products(), previous)
+    return store.write("gold/fact_order_items", state)
+
+
+def load_fact_events(b: Build, store: TableStore) -> DataFrame:
+    previous = store.read("gold/fact_events")
+    state = star.next_fact_events(b.events(), previous, b.clock.as_of, b.clock.run_ts)
+    return store.write("gold/fact_events", state)
+
+
+def fact_orders(spark: SparkSession, location: str, as_of: date | None = None,
+                run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Stage orders, then restamp every staged order into the order fact."""
+    return load_fact_orders(Build(spark, location, as_of, run_ts), _store(spark, store_root, "build"))
+
+
+def fact_order_items(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Stage order lines, then append lines with new keys to the line fact."""
+    return load_fact_order_items(Build(spark, location), _store(spark, store_root, "build"))
+
+
+def fact_events(spark: SparkSession, location: str, as_of: date | None = None,
+                run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Load live events into the event fact, reloading the last seven days on later runs."""
+    return load_fact_events(Build(spark, location, as_of, run_ts), _store(spark, store_root, "build"))
+
+
+def changed_orders_against(spark: SparkSession, location: str, fact: DataFrame) -> DataFrame:
+    """Staged orders that are new or changed relative to a given order fact."""
+    return star.changed_orders(Build(spark, location).orders(), fact)
