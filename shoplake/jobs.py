@@ -513,3 +513,46 @@ def fact_events(spark: SparkSession, location: str, as_of: date | None = None,
 def changed_orders_against(spark: SparkSession, location: str, fact: DataFrame) -> DataFrame:
     """Staged orders that are new or changed relative to a given order fact."""
     return star.changed_orders(Build(spark, location).orders(), fact)
+
+
+# ---------------------------------------------------------------- streaming
+def _drain(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_order_upserts(spark: SparkSession, location: str, store_root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed orders into the current-order table; returns it once caught up."""
+    from shoplake.streaming import pipelines
+    store = _store(spark, store_root, "stream")
+    _drain(pipelines.stream_order_upserts(spark, location, store, max_files_per_trigger))
+    return store.read("staging/orders_current")
+
+
+def stream_fact_events(spark: SparkSession, location: str, store_root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed events into the deduplicated event fact; returns it once caught up."""
+    from shoplake.streaming import pipelines
+    store = _store(spark, store_root, "stream")
+    _drain(pipelines.stream_fact_events(spark, location, store, max_files_per_trigger))
+    return store.read("gold/fact_events_stream")
+
+
+def stream_daily_sales(spark: SparkSession, location: str, store_root: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed orders into exact daily sales totals; returns them once caught up."""
+    from shoplake.streaming import pipelines
+    store = _store(spark, store_root, "stream")
+    _drain(pipelines.stream_daily_sales(spark, location, store, max_files_per_trigger))
+    return pipelines.daily_sales_state(store)
+
+
+def stream_session_activity(spark: SparkSession, location: str, store_root: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed events into per-session activity; returns it once caught up."""
+    from shoplake.streaming import pipelines
+    store = _store(spark, store_root, "stream")
+    _drain(pipelines.stream_session_activity(spark, location, store, max_files_per_trigger))
+    return pipelines.session_state(store)
