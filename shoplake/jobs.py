@@ -556,3 +556,22 @@ def stream_session_activity(spark: SparkSession, location: str, store_root: str
     store = _store(spark, store_root, "stream")
     _drain(pipelines.stream_session_activity(spark, location, store, max_files_per_trigger))
     return pipelines.session_state(store)
+
+
+# ---------------------------------------------------------------- approximate
+def approx_daily_visitors(spark: SparkSession, location: str) -> DataFrame:
+    """Per day: distinct visitors and sessions estimated with HyperLogLog++."""
+    from shoplake.plans import approximate
+    return approximate.approx_daily_visitors(Build(spark, location).events())
+
+
+def approx_order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Per month: approximate median, p90 and p99 order total."""
+    from shoplake.plans import approximate
+    return approximate.approx_order_value_quantiles(Build(spark, location).orders())
+
+
+def approx_top_viewed_products(spark: SparkSession, location: str) -> DataFrame:
+    """Per month: products with at least 1% of the month's page views."""
+    from shoplake.plans import approximate
+    return approximate.top_viewed_products(Build(spark, location).events())
