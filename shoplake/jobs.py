@@ -575,3 +575,25 @@ def approx_top_viewed_products(spark: SparkSession, location: str) -> DataFrame:
     """Per month: products with at least 1% of the month's page views."""
     from shoplake.plans import approximate
     return approximate.top_viewed_products(Build(spark, location).events())
+
+
+# ---------------------------------------------------------------- learned models
+def churn_propensity(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Per customer: learned probability of not ordering in the next 90 days."""
+    from shoplake.plans import models
+    b = Build(spark, location, as_of)
+    return models.churn_propensity(b.users(), b.orders(), b.events(), b.clock.as_of)
+
+
+def customer_clusters(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Per customer: a behaviour segment learned with k-means."""
+    from shoplake.plans import models
+    b = Build(spark, location, as_of)
+    return models.customer_clusters(b.users(), b.orders(), b.events(), b.clock.as_of)
+
+
+def demand_forecast_model(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Per product: next month's units from a regression on its recent months."""
+    from shoplake.plans import models
+    b = Build(spark, location, as_of)
+    return models.demand_forecast_model(_lines(b), b.clock.as_of)
