@@ -148,11 +148,14 @@ def demand_forecast_model(lines: DataFrame, as_of: date, lags: int = LAGS) -> Da
     """Per product: next month's units predicted from its last ``lags`` months."""
     units = monthly_units(lines)
     current = month_first(as_of)
-    history = lagged_months(units, lags).where(F.col("month") <= ntz_literal(current))
+    # Train only on months preceded by a full window of the product's history.
+    first = units.groupBy("product_id").agg(F.min("month").alias("first_month"))
+    history = (lagged_months(units, lags).join(first, "product_id")
+               .where((F.col("month") <= ntz_literal(current))
+                      & (F.col("month") >= F.add_months("first_month", lags).cast("timestamp_ntz"))))
     features = [f"lag_{i}" for i in range(1, lags + 1)]
     assemble = VectorAssembler(inputCols=features, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="units", regParam=0.1,
-                             elasticNetParam=0.0).fit(assemble.transform(history))
+    model = LinearRegression(featuresCol="features", labelCol="units", regParam=0.0).fit(assemble.transform(history))
     target = ntz_literal(add_months(current, 1))
     upcoming = (lagged_months(units, lags).where(F.col("month") == target))
     scored = model.transform(assemble.transform(upcoming))
