@@ -597,3 +597,75 @@ def demand_forecast_model(spark: SparkSession, location: str, as_of: date | None
     from shoplake.plans import models
     b = Build(spark, location, as_of)
     return models.demand_forecast_model(_lines(b), b.clock.as_of)
+
+
+# ---------------------------------------------------------------- whole build
+def full_build(spark: SparkSession, location: str, as_of: date | None = None,
+               run_ts: datetime | None = None, store_root: str | None = None,
+               fail_on_test_failure: bool = False) -> DataFrame:
+    """Stage, publish dimensions, facts and reports in dependency order, then run the tests.
+
+    Later steps read the tables written by earlier ones, which cuts lineage at
+    every layer.  Returns one row per published table with its version and
+    row count, plus one row per data test in the ``tests`` layer.
+    """
+    b = Build(spark, location, as_of, run_ts)
+    store = _store(spark, store_root, "build")
+    clock = b.clock
+    written: list[tuple[str, DataFrame]] = []
+
+    def publish(name: str, df: DataFrame) -> DataFrame:
+        out = store.write(name, df)
+        written.append((name, out))
+        return out
+
+    # staging: incremental loads and views
+    orders = load_staged_orders(b, store)
+    items = load_staged_items(b, store)
+    written += [("staging/orders", orders), ("staging/order_items", items)]
+    products, promos, users = b.products(), b.promos(), b.users()
+    addresses, events = b.addresses(), b.events()
+    publish_view(products, "stg_products")
+    publish_view(promos, "stg_promos")
+    publish_view(users, "stg_users")
+    publish_view(addresses, "stg_addresses")
+    publish_view(events, "stg_events")
+    publish_view(staging.stage_budgets(b.budget()), "stg_budgets")
+    # dimensions, rebuilt whole
+    publish("gold/dim_addresses", star.dim_addresses(addresses))
+    publish("gold/dim_users", star.dim_users(users))
+    publish("gold/dim_products", star.dim_products(products))
+    publish("gold/dim_promos", star.dim_promos(promos))
+    # facts
+    fact_o = publish("gold/fact_orders", star.next_fact_orders(
+        orders, store.read("gold/fact_orders"), clock.run_ts))
+    fact_i = publish("gold/fact_order_items", star.next_fact_order_items(
+        items, products, store.read("gold/fact_order_items")))
+    publish("gold/fact_events", star.next_fact_events(
+        events, store.read("gold/fact_events"), clock.as_of, clock.run_ts))
+    # reports over the published facts
+    fact_orders_rows = fact_o.drop(star.STAMP)
+    publish("gold/rpt_sales_daily", sales.daily_sales(fact_orders_rows, clock.run_ts))
+    publish("gold/rpt_sales_monthly", sales.monthly_sales(fact_orders_rows, clock.run_ts))
+    publish("gold/rpt_order_status", sales.sales_by_status(fact_orders_rows, clock.run_ts))
+    publish("gold/rpt_product_sales", sales.sales_by_product(fact_i, products, clock.run_ts))
+    publish("gold/rpt_customers", customers.customer_report(users, fact_orders_rows, events,
+                                                            clock.as_of))
+    lines = inventory.demand_lines(fact_i, fact_orders_rows)
+    report = publish("gold/rpt_inventory", inventory.inventory_report(
+        products, lines, b.budget(), clock.as_of, clock.run_ts))
+    publish_view(inventory.inventory_alerts(report), "daily_inventory_alerts")
+    mix = promotions.promo_product_mix(fact_orders_rows, fact_i, products)
+    publish("gold/rpt_promotions", promotions.promo_report(
+        promotions.promo_orders(fact_orders_rows, promos), users, mix, clock.as_of, clock.run_ts))
+    # data tests on the staged views and the written report
+    summary = publish("tests/quality_summary", quality.quality_summary(
+        {"orders": orders, "users": users, "products": products, "events": events}, report))
+    if fail_on_test_failure:
+        quality.assert_passed(summary)
+    manifest = [(name, store.current_version(name), df.count()) for name, df in written]
+    tables = spark.createDataFrame(manifest, "table string, version int, row_count bigint")
+    tests = summary.select(F.concat_ws("/", F.lit("tests"), "model", "column_name", "test")
+                           .alias("table"), F.lit(None).cast("int").alias("version"),
+                           F.col("failures").alias("row_count"))
+    return tables.unionByName(tests)

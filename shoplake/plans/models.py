@@ -95,7 +95,8 @@ def fit_churn_model(training: DataFrame):
 def churn_propensity(users: DataFrame, orders: DataFrame, events: DataFrame, as_of: date,
                      window_days: int = 90) -> DataFrame:
     """Per current user: probability of not ordering in the next ``window_days``."""
-    model = fit_churn_model(churn_training_set(users, orders, events, as_of, window_days))
+    training = churn_training_set(users, orders, events, as_of, window_days).persist()
+    model = fit_churn_model(training)
     scored = model.transform(customer_features(users, orders, events, as_of))
     return scored.select("user_id", *CUSTOMER_FEATURES,
                          vector_to_array("probability")[1].alias("churn_probability"))
@@ -150,14 +151,16 @@ def demand_forecast_model(lines: DataFrame, as_of: date, lags: int = LAGS) -> Da
     current = month_first(as_of)
     # Train only on months preceded by a full window of the product's history.
     first = units.groupBy("product_id").agg(F.min("month").alias("first_month"))
-    history = (lagged_months(units, lags).join(first, "product_id")
+    # The lagged table feeds both the fit and the scoring; persist it once.
+    lagged = lagged_months(units, lags).persist()
+    history = (lagged.join(first, "product_id")
                .where((F.col("month") <= ntz_literal(current))
                       & (F.col("month") >= F.add_months("first_month", lags).cast("timestamp_ntz"))))
     features = [f"lag_{i}" for i in range(1, lags + 1)]
     assemble = VectorAssembler(inputCols=features, outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="units", regParam=0.0).fit(assemble.transform(history))
     target = ntz_literal(add_months(current, 1))
-    upcoming = (lagged_months(units, lags).where(F.col("month") == target))
+    upcoming = lagged.where(F.col("month") == target)
     scored = model.transform(assemble.transform(upcoming))
     return scored.select("product_id", F.col("month").alias("forecast_month"), *features,
                          F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_units"))
