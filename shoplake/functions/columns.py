@@ -31,8 +31,13 @@ def col_of(c: str | Column) -> Column:
 
 
 def is_live(flag: str | Column = DELETED) -> Column:
-    """True unless the tombstone is true; a NULL tombstone counts as live."""
-    return ~F.coalesce(col_of(flag), F.lit(False))
+    """True unless the tombstone is true; a NULL tombstone counts as live.
+
+    Written as ``flag IS NULL OR flag = false`` so Parquet can evaluate it
+    against row-group statistics.
+    """
+    c = col_of(flag)
+    return c.isNull() | (c == F.lit(False))
 
 
 def utc_wall(c: str | Column) -> Column:

@@ -11,13 +11,14 @@ write to a fresh folder under the session's checkpoint folder unless given a
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.clock import Clock, data_clock
+from shoplake.functions.columns import ntz_literal, ts_literal
 from shoplake.operators.latest import latest_per_key
 from shoplake.plans import (clickstream, customers, inventory, promotions, quality, sales,
                             staging, star)
@@ -43,8 +44,14 @@ class Build:
         return data_clock(self.land.orders, self._as_of, self._run_ts)
 
     # staged views (every live row, repeats kept)
-    def orders(self) -> DataFrame:
-        return staging.stage_orders_all(self.land.orders)
+    def orders(self, created_since: date | None = None) -> DataFrame:
+        """Staged orders; with ``created_since``, only those created on or after that
+        UTC date, filtered on the raw column so the Parquet scan can skip row groups."""
+        raw = self.land.orders
+        if created_since is not None:
+            start = datetime.combine(created_since, time(0), tzinfo=timezone.utc)
+            raw = raw.where(F.col("created_at") >= ts_literal(start))
+        return staging.stage_orders_all(raw)
 
     def items(self) -> DataFrame:
         return staging.stage_order_items_all(self.land.order_items)
@@ -195,8 +202,15 @@ def customer_identity_graph(spark: SparkSession, location: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- inventory
-def _lines(b: Build) -> DataFrame:
-    return inventory.demand_lines(b.line_fact(), b.orders())
+def _lines(b: Build, created_since: date | None = None) -> DataFrame:
+    return inventory.demand_lines(b.line_fact(), b.orders(created_since))
+
+
+def _report_window_start(as_of: date, rules: inventory.StockRules = inventory.StockRules()) -> date:
+    """Earliest order date any window of the inventory report looks at."""
+    return min(as_of - timedelta(days=rules.demand_days),
+               inventory.week_monday(as_of) - timedelta(weeks=rules.recent_weeks),
+               inventory.month_first(as_of))
 
 
 def demand_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -206,38 +220,49 @@ def demand_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def demand_daily(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     b = Build(spark, location, as_of)
-    return inventory.demand_daily(_lines(b), b.clock.as_of)
+    since = b.clock.as_of - timedelta(days=90)
+    return inventory.demand_daily(_lines(b, since), b.clock.as_of)
 
 
 def demand_weekly(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     b = Build(spark, location, as_of)
-    return inventory.demand_weekly(_lines(b), b.clock.as_of)
+    since = inventory.week_monday(b.clock.as_of) - timedelta(weeks=12)
+    return inventory.demand_weekly(_lines(b, since), b.clock.as_of)
+
+
+def _twelve_months_back(as_of: date) -> date:
+    return inventory.add_months(inventory.month_first(as_of), -12)
 
 
 def demand_monthly(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     b = Build(spark, location, as_of)
-    return inventory.demand_monthly(_lines(b), b.clock.as_of)
+    since = _twelve_months_back(b.clock.as_of)
+    return inventory.demand_monthly(_lines(b, since), b.clock.as_of)
 
 
 def budget_vs_actual(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     b = Build(spark, location, as_of)
-    monthly = inventory.demand_monthly(_lines(b), b.clock.as_of)
+    since = _twelve_months_back(b.clock.as_of)
+    monthly = inventory.demand_monthly(_lines(b, since), b.clock.as_of)
     return inventory.budget_vs_actual(monthly, b.budget())
 
 
 def inventory_turnover(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     b = Build(spark, location, as_of)
-    return inventory.inventory_turnover(b.products(), _lines(b), b.clock.as_of)
+    lines = _lines(b, _report_window_start(b.clock.as_of))
+    return inventory.inventory_turnover(b.products(), lines, b.clock.as_of)
 
 
 def demand_forecast(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     b = Build(spark, location, as_of)
-    turnover = inventory.inventory_turnover(b.products(), _lines(b), b.clock.as_of)
+    lines = _lines(b, _report_window_start(b.clock.as_of))
+    turnover = inventory.inventory_turnover(b.products(), lines, b.clock.as_of)
     return inventory.demand_forecast(turnover)
 
 
 def inventory_report_plan(b: Build) -> DataFrame:
-    return inventory.inventory_report(b.products(), _lines(b), b.budget(), b.clock.as_of,
+    lines = _lines(b, _report_window_start(b.clock.as_of))
+    return inventory.inventory_report(b.products(), lines, b.budget(), b.clock.as_of,
                                       b.clock.run_ts)
 
 
@@ -651,7 +676,8 @@ def full_build(spark: SparkSession, location: str, as_of: date | None = None,
     publish("gold/rpt_product_sales", sales.sales_by_product(fact_i, products, clock.run_ts))
     publish("gold/rpt_customers", customers.customer_report(users, fact_orders_rows, events,
                                                             clock.as_of))
-    lines = inventory.demand_lines(fact_i, fact_orders_rows)
+    window_start = ntz_literal(_report_window_start(clock.as_of))
+    lines = inventory.demand_lines(fact_i, fact_orders_rows.where(F.col("created_at") >= window_start))
     report = publish("gold/rpt_inventory", inventory.inventory_report(
         products, lines, b.budget(), clock.as_of, clock.run_ts))
     publish_view(inventory.inventory_alerts(report), "daily_inventory_alerts")
