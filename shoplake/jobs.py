@@ -695,3 +695,40 @@ def full_build(spark: SparkSession, location: str, as_of: date | None = None,
                            .alias("table"), F.lit(None).cast("int").alias("version"),
                            F.col("failures").alias("row_count"))
     return tables.unionByName(tests)
+
+
+# ---------------------------------------------------------------- report parts
+def customer_lifetime(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Purchase history per customer, non-buyers included."""
+    b = Build(spark, location, as_of)
+    return customers.customer_lifetime(b.users(), b.orders(), b.clock.as_of)
+
+
+def customer_rfm(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Recency, frequency, money and segment per buyer."""
+    b = Build(spark, location, as_of)
+    return customers.customer_rfm(b.orders(), b.clock.as_of)
+
+
+def customer_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Per known visitor: events, sessions, funnel steps and conversion rates."""
+    return customers.site_activity(Build(spark, location).events())
+
+
+def promo_acquisition(spark: SparkSession, location: str) -> DataFrame:
+    """Per promotion: new and returning customers and the discount per new customer."""
+    b = Build(spark, location)
+    po = _promo_orders(b)
+    return promotions.promo_acquisition_cost(promotions.promo_customer_type(po, b.users()),
+                                             promotions.promo_performance(po))
+
+
+def promo_recent(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Per promotion: days with orders and revenue over the last 30 days."""
+    b = Build(spark, location, as_of)
+    return promotions.promo_recent(promotions.promo_timeline(_promo_orders(b)), b.clock.as_of)
+
+
+def promo_roi(spark: SparkSession, location: str) -> DataFrame:
+    """Per promotion: revenue per discount dollar, estimated ROI and effectiveness class."""
+    return promotions.promo_roi(promotions.promo_performance(_promo_orders(Build(spark, location))))

@@ -75,6 +75,39 @@ def conversion_rate(done: str, stage: str) -> Column:
                   round_half_up(F.col(done) / F.col(stage) * F.lit(100.0), 2)).otherwise(F.lit(0.0))
 
 
+LIFETIME_COLUMNS = ["user_id", "email", "first_name", "last_name", "first_purchase_date",
+                    "last_purchase_date", "total_orders", "lifetime_value", "average_order_value",
+                    "avg_basket_size", "customer_tenure_days"]
+
+
+def customer_lifetime(users: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
+    """Purchase history per distinct (user_id, email, first_name, last_name), buyers or not."""
+    groups = (users.groupBy("user_id", "email", "first_name", "last_name")
+              .agg(F.count(F.lit(1)).alias("copies")))
+    joined = groups.join(order_history(orders, as_of), "user_id", "left")
+    return joined.select(*_lifetime_columns())
+
+
+def _lifetime_columns():
+    lifetime = F.col("monetary_value") * F.col("copies")
+    return ["user_id", "email", "first_name", "last_name", "first_purchase_date",
+            "last_purchase_date",
+            F.coalesce(F.col("frequency"), F.lit(0)).alias("total_orders"),
+            lifetime.alias("lifetime_value"), "average_order_value",
+            safe_ratio(lifetime, F.col("frequency")).alias("avg_basket_size"),
+            midnights_between("first_purchase_date", "last_purchase_date")
+            .alias("customer_tenure_days")]
+
+
+def customer_rfm(orders: DataFrame, as_of: date, rules: "SegmentRules" = None) -> DataFrame:
+    """Per buyer: recency, frequency, money and the RFM segment."""
+    rules = rules or SegmentRules()
+    hist = order_history(orders, as_of)
+    return hist.select("user_id", "recency_days", "frequency", "monetary_value",
+                       rules.segment(F.col("recency_days"), F.col("frequency"),
+                                     F.col("monetary_value")).alias("customer_segment"))
+
+
 REPORT_COLUMNS = ["user_id", "email", "first_name", "last_name", "first_purchase_date",
                   "last_purchase_date", "total_orders", "lifetime_value", "average_order_value",
                   "avg_basket_size", "customer_tenure_days", "recency_days", "frequency",
@@ -95,15 +128,8 @@ def customer_report(users: DataFrame, orders: DataFrame, events: DataFrame, as_o
     hist = order_history(orders, as_of)
     act = site_activity(events)
     joined = groups.join(hist, "user_id", "left").join(act, "user_id", "left")
-    lifetime = F.col("monetary_value") * F.col("copies")
     out = joined.select(
-        "user_id", "email", "first_name", "last_name",
-        "first_purchase_date", "last_purchase_date",
-        F.coalesce(F.col("frequency"), F.lit(0)).alias("total_orders"),
-        lifetime.alias("lifetime_value"),
-        "average_order_value",
-        safe_ratio(lifetime, F.col("frequency")).alias("avg_basket_size"),
-        midnights_between("first_purchase_date", "last_purchase_date").alias("customer_tenure_days"),
+        *_lifetime_columns(),
         "recency_days", "frequency", "monetary_value",
         rules.segment(F.col("recency_days"), F.col("frequency"), F.col("monetary_value"))
         .alias("customer_segment"),

@@ -156,14 +156,20 @@ RELATIONS = [
 
 
 def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per relation: child rows and distinct child values with no live parent."""
+    """Per relation: child rows and distinct child values with no live parent.
+
+    Child values are first counted per value (combined on the map side), so
+    the anti-join sees one row per distinct value: a value carried by a huge
+    share of the child rows cannot skew it.
+    """
     parts = []
     for child, ccol, parent, pkey in RELATIONS:
         keys = tables[parent].select(F.col(pkey).alias(ccol)).where(F.col(ccol).isNotNull()).distinct()
-        orphans = (tables[child].select(ccol).where(F.col(ccol).isNotNull())
-                   .join(keys, ccol, "left_anti"))
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("orphan_rows"),
-                                 F.count_distinct(ccol).alias("orphan_values"))
+        values = (tables[child].where(F.col(ccol).isNotNull())
+                  .groupBy(ccol).agg(F.count(F.lit(1)).alias("rows")))
+        orphans = values.join(keys, ccol, "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
+                                 F.count(F.lit(1)).alias("orphan_values"))
                      .select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
                              F.lit(parent).alias("parent_table"), "orphan_rows", "orphan_values"))
     return reduce(DataFrame.unionByName, parts)
