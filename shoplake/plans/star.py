@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ntz_literal, ts_literal
-from shoplake.operators.incremental import (append_new_keys, high_water_mark, lookback_start,
+from shoplake.operators.incremental import (append_new_keys, high_water_mark, reload_lookback,
                                             replace_by_key, upsert_by_key)
 from shoplake.plans import staging
 from shoplake.plans.sales import line_fact
@@ -87,10 +87,7 @@ def next_fact_events(staged_events: DataFrame, previous: DataFrame | None, as_of
                      run_ts: datetime, lookback_days: int = 7) -> DataFrame:
     """All events on a first run; afterwards reload the last days, replacing by event id."""
     stamped = staged_events.withColumn(STAMP, ts_literal(run_ts)).select(*FACT_EVENT_COLUMNS)
-    if previous is None:
-        return stamped
-    batch = stamped.where(F.col("created_at") >= ntz_literal(lookback_start(as_of, lookback_days)))
-    return replace_by_key(previous, batch, ["event_id"])
+    return reload_lookback(previous, stamped, ["event_id"], "created_at", as_of, lookback_days)
 
 
 def changed_orders(staged_orders: DataFrame, fact: DataFrame) -> DataFrame:
