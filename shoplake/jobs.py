@@ -553,7 +553,7 @@ def stream_order_upserts(spark: SparkSession, location: str, store_root: str | N
     from shoplake.streaming import pipelines
     store = _store(spark, store_root, "stream")
     _drain(pipelines.stream_order_upserts(spark, location, store, max_files_per_trigger))
-    return store.read("staging/orders_current")
+    return pipelines.current_orders_state(store)
 
 
 def stream_fact_events(spark: SparkSession, location: str, store_root: str | None = None,
@@ -562,7 +562,7 @@ def stream_fact_events(spark: SparkSession, location: str, store_root: str | Non
     from shoplake.streaming import pipelines
     store = _store(spark, store_root, "stream")
     _drain(pipelines.stream_fact_events(spark, location, store, max_files_per_trigger))
-    return store.read("gold/fact_events_stream")
+    return pipelines.event_fact_state(store)
 
 
 def stream_daily_sales(spark: SparkSession, location: str, store_root: str | None = None,

@@ -95,6 +95,46 @@ class TableStore:
         return self.spark.read.parquet(path)
 
 
+class BatchLog:
+    """Append-only table written one folder per micro-batch: ``<root>/<name>/batch=<id>``.
+
+    Writing a batch overwrites only that batch's folder, so replaying a batch
+    after a restart leaves the same content (exactly once per batch id), and
+    each micro-batch costs only its own rows.  A batch folder counts once its
+    ``_SUCCESS`` marker exists; readers merge the batches on read.
+    """
+
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.name = name
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.store.root}/{self.name}/batch={batch_id:012d}"
+
+    def write(self, batch_id: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(self._folder(batch_id))
+
+    def committed(self) -> list[str]:
+        fs, p = self.store._fs_path(f"{self.store.root}/{self.name}")
+        if not fs.exists(p):
+            return []
+        paths = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
+                ok_fs, ok = self.store._fs_path(f"{status.getPath().toString()}/_SUCCESS")
+                if ok_fs.exists(ok):
+                    paths.append(status.getPath().toString())
+        return sorted(paths)
+
+    def read(self, schema) -> DataFrame:
+        """Every committed batch's rows (an empty frame of ``schema`` when none)."""
+        paths = self.committed()
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
+
 def publish_table(store: TableStore, df: DataFrame, layer: str, name: str) -> DataFrame:
     """Replace a whole table in a layer's namespace; returns what was written."""
     return store.write(f"{layer}/{name}", df)

@@ -1,17 +1,18 @@
 """Streaming loads over the landing folders, with exactly-once table state.
 
 Each pipeline reads a landed table as a file stream with its declared schema
-and hands every micro-batch to ``foreachBatch``, which merges the batch into
-a versioned table (see ``shoplake.sources.tables``).  The merges are
-idempotent or keyed by the micro-batch id, so when a run stops after writing
-a version but before the stream committed its offsets, the replayed batch
-leaves the same state: a restart from the checkpoint neither loses nor
-repeats rows.  Late rows are merged like any other, so nothing is dropped by
-a watermark.
+and hands every micro-batch to ``foreachBatch``, which writes the batch's
+contribution, already reduced, into its own folder of a batch log (see
+``BatchLog``).  A micro-batch therefore costs only its own rows, never a
+rewrite of the accumulated state.  A replayed batch (after a stop between the
+write and the offset commit) overwrites the same folder, so a restart from
+the checkpoint neither loses nor repeats rows.  The current state is merged
+on read with the same aggregates the batch jobs use.  Late rows are logged
+like any other, so nothing is dropped by a watermark.
 
 - order upserts and the event fact keep the latest live row per key;
-- daily sales keep per-batch sums (replaced by batch id on replay) plus the
-  distinct (day, order) and (day, user) pairs for exact distinct counts;
+- daily sales log per-batch partial sums plus the distinct (day, order) and
+  (day, user) pairs, for exact distinct counts;
 - session activity keeps one row per (session, event) with type flags,
   from which the session summary is aggregated.
 """
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 
 from shoplake.functions.columns import day_start, seconds_between
 from shoplake.operators.latest import latest_per_key
@@ -28,7 +31,7 @@ from shoplake.plans import staging
 from shoplake.plans.clickstream import ADD_TO_CART, CHECKOUT, PAGE_VIEW, PURCHASE
 from shoplake.sources.landing import table_path
 from shoplake.sources.schemas import LANDED, SYNCED
-from shoplake.sources.tables import TableStore
+from shoplake.sources.tables import BatchLog, TableStore
 
 
 def read_landed_stream(spark: SparkSession, location: str, name: str,
@@ -48,7 +51,7 @@ def read_landed_stream(spark: SparkSession, location: str, name: str,
 
 
 class TableMerge:
-    """foreachBatch sink: merge each micro-batch into one or more versioned tables."""
+    """foreachBatch sink: record each micro-batch's contribution in batch logs."""
 
     def __init__(self, store: TableStore, merge):
         self.store = store
@@ -65,76 +68,91 @@ def _run(stream: DataFrame, sink: TableMerge, checkpoint: str) -> StreamingQuery
 
 
 # ------------------------------------------------------------ latest row per key
-def upsert_latest(store: TableStore, name: str, staged_batch: DataFrame, keys: list[str]) -> None:
-    """Merge staged rows into a one-row-per-key table, keeping the latest sync."""
-    previous = store.read(name)
-    merged = staged_batch if previous is None else previous.unionByName(staged_batch)
-    store.write(name, latest_per_key(merged, keys))
+ORDER_STATE = staging.ORDER_COLUMNS + [SYNCED]
+EVENT_FACT_COLUMNS = ["event_id", "user_id", "product_id", "session_id", "event_type", "page_url",
+                      "order_id", "created_at", SYNCED]
+
+
+def _log_latest(store: TableStore, name: str, staged_batch: DataFrame, keys: list[str],
+                batch_id: int) -> None:
+    """Log the batch's latest live row per key; the table is the latest over all batches."""
+    BatchLog(store, name).write(batch_id, latest_per_key(staged_batch, keys))
+
+
+def latest_state(store: TableStore, name: str, keys: list[str], schema) -> DataFrame:
+    """Merge on read: the latest logged row per key across every committed batch."""
+    return latest_per_key(BatchLog(store, name).read(schema), keys)
 
 
 def stream_order_upserts(spark: SparkSession, location: str, store: TableStore,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``staging/orders_current`` at the latest live row per order."""
+    """Log each micro-batch of landed orders; the current orders are merged on read."""
     def merge(st: TableStore, batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(st, "staging/orders_current", staging.stage_orders_all(batch), ["order_id"])
+        _log_latest(st, "stream/orders_log", staging.stage_orders_all(batch), ["order_id"], batch_id)
     stream = read_landed_stream(spark, location, "shop_orders", max_files_per_trigger)
     return _run(stream, TableMerge(store, merge), f"{store.root}/_checkpoints/order_upserts")
 
 
-EVENT_FACT_COLUMNS = ["event_id", "user_id", "product_id", "session_id", "event_type", "page_url",
-                      "order_id", "created_at", SYNCED]
+def current_orders_state(store: TableStore) -> DataFrame:
+    schema = staging.stage_orders_all(
+        store.spark.createDataFrame([], LANDED["shop_orders"])).schema
+    return latest_state(store, "stream/orders_log", ["order_id"], schema)
 
 
 def stream_fact_events(spark: SparkSession, location: str, store: TableStore,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Keep ``gold/fact_events_stream`` at the latest live row per event."""
+    """Log each micro-batch of landed events; the event fact is merged on read."""
     def merge(st: TableStore, batch: DataFrame, batch_id: int) -> None:
         staged = staging.stage_events(batch).select(*EVENT_FACT_COLUMNS)
-        upsert_latest(st, "gold/fact_events_stream", staged, ["event_id"])
+        _log_latest(st, "stream/events_log", staged, ["event_id"], batch_id)
     stream = read_landed_stream(spark, location, "shop_events", max_files_per_trigger)
     return _run(stream, TableMerge(store, merge), f"{store.root}/_checkpoints/fact_events")
 
 
+def event_fact_state(store: TableStore) -> DataFrame:
+    schema = staging.stage_events(store.spark.createDataFrame([], LANDED["shop_events"])).select(
+        *EVENT_FACT_COLUMNS).schema
+    return latest_state(store, "stream/events_log", ["event_id"], schema)
+
+
 # ------------------------------------------------------------ daily sales
+DAILY_LOG = StructType([StructField("date_period", TimestampNTZType()),
+                        StructField("total_sales", DoubleType()),
+                        StructField("total_shipping", DoubleType()),
+                        StructField("n_totals", LongType()),
+                        StructField("order_id", StringType()),
+                        StructField("user_id", StringType())])
+
+
 def _merge_daily_sales(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Log per-day partial sums and the batch's distinct (day, order) and (day, user) pairs."""
     orders = staging.stage_orders_all(batch).withColumn("date_period", day_start("created_at"))
+    none_d, none_l, none_s = (F.lit(None).cast("double"), F.lit(None).cast("bigint"),
+                              F.lit(None).cast("string"))
     sums = (orders.groupBy("date_period")
             .agg(F.sum("order_total").alias("total_sales"),
                  F.sum("shipping_cost").alias("total_shipping"),
                  F.count("order_total").alias("n_totals"))
-            .withColumn("batch_id", F.lit(batch_id)))
-    previous = store.read("stream/daily_sums")
-    if previous is not None:
-        sums = previous.where(F.col("batch_id") != batch_id).unionByName(sums)
-    store.write("stream/daily_sums", sums)
-    for name, col in (("stream/daily_orders", "order_id"), ("stream/daily_users", "user_id")):
-        pairs = orders.where(F.col(col).isNotNull()).select("date_period", col)
-        prev = store.read(name)
-        merged = pairs if prev is None else prev.unionByName(pairs)
-        store.write(name, merged.distinct())
-
-
-def daily_sales_state(store: TableStore) -> DataFrame | None:
-    """Daily totals from the streamed state: exact distinct counts, sums and mean."""
-    sums = store.read("stream/daily_sums")
-    if sums is None:
-        return None
-    zero = F.lit(0).cast("bigint")
-    parts = [
-        sums.select("date_period", "total_sales", "total_shipping", "n_totals",
-                    zero.alias("o"), zero.alias("u")),
-        store.read("stream/daily_orders").select(
-            "date_period", F.lit(None).cast("double").alias("total_sales"),
-            F.lit(None).cast("double").alias("total_shipping"), zero.alias("n_totals"),
-            F.lit(1).cast("bigint").alias("o"), zero.alias("u")),
-        store.read("stream/daily_users").select(
-            "date_period", F.lit(None).cast("double").alias("total_sales"),
-            F.lit(None).cast("double").alias("total_shipping"), zero.alias("n_totals"),
-            zero.alias("o"), F.lit(1).cast("bigint").alias("u")),
-    ]
-    # One aggregate over the union, so NULL days group like any other day.
-    totals = (parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("date_period")
-              .agg(F.sum("o").alias("order_count"), F.sum("u").alias("unique_customers"),
+            .select("date_period", "total_sales", "total_shipping", "n_totals",
+                    none_s.alias("order_id"), none_s.alias("user_id")))
+    order_pairs = (orders.where(F.col("order_id").isNotNull()).select("date_period", "order_id")
+                   .distinct().select("date_period", none_d.alias("total_sales"),
+                                      none_d.alias("total_shipping"), none_l.alias("n_totals"),
+                                      "order_id", none_s.alias("user_id")))
+    user_pairs = (orders.where(F.col("user_id").isNotNull()).select("date_period", "user_id")
+                  .distinct().select("date_period", none_d.alias("total_sales"),
+                                     none_d.alias("total_shipping"), none_l.alias("n_totals"),
+                                     none_s.alias("order_id"), "user_id"))
+    BatchLog(store, "stream/daily_sales_log").write(
+        batch_id, sums.unionByName(order_pairs).unionByName(user_pairs))
+
+
+def daily_sales_state(store: TableStore) -> DataFrame:
+    """Daily totals merged on read: sums of partial sums, exact distinct counts."""
+    log = BatchLog(store, "stream/daily_sales_log").read(DAILY_LOG)
+    totals = (log.groupBy("date_period")
+              .agg(F.count_distinct("order_id").alias("order_count"),
+                   F.count_distinct("user_id").alias("unique_customers"),
                    F.sum("total_sales").alias("total_sales"),
                    F.sum("total_shipping").alias("total_shipping"),
                    F.sum("n_totals").alias("n_totals")))
@@ -154,31 +172,33 @@ def _flag(kind: str):
     return F.max(F.coalesce(F.col("event_type") == kind, F.lit(False)))
 
 
-def _event_ledger(events: DataFrame) -> DataFrame:
-    return (events.groupBy("session_id", "event_id")
-            .agg(F.min("user_id").alias("user_id"), F.min("created_at").alias("first_at"),
-                 F.max("created_at").alias("last_at"),
-                 _flag(PAGE_VIEW).alias("pv"), _flag(ADD_TO_CART).alias("cart"),
-                 _flag(CHECKOUT).alias("co"), _flag(PURCHASE).alias("buy")))
+SESSION_LOG = StructType([StructField("session_id", StringType()),
+                          StructField("event_id", StringType()),
+                          StructField("user_id", StringType()),
+                          StructField("first_at", TimestampNTZType()),
+                          StructField("last_at", TimestampNTZType()),
+                          StructField("pv", BooleanType()), StructField("cart", BooleanType()),
+                          StructField("co", BooleanType()), StructField("buy", BooleanType())])
 
 
 def _merge_sessions(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    ledger = _event_ledger(staging.stage_events(batch))
-    previous = store.read("stream/session_events")
-    if previous is not None:
-        merged = previous.unionByName(ledger)
-        ledger = (merged.groupBy("session_id", "event_id")
-                  .agg(F.min("user_id").alias("user_id"), F.min("first_at").alias("first_at"),
-                       F.max("last_at").alias("last_at"), F.max("pv").alias("pv"),
-                       F.max("cart").alias("cart"), F.max("co").alias("co"), F.max("buy").alias("buy")))
-    store.write("stream/session_events", ledger)
-
-
-def session_state(store: TableStore) -> DataFrame | None:
-    ledger = store.read("stream/session_events")
-    if ledger is None:
-        return None
-    sessions = (ledger.groupBy("session_id")
+    """Log the batch's events reduced to one row per (session, event) with type flags."""
+    ledger = (staging.stage_events(batch).groupBy("session_id", "event_id")
+              .agg(F.min("user_id").alias("user_id"), F.min("created_at").alias("first_at"),
+                   F.max("created_at").alias("last_at"),
+                   _flag(PAGE_VIEW).alias("pv"), _flag(ADD_TO_CART).alias("cart"),
+                   _flag(CHECKOUT).alias("co"), _flag(PURCHASE).alias("buy")))
+    BatchLog(store, "stream/session_log").write(batch_id, ledger)
+
+
+def session_state(store: TableStore) -> DataFrame:
+    """Per-session activity merged on read across every logged batch."""
+    log = BatchLog(store, "stream/session_log").read(SESSION_LOG)
+    per_event = (log.groupBy("session_id", "event_id")
+                 .agg(F.min("user_id").alias("user_id"), F.min("first_at").alias("first_at"),
+                      F.max("last_at").alias("last_at"), F.max("pv").alias("pv"),
+                      F.max("cart").alias("cart"), F.max("co").alias("co"), F.max("buy").alias("buy")))
+    sessions = (per_event.groupBy("session_id")
                 .agg(F.min("user_id").alias("user_id"), F.min("first_at").alias("session_start"),
                      F.max("last_at").alias("session_end"), F.count("event_id").alias("events"),
                      F.count_if("pv").alias("page_views"), F.count_if("cart").alias("add_to_carts"),
@@ -196,6 +216,6 @@ def stream_session_activity(spark: SparkSession, location: str, store: TableStor
     return _run(stream, TableMerge(store, _merge_sessions), f"{store.root}/_checkpoints/sessions")
 
 
-__all__ = ["read_landed_stream", "stream_order_upserts", "stream_fact_events",
-           "stream_daily_sales", "daily_sales_state", "stream_session_activity",
-           "session_state"]
+__all__ = ["read_landed_stream", "stream_order_upserts", "current_orders_state",
+           "stream_fact_events", "event_fact_state", "stream_daily_sales", "daily_sales_state",
+           "stream_session_activity", "session_state"]
