@@ -24,7 +24,7 @@ from shoplake.plans import (clickstream, customers, inventory, promotions, quali
                             staging, star)
 from shoplake.sources.landing import Landing
 from shoplake.sources.schemas import KEYS
-from shoplake.sources.tables import TableStore, publish_view
+from shoplake.sources.tables import BatchLog, TableStore, publish_view
 from shoplake.session import scratch_location
 
 
@@ -505,11 +505,31 @@ def load_fact_orders(b: Build, store: TableStore) -> DataFrame:
     return store.write("gold/fact_orders", star.next_fact_orders(staged, previous, b.clock.run_ts))
 
 
+FACT_ITEM_SCHEMA = "order_id string, product_id string, quantity bigint, item_revenue_total double"
+
+
 def load_fact_order_items(b: Build, store: TableStore) -> DataFrame:
-    staged = load_staged_items(b, store)
-    previous = store.read("gold/fact_order_items")
-    state = star.next_fact_order_items(staged, b.products(), previous)
-    return store.write("gold/fact_order_items", state)
+    """Append this run's new lines as one committed part; the fact is the union of parts.
+
+    The fact is insert-only, so a run writes only its new rows instead of
+    rewriting the table.
+    """
+    return load_fact_order_items_from(load_staged_items(b, store), b.products(), store)
+
+
+def load_fact_order_items_from(staged: DataFrame, products: DataFrame, store: TableStore) -> DataFrame:
+    parts = BatchLog(store, "gold/fact_order_items")
+    committed = parts.committed()
+    previous = parts.read(FACT_ITEM_SCHEMA) if committed else None
+    new_rows = star.new_fact_order_items(staged, products, previous)
+    parts.write(_next_part(committed), new_rows.select("order_id", "product_id", "quantity",
+                                                       "item_revenue_total"))
+    return parts.read(FACT_ITEM_SCHEMA)
+
+
+def _next_part(committed: list[str]) -> int:
+    numbers = [int(p.rsplit("batch=", 1)[1]) for p in committed]
+    return max(numbers) + 1 if numbers else 0
 
 
 def load_fact_events(b: Build, store: TableStore) -> DataFrame:
@@ -664,8 +684,8 @@ def full_build(spark: SparkSession, location: str, as_of: date | None = None,
     # facts
     fact_o = publish("gold/fact_orders", star.next_fact_orders(
         orders, store.read("gold/fact_orders"), clock.run_ts))
-    fact_i = publish("gold/fact_order_items", star.next_fact_order_items(
-        items, products, store.read("gold/fact_order_items")))
+    fact_i = load_fact_order_items_from(items, products, store)
+    written.append(("gold/fact_order_items", fact_i))
     publish("gold/fact_events", star.next_fact_events(
         events, store.read("gold/fact_events"), clock.as_of, clock.run_ts))
     # reports over the published facts

@@ -73,14 +73,21 @@ def upsert_by_key(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     return replace_by_key(target, batch.select(*target.columns), keys)
 
 
-def append_new_keys(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add only batch rows whose key is not in the target; target rows never change."""
+def new_keys_only(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Batch rows whose key is not in the target; fails on NULL keys, which could not be tracked."""
     null_key = batch.where(F.greatest(*[F.col(k).isNull() for k in keys])).limit(1).count()
     if null_key:
         raise NullKeyError(f"batch has rows with a NULL in {list(keys)}")
     if target is None:
         return batch
-    new_rows = batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+    return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")
+
+
+def append_new_keys(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add only batch rows whose key is not in the target; target rows never change."""
+    new_rows = new_keys_only(target, batch, keys)
+    if target is None:
+        return new_rows
     return target.unionByName(new_rows.select(*target.columns))
 
 

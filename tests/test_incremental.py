@@ -149,3 +149,19 @@ def test_changed_orders_rules(spark):
         ("e", None, datetime(2001, 6, 1), None)], cols)           # unknown, nothing new
     got = sorted(r.order_id for r in star.changed_orders(staged, fact).collect())
     assert got == ["a", "c", "d"]
+
+
+def test_item_fact_run_writes_only_new_lines(spark, folders):
+    from shoplake.sources.tables import BatchLog
+    land1, land2, store = folders
+    write_landing(spark, land1, {"shop_order_items": [item("o1", "p1", 2, utc(2001, 7, 1))],
+                                 "shop_products": PRODUCTS})
+    jobs.fact_order_items(spark, land1, store)
+    write_landing(spark, land2, {"shop_order_items": [item("o1", "p1", 2, utc(2001, 7, 1)),
+                                                      item("o2", "p1", 3, utc(2001, 7, 2))],
+                                 "shop_products": PRODUCTS})
+    fact = jobs.fact_order_items(spark, land2, store)
+    parts = BatchLog(TableStore(spark, store), "gold/fact_order_items").committed()
+    assert len(parts) == 2
+    assert spark.read.parquet(parts[1]).count() == 1
+    assert sorted((r.order_id, r.quantity) for r in fact.collect()) == [("o1", 2), ("o2", 3)]
