@@ -4,8 +4,8 @@ Nodes (for example user accounts) are linked when they share a token (an
 e-mail address, a phone number).  Components are found by min-label
 propagation: every node starts with its own id as label; each round a token
 takes the smallest label among its nodes and each node the smallest label
-among its tokens.  The loop ends when no label changes, after at most
-(component diameter) rounds.  Every round is two grouped aggregates with
+among its tokens, then jumps to the label of its label (pointer jumping,
+which halves long chains).  The loop runs until no label changes.  Every round is two grouped aggregates with
 map-side combining and two key joins, so a token shared by a huge number of
 nodes is combined before the shuffle rather than gathered in one task.
 Lineage is cut with ``checkpoint()`` every few rounds.
@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+class NoConvergence(RuntimeError):
+    """Labels still changed after the round limit."""
+
+
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         token: str = "token", max_rounds: int = 100,
+                         token: str = "token", max_rounds: int = 10_000,
                          checkpoint_every: int = 3) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
@@ -34,9 +38,13 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                        .groupBy("t").agg(F.min("label").alias("tlabel")))
         offered = (links.join(token_label, "t")
                    .groupBy("n").agg(F.min("tlabel").alias("offer")))
-        updated = (labels.join(offered, "n", "left")
-                   .select("n", F.least(F.col("label"), F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
+        moved = (labels.join(offered, "n", "left")
+                 .select("n", F.col("label").alias("old"),
+                         F.least(F.col("label"), F.coalesce("offer", "label")).alias("label")))
+        parents = moved.select(F.col("n").alias("label"), F.col("label").alias("grand"))
+        updated = (moved.join(parents, "label", "left")
+                   .select("n", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
+                   .select("n", "label", (F.col("label") < F.col("old")).alias("changed")))
         if round_no % checkpoint_every == 0:
             updated = updated.checkpoint()
         else:
@@ -47,5 +55,5 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         previous = updated
         labels = updated.select("n", "label")
         if not changed:
-            break
-    return labels.select(F.col("n").alias(node), "label")
+            return labels.select(F.col("n").alias(node), "label")
+    raise NoConvergence(f"labels still changing after {max_rounds} rounds")

@@ -77,3 +77,16 @@ def test_chain_links_through_phone_and_email(spark):
                        "cast(s as timestamp_ntz) as _fivetran_synced")
     got = {r["user_id"]: (r["cluster_id"], r["cluster_size"]) for r in identity_graph(df).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1)}
+
+
+def test_long_chain_converges(spark):
+    # Made-up accounts linked in a chain u00-u01-...-u39 through alternating e-mails and phones.
+    rows = []
+    for i in range(40):
+        email = f"m{i // 2}@x.org"
+        phone = f"555{(i + 1) // 2:07d}"
+        rows.append((f"u{i:02d}", email, phone))
+    df = spark.createDataFrame(rows, "user_id string, email string, phone_number string")
+    df = df.selectExpr("*", "cast('2024-01-01 00:00:00' as timestamp_ntz) as _fivetran_synced")
+    got = {r.user_id: (r.cluster_id, r.cluster_size) for r in identity_graph(df).collect()}
+    assert set(got.values()) == {("u00", 40)}
