@@ -17,12 +17,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.clock import Clock, data_clock
+from shoplake.clock import Clock, data_clock, snapshot_fingerprint
 from shoplake.functions.columns import ntz_literal, ts_literal
 from shoplake.operators.latest import latest_per_key
 from shoplake.plans import (clickstream, customers, inventory, promotions, quality, sales,
                             staging, star)
-from shoplake.sources.landing import Landing
+from shoplake.sources.landing import Landing, table_path
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import BatchLog, TableStore, publish_view
 from shoplake.session import scratch_location
@@ -41,7 +41,10 @@ class Build:
 
     @cached_property
     def clock(self) -> Clock:
-        return data_clock(self.land.orders, self._as_of, self._run_ts)
+        fingerprint = None
+        if self._as_of is None:
+            fingerprint = snapshot_fingerprint(self.spark, table_path(self.location, "shop_orders"))
+        return data_clock(self.land.orders, self._as_of, self._run_ts, fingerprint)
 
     # staged views (every live row, repeats kept)
     def orders(self, created_since: date | None = None) -> DataFrame:

@@ -164,10 +164,12 @@ def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     """
     parts = []
     for child, ccol, parent, pkey in RELATIONS:
-        keys = tables[parent].select(F.col(pkey).alias(ccol)).where(F.col(ccol).isNotNull()).distinct()
+        # Parent keys are built the same way for every relation on that parent, so
+        # Spark reuses one exchange per parent table.
+        keys = tables[parent].select(F.col(pkey).alias("value")).where(F.col("value").isNotNull()).distinct()
         values = (tables[child].where(F.col(ccol).isNotNull())
-                  .groupBy(ccol).agg(F.count(F.lit(1)).alias("rows")))
-        orphans = values.join(keys, ccol, "left_anti")
+                  .groupBy(F.col(ccol).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+        orphans = values.join(keys, "value", "left_anti")
         parts.append(orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows"),
                                  F.count(F.lit(1)).alias("orphan_values"))
                      .select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
