@@ -30,6 +30,9 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     builder = builder.config("spark.sql.shuffle.partitions",
                              str(shuffle_partitions or cores))
     builder = builder.config("spark.driver.memory", "8g")
+    # Small inputs: let a few-MB table split across the cores (large inputs are
+    # still cut at spark.sql.files.maxPartitionBytes).
+    builder = builder.config("spark.sql.files.openCostInBytes", str(1 << 20))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_checkpoint_dir(spark)
