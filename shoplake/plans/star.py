@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ntz_literal, ts_literal
-from shoplake.operators.incremental import (append_new_keys, high_water_mark, new_keys_only,
-                                            reload_lookback, replace_by_key, upsert_by_key)
+from shoplake.operators.incremental import (high_water_mark, new_keys_only, reload_lookback,
+                                            replace_by_key, upsert_by_key)
 from shoplake.plans import staging
 from shoplake.plans.sales import line_fact
 from shoplake.sources.schemas import SYNCED
@@ -77,12 +77,6 @@ def next_fact_orders(staged_orders: DataFrame, previous: DataFrame | None,
     return replace_by_key(previous, batch, ["order_id"])
 
 
-def next_fact_order_items(staged_items: DataFrame, products: DataFrame,
-                          previous: DataFrame | None) -> DataFrame:
-    """Insert-only line fact at the current price; loaded lines never change."""
-    return append_new_keys(previous, line_fact(staged_items, products), ["order_id", "product_id"])
-
-
 def new_fact_order_items(staged_items: DataFrame, products: DataFrame,
                          previous: DataFrame | None) -> DataFrame:
     """Only the lines whose (order_id, product_id) the fact does not hold yet."""

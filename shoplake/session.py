@@ -65,18 +65,4 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
     return f"{base}/shoplake-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme, for code that must touch the local disk."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def is_local_uri(uri: str) -> bool:
-    return uri.startswith("file:") or uri.startswith("/") or "://" not in uri
-
-
-__all__ = ["local_session", "ensure_checkpoint_dir", "scratch_location",
-           "local_path", "is_local_uri", "RECOMMENDED_CONF"]
+__all__ = ["local_session", "ensure_checkpoint_dir", "scratch_location", "RECOMMENDED_CONF"]

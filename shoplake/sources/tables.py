@@ -62,9 +62,6 @@ class TableStore:
         return nums
 
     # -- public API --
-    def exists(self, name: str) -> bool:
-        return bool(self._versions(name))
-
     def current_version(self, name: str) -> int | None:
         versions = self._versions(name)
         return versions[-1] if versions else None
