@@ -162,10 +162,13 @@ def duplicate_emails(users: DataFrame) -> DataFrame:
     current = latest_per_key(users, ["user_id"])
     emails = (current.select("user_id", normalized_email("email").alias("email_normalized"))
               .where(F.col("email_normalized").isNotNull()))
-    return (emails.groupBy("email_normalized")
-            .agg(F.count_distinct("user_id").alias("user_count"),
-                 F.array_sort(F.collect_set("user_id")).alias("user_ids"))
-            .where(F.col("user_count") >= 2))
+    # Count first (one row per user already), so id lists are built only for shared mailboxes.
+    shared = (emails.groupBy("email_normalized").agg(F.count(F.lit(1)).alias("user_count"))
+              .where(F.col("user_count") >= 2))
+    return (emails.join(shared.select("email_normalized"), "email_normalized", "left_semi")
+            .groupBy("email_normalized")
+            .agg(F.count(F.lit(1)).alias("user_count"),
+                 F.array_sort(F.collect_list("user_id")).alias("user_ids")))
 
 
 def identity_graph(users: DataFrame) -> DataFrame:
