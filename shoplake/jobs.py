@@ -525,16 +525,11 @@ def load_fact_order_items_from(staged: DataFrame, products: DataFrame, store: Ta
     committed = parts.committed()
     previous = parts.read(FACT_ITEM_SCHEMA) if committed else None
     new_rows = star.new_fact_order_items(staged, products, previous)
-    parts.write(_next_part(committed), new_rows.select("order_id", "product_id", "quantity",
-                                                       "item_revenue_total"))
+    parts.write(parts.next_id(), new_rows.select("order_id", "product_id", "quantity",
+                                                 "item_revenue_total"))
     return parts.read(FACT_ITEM_SCHEMA)
 
 
-def _next_part(committed: list[str]) -> int:
-    numbers = [int(p.rsplit("batch=", 1)[1]) for p in committed]
-    return max(numbers) + 1 if numbers else 0
-
-
 def load_fact_events(b: Build, store: TableStore) -> DataFrame:
     previous = store.read("gold/fact_events")
     state = star.next_fact_events(b.events(), previous, b.clock.as_of, b.clock.run_ts)

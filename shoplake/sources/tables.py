@@ -11,6 +11,7 @@ from the last published state.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,36 +94,50 @@ class TableStore:
 
 
 class BatchLog:
-    """Append-only table written one folder per micro-batch: ``<root>/<name>/batch=<id>``.
-
-    Writing a batch overwrites only that batch's folder, so replaying a batch
-    after a restart leaves the same content (exactly once per batch id), and
-    each micro-batch costs only its own rows.  A batch folder counts once its
-    ``_SUCCESS`` marker exists; readers merge the batches on read.
+    """Append-only table written one folder per batch: ``<root>/<name>/batch=<id>-<attempt>``.
+
+    A batch id is written at most once: when a committed folder (one with
+    Spark's ``_SUCCESS`` marker) already exists for the id, a replay of that
+    batch after a restart is skipped, so each batch counts exactly once.  An
+    attempt that died before committing is ignored and a new attempt gets a
+    fresh folder, so nothing is ever overwritten or deleted.  Each batch costs
+    only its own rows; readers merge the batches on read.
     """
 
     def __init__(self, store: TableStore, name: str):
         self.store = store
         self.name = name
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.store.root}/{self.name}/batch={batch_id:012d}"
-
-    def write(self, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self._folder(batch_id))
-
-    def committed(self) -> list[str]:
+    def _scan(self) -> dict[int, str]:
+        """Batch id -> path of its first committed attempt."""
         fs, p = self.store._fs_path(f"{self.store.root}/{self.name}")
         if not fs.exists(p):
-            return []
-        paths = []
-        for status in fs.listStatus(p):
+            return {}
+        found: dict[int, str] = {}
+        for status in sorted(fs.listStatus(p), key=lambda st: st.getPath().getName()):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("batch="):
-                ok_fs, ok = self.store._fs_path(f"{status.getPath().toString()}/_SUCCESS")
-                if ok_fs.exists(ok):
-                    paths.append(status.getPath().toString())
-        return sorted(paths)
+            if not (status.isDirectory() and name.startswith("batch=")):
+                continue
+            ok_fs, ok = self.store._fs_path(f"{status.getPath().toString()}/_SUCCESS")
+            if ok_fs.exists(ok):
+                batch_id = int(name[len("batch="):].split("-", 1)[0])
+                found.setdefault(batch_id, status.getPath().toString())
+        return found
+
+    def write(self, batch_id: int, df: DataFrame) -> bool:
+        """Write a batch unless it is already committed; True when written."""
+        if batch_id in self._scan():
+            return False
+        folder = f"{self.store.root}/{self.name}/batch={batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        return True
+
+    def committed(self) -> list[str]:
+        return [path for _, path in sorted(self._scan().items())]
+
+    def next_id(self) -> int:
+        ids = self._scan()
+        return max(ids) + 1 if ids else 0
 
     def read(self, schema) -> DataFrame:
         """Every committed batch's rows (an empty frame of ``schema`` when none)."""

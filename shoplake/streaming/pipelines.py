@@ -5,8 +5,8 @@ and hands every micro-batch to ``foreachBatch``, which writes the batch's
 contribution, already reduced, into its own folder of a batch log (see
 ``BatchLog``).  A micro-batch therefore costs only its own rows, never a
 rewrite of the accumulated state.  A replayed batch (after a stop between the
-write and the offset commit) overwrites the same folder, so a restart from
-the checkpoint neither loses nor repeats rows.  The current state is merged
+write and the offset commit) finds its batch id already committed and is
+skipped, so a restart from the checkpoint neither loses nor repeats rows.  The current state is merged
 on read with the same aggregates the batch jobs use.  Late rows are logged
 like any other, so nothing is dropped by a watermark.
 

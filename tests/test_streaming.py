@@ -68,3 +68,14 @@ def test_event_fact_keeps_latest_live_row(spark, tmp_path, source):
     ev = jobs.Build(spark, source).events()
     want = latest_per_key(ev, ["event_id"]).select(*got.columns)
     assert_same_rows(spark_rows(got), spark_rows(want))
+
+
+def test_replayed_batch_is_written_once(spark, tmp_path):
+    from shoplake.sources.tables import BatchLog, TableStore
+    log = BatchLog(TableStore(spark, str(tmp_path / "store")), "t")
+    assert log.write(0, spark.range(3)) is True
+    assert log.write(0, spark.range(5)) is False        # replay of batch 0 is skipped
+    # an attempt that died before committing is ignored
+    (tmp_path / "store" / "t" / "batch=000000000001-dead").mkdir(parents=True)
+    assert log.write(1, spark.range(2)) is True
+    assert log.read("id bigint").count() == 5 and log.next_id() == 2
