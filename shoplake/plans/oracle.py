@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some jobs return.
+"""Expected-result SQL (DuckDB dialect) that states what some jobs return.
 
 Each ``.sql`` file in ``shoplake/plans/sql`` is written independently of the
 Spark plan, over the landed tables registered as views under their names, and
@@ -11,7 +11,7 @@ from importlib import resources
 
 
 def sql_text(name: str) -> str:
-    """The reference SQL named ``name`` (file ``sql/<name>.sql``)."""
+    """The expected-result SQL named ``name`` (file ``sql/<name>.sql``)."""
     return resources.files("shoplake.plans").joinpath("sql", f"{name}.sql").read_text()
 
 

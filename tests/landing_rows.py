@@ -1,4 +1,4 @@
-"""Write small hand-made landing tables with the declared schemas."""
+"""Write small hand-made landing tables with the declared schemas (rows are made up for tests)."""
 
 from __future__ import annotations
 
