@@ -24,7 +24,7 @@ from shoplake.plans import (clickstream, customers, inventory, promotions, quali
                             staging, star)
 from shoplake.sources.landing import Landing, table_path
 from shoplake.sources.schemas import KEYS
-from shoplake.sources.tables import BatchLog, TableStore, publish_view
+from shoplake.sources.tables import BatchLog, PartitionedTable, TableStore, publish_view
 from shoplake.session import scratch_location
 
 
@@ -447,12 +447,22 @@ def event_validation(spark: SparkSession, location: str, store_root: str | None
 
 # ---------------------------------------------------------------- star schema
 def load_staged_orders(b: Build, store: TableStore) -> DataFrame:
-    """One incremental run of the staged order table; returns the published state."""
-    previous = store.read("staging/orders")
-    batch = staging.live(star.synced_after(b.land.orders, previous))
-    if previous is not None and batch.limit(1).count() == 0:
+    """One incremental run of the staged order table; returns the published state.
+
+    The table is partitioned by creation month and a run rewrites only the
+    months its batch touches (its own rows' months and the months holding
+    rows of the orders it replaces).
+    """
+    table = PartitionedTable(store, "staging/orders")
+    previous = table.read(star.STAGED_ORDER_SCHEMA)
+    batch = staging.stage_orders_all(star.synced_after(b.land.orders, previous))
+    part = star.creation_month()
+    if previous is None:
+        return table.write(batch, part, None, star.STAGED_ORDER_SCHEMA)
+    if batch.limit(1).count() == 0:
         return previous
-    return store.write("staging/orders", star.next_staged_orders(b.land.orders, previous))
+    rows, touched = star.replace_in_partitions(previous, batch, ["order_id"], part)
+    return table.write(rows, part, touched, star.STAGED_ORDER_SCHEMA)
 
 
 def load_staged_items(b: Build, store: TableStore) -> DataFrame:
@@ -531,9 +541,16 @@ def load_fact_order_items_from(staged: DataFrame, products: DataFrame, store: Ta
 
 
 def load_fact_events(b: Build, store: TableStore) -> DataFrame:
-    previous = store.read("gold/fact_events")
-    state = star.next_fact_events(b.events(), previous, b.clock.as_of, b.clock.run_ts)
-    return store.write("gold/fact_events", state)
+    """Load or reload the event fact; a later run rewrites only the months it touches."""
+    table = PartitionedTable(store, "gold/fact_events")
+    previous = table.read(star.FACT_EVENT_SCHEMA)
+    part = star.creation_month()
+    if previous is None:
+        first = star.next_fact_events(b.events(), None, b.clock.as_of, b.clock.run_ts)
+        return table.write(first, part, None, star.FACT_EVENT_SCHEMA)
+    batch = star.lookback_batch(b.events(), b.clock.as_of, b.clock.run_ts)
+    rows, touched = star.replace_in_partitions(previous, batch, ["event_id"], part)
+    return table.write(rows, part, touched, star.FACT_EVENT_SCHEMA)
 
 
 def fact_orders(spark: SparkSession, location: str, as_of: date | None = None,
@@ -684,8 +701,7 @@ def full_build(spark: SparkSession, location: str, as_of: date | None = None,
         orders, store.read("gold/fact_orders"), clock.run_ts))
     fact_i = load_fact_order_items_from(items, products, store)
     written.append(("gold/fact_order_items", fact_i))
-    publish("gold/fact_events", star.next_fact_events(
-        events, store.read("gold/fact_events"), clock.as_of, clock.run_ts))
+    written.append(("gold/fact_events", load_fact_events(b, store)))
     # reports over the published facts
     fact_orders_rows = fact_o.drop(star.STAMP)
     publish("gold/rpt_sales_daily", sales.daily_sales(fact_orders_rows, clock.run_ts))

@@ -11,18 +11,56 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (DoubleType, StringType, StructField, StructType, TimestampNTZType,
+                               TimestampType)
 
 from shoplake.functions.columns import ntz_literal, ts_literal
-from shoplake.operators.incremental import (high_water_mark, new_keys_only, reload_lookback,
-                                            replace_by_key, upsert_by_key)
+from shoplake.operators.incremental import (high_water_mark, lookback_start, new_keys_only,
+                                            reload_lookback, replace_by_key, upsert_by_key)
 from shoplake.plans import staging
 from shoplake.plans.sales import line_fact
 from shoplake.sources.schemas import SYNCED
 
 STAMP = "dbt_updated_at"
 
+_S, _D, _NTZ = StringType(), DoubleType(), TimestampNTZType()
+STAGED_ORDER_SCHEMA = StructType([StructField(n, t) for n, t in [
+    ("order_id", _S), ("shipping_service", _S), ("shipping_cost", _D), ("address_id", _S),
+    ("created_at", _NTZ), ("promo_id", _S), ("estimated_delivery_at", _NTZ), ("order_cost", _D),
+    ("user_id", _S), ("order_total", _D), ("delivered_at", _NTZ), ("tracking_id", _S),
+    ("status", _S), (SYNCED, _NTZ)]])
+FACT_EVENT_SCHEMA = StructType([StructField(n, t) for n, t in [
+    ("event_id", _S), ("user_id", _S), ("product_id", _S), ("session_id", _S),
+    ("event_type", _S), ("page_url", _S), ("order_id", _S), ("created_at", _NTZ),
+    (SYNCED, _NTZ), (STAMP, TimestampType())]])
+
+
+def creation_month(col: str = "created_at") -> Column:
+    """Partition value of a row: its creation month as ``yyyy-MM`` (``none`` when unknown)."""
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("none"))
+
+
+def touched_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
+                       part: Column) -> set[str]:
+    """Partitions a replace-by-key touches: the batch's own and those holding its keys.
+
+    Only the partition values (at most one per month) reach the driver.
+    """
+    own = batch.select(part.alias("p")).distinct()
+    holding = (previous.join(batch.select(*keys).distinct(), keys, "left_semi")
+               .select(part.alias("p")).distinct())
+    return {r["p"] for r in own.union(holding).distinct().collect()}
+
+
+def replace_in_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
+                          part: Column) -> tuple[DataFrame, set[str]]:
+    """New content of the touched partitions after replacing batch keys, and their values."""
+    touched = touched_partitions(previous, batch, keys, part)
+    affected = previous.where(part.isin(*sorted(touched)))
+    return replace_by_key(affected, batch, keys), touched
+
 
 def synced_after(raw: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Raw rows synced strictly after the target's newest sync (all rows without one)."""
@@ -90,6 +128,13 @@ def next_fact_events(staged_events: DataFrame, previous: DataFrame | None, as_of
     return reload_lookback(previous, stamped, ["event_id"], "created_at", as_of, lookback_days)
 
 
+def lookback_batch(staged_events: DataFrame, as_of: date, run_ts: datetime,
+                   lookback_days: int = 7) -> DataFrame:
+    """Events created since midnight ``lookback_days`` before ``as_of``, stamped for loading."""
+    stamped = staged_events.withColumn(STAMP, ts_literal(run_ts)).select(*FACT_EVENT_COLUMNS)
+    return stamped.where(F.col("created_at") >= ntz_literal(lookback_start(as_of, lookback_days)))
+
+
 def changed_orders(staged_orders: DataFrame, fact: DataFrame) -> DataFrame:
     """Staged orders that are new or changed against a previous order fact.
 

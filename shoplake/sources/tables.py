@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -147,6 +147,93 @@ class BatchLog:
         return self.store.spark.read.schema(schema).parquet(*paths)
 
 
+PART = "_part"
+
+
+class PartitionedTable:
+    """A versioned table whose new versions rewrite only the partitions a run touches.
+
+    Version ``v<n>`` holds the rewritten partitions under ``v<n>/data/_part=<value>``
+    and a manifest (``v<n>/_manifest``, one row per partition) naming the folder
+    that currently holds each partition, which for untouched partitions is a
+    folder of an earlier version.  A version is published once its manifest is
+    committed; an interrupted run leaves an unpublished version that readers
+    ignore.  Nothing is overwritten or deleted.
+    """
+
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.name = name
+
+    def _root(self) -> str:
+        return f"{self.store.root}/{self.name}"
+
+    def _versions(self, committed_only: bool) -> list[int]:
+        fs, p = self.store._fs_path(self._root())
+        if not fs.exists(p):
+            return []
+        found = []
+        for status in fs.listStatus(p):
+            m = _VERSION.match(status.getPath().getName())
+            if not (m and status.isDirectory()):
+                continue
+            if committed_only:
+                ok_fs, ok = self.store._fs_path(f"{status.getPath().toString()}/_manifest/_SUCCESS")
+                if not ok_fs.exists(ok):
+                    continue
+            found.append(int(m.group(1)))
+        return sorted(found)
+
+    def manifest(self) -> dict[str, str] | None:
+        """Partition value -> folder, for the last published version (None if never published)."""
+        versions = self._versions(committed_only=True)
+        if not versions:
+            return None
+        path = f"{self._root()}/v{versions[-1]:08d}/_manifest"
+        return {r["part"]: r["path"] for r in self.store.spark.read.parquet(path).collect()}
+
+    def read(self, schema) -> DataFrame | None:
+        manifest = self.manifest()
+        if manifest is None:
+            return None
+        if not manifest:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*sorted(manifest.values()))
+
+    def write(self, rows: DataFrame, part: Column, touched: set[str] | None, schema) -> DataFrame:
+        """Publish a version whose ``touched`` partitions are replaced by ``rows``.
+
+        ``rows`` must hold the complete new content of every touched partition;
+        ``touched=None`` means every partition (a first load).
+        """
+        previous = self.manifest() or {}
+        numbers = self._versions(committed_only=False)
+        version = (max(numbers) + 1) if numbers else 1
+        base = f"{self._root()}/v{version:08d}"
+        (rows.select(*schema.fieldNames(), part.alias(PART))
+         .write.mode("errorifexists").partitionBy(PART).parquet(f"{base}/data"))
+        written = self._written_partitions(f"{base}/data")
+        kept = {k: v for k, v in previous.items() if touched is not None and k not in touched}
+        kept.update(written)
+        entries = sorted(kept.items())
+        manifest = self.store.spark.createDataFrame(entries, "part string, path string")
+        manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_manifest")
+        return self.read(schema)
+
+    def _written_partitions(self, data: str) -> dict[str, str]:
+        fs, p = self.store._fs_path(data)
+        out = {}
+        if not fs.exists(p):
+            return out
+        jvm = self.store.spark.sparkContext._jvm
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{PART}="):
+                value = jvm.java.net.URLDecoder.decode(name[len(PART) + 1:], "UTF-8")
+                out[value] = status.getPath().toString()
+        return out
+
+
 def publish_table(store: TableStore, df: DataFrame, layer: str, name: str) -> DataFrame:
     """Replace a whole table in a layer's namespace; returns what was written."""
     return store.write(f"{layer}/{name}", df)

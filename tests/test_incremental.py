@@ -165,3 +165,26 @@ def test_item_fact_run_writes_only_new_lines(spark, folders):
     assert len(parts) == 2
     assert spark.read.parquet(parts[1]).count() == 1
     assert sorted((r.order_id, r.quantity) for r in fact.collect()) == [("o1", 2), ("o2", 3)]
+
+
+def test_second_run_rewrites_only_touched_months(spark, folders):
+    from shoplake.sources.tables import PartitionedTable
+    land1, land2, store = folders
+    first = [order("jan", utc(2001, 7, 1), created=utc(2001, 1, 10)),
+             order("feb", utc(2001, 7, 1), created=utc(2001, 2, 10)),
+             order("mar", utc(2001, 7, 1), created=utc(2001, 3, 10))]
+    write_landing(spark, land1, {"shop_orders": first})
+    jobs.stage_orders(spark, land1, store)
+    table = PartitionedTable(TableStore(spark, store), "staging/orders")
+    before = table.manifest()
+    # second landing: "feb" is re-created in April, "new" arrives in March
+    write_landing(spark, land2, {"shop_orders": first + [
+        order("feb", utc(2001, 7, 5), created=utc(2001, 4, 1)),
+        order("new", utc(2001, 7, 5), created=utc(2001, 3, 20))]})
+    staged = jobs.stage_orders(spark, land2, store)
+    after = table.manifest()
+    assert after["2001-01"] == before["2001-01"]          # untouched month reused
+    assert after["2001-03"] != before["2001-03"]          # the batch's own month
+    assert "2001-02" not in after                         # the replaced order's old month emptied
+    assert sorted((r.order_id, r.created_at.month) for r in staged.collect()) == [
+        ("feb", 4), ("jan", 1), ("mar", 3), ("new", 3)]
