@@ -71,12 +71,6 @@ def synced_after(raw: DataFrame, previous: DataFrame | None) -> DataFrame:
     return raw.where(F.col(SYNCED) > ts_literal(mark.replace(tzinfo=timezone.utc)))
 
 
-def next_staged_orders(raw: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Newly synced live orders replace earlier staged rows of the same order."""
-    batch = staging.stage_orders_all(synced_after(raw, previous))
-    return replace_by_key(previous, batch, ["order_id"])
-
-
 def next_staged_items(raw: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Newly synced live lines merged on (order_id, product_id); fails on drift."""
     batch = staging.stage_order_items_all(synced_after(raw, previous))
