@@ -139,3 +139,28 @@ def test_recent_promo_activity_counts_days(spark, tmp_path):
     row = jobs.promo_report(spark, land, AS_OF, RUN_TS).collect()[0]
     assert row.orders_last_30_days == 1 and row.revenue_last_30_days == 300.0
     assert row.total_orders == 3
+
+
+def test_top_three_breaks_ties_by_product_id(spark):
+    # Made-up mix: four products tie on units within one promotion; one name is NULL.
+    mix = spark.createDataFrame(
+        [("x", "p4", "d", 1.0, 1, 5), ("x", "p2", "b", 1.0, 1, 5), ("x", "p3", None, 1.0, 1, 5),
+         ("x", "p1", "a", 1.0, 1, 5), ("y", "p9", None, 1.0, 1, None)],
+        "promo_id string, product_id string, product_name string, product_price double, "
+        "orders bigint, units_sold bigint")
+    got = {r.promo_id: r.top_products for r in promotions.promo_top_products(mix).collect()}
+    assert got == {"x": "a, b", "y": None}
+
+
+def test_top_three_is_stable_under_repartitioning(spark):
+    from tests.conftest import data_dir
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("1", "7", "31"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = jobs.promo_top_products(spark, data_dir("sf0.01")).collect()
+            results.append(sorted((r.promo_id, r.top_products) for r in rows))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
