@@ -97,6 +97,7 @@ def churn_propensity(users: DataFrame, orders: DataFrame, events: DataFrame, as_
     """Per current user: probability of not ordering in the next ``window_days``."""
     training = churn_training_set(users, orders, events, as_of, window_days).persist()
     model = fit_churn_model(training)
+    training.unpersist()
     scored = model.transform(customer_features(users, orders, events, as_of))
     return scored.select("user_id", *CUSTOMER_FEATURES,
                          vector_to_array("probability")[1].alias("churn_probability"))
@@ -158,7 +159,9 @@ def demand_forecast_model(lines: DataFrame, as_of: date, lags: int = LAGS) -> Da
                       & (F.col("month") >= F.add_months("first_month", lags).cast("timestamp_ntz"))))
     features = [f"lag_{i}" for i in range(1, lags + 1)]
     assemble = VectorAssembler(inputCols=features, outputCol="features")
-    model = LinearRegression(featuresCol="features", labelCol="units", regParam=0.0).fit(assemble.transform(history))
+    regression = LinearRegression(featuresCol="features", labelCol="units", regParam=0.0)
+    model = regression.fit(assemble.transform(history))
+    lagged.unpersist()
     target = ntz_literal(add_months(current, 1))
     upcoming = lagged.where(F.col("month") == target)
     scored = model.transform(assemble.transform(upcoming))
