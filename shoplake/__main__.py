@@ -65,7 +65,8 @@ def main(argv: list[str] | None = None) -> int:
         fn = getattr(jobs, args.job, None)
         if fn is None or not callable(fn) or args.job.startswith("_"):
             parser.error(f"unknown job {args.job!r}")
-        fn(spark, args.landing, **_job_kwargs(fn, args.as_of)).write.mode("errorifexists").parquet(args.out)
+        result = fn(spark, args.landing, **_job_kwargs(fn, args.as_of))
+        result.write.mode("errorifexists").parquet(args.out)
         return 0
     summary = jobs.quality_summary(spark, args.landing, as_of=args.as_of)
     rows = summary.collect()

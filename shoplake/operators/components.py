@@ -5,10 +5,11 @@ e-mail address, a phone number).  Components are found by min-label
 propagation: every node starts with its own id as label; each round a token
 takes the smallest label among its nodes and each node the smallest label
 among its tokens, then jumps to the label of its label (pointer jumping,
-which halves long chains).  The loop runs until no label changes.  Every round is two grouped aggregates with
-map-side combining and two key joins, so a token shared by a huge number of
-nodes is combined before the shuffle rather than gathered in one task.
-Lineage is cut with ``checkpoint()`` every few rounds.
+which halves long chains).  The loop runs until no label changes.  Every
+round is two grouped aggregates with map-side combining and three key joins,
+so a token shared by a huge number of nodes is combined before the shuffle
+rather than gathered in one task.  Lineage is cut with ``checkpoint()`` every
+few rounds.
 """
 
 from __future__ import annotations

@@ -115,7 +115,8 @@ def assert_passed(summary: DataFrame) -> DataFrame:
     """Fail when any test in a quality summary failed; returns the summary otherwise."""
     failed = summary.where(~F.col("passed")).collect()
     if failed:
-        names = ", ".join(f"{r['test']}({r['model']}.{r['column_name']})={r['failures']}" for r in failed)
+        names = ", ".join(f"{r['test']}({r['model']}.{r['column_name']})={r['failures']}"
+                          for r in failed)
         raise DataTestFailure(f"data tests failed: {names}")
     return summary
 
@@ -166,7 +167,8 @@ def referential_integrity(tables: dict[str, DataFrame]) -> DataFrame:
     for child, ccol, parent, pkey in RELATIONS:
         # Parent keys are built the same way for every relation on that parent, so
         # Spark reuses one exchange per parent table.
-        keys = tables[parent].select(F.col(pkey).alias("value")).where(F.col("value").isNotNull()).distinct()
+        keys = (tables[parent].select(F.col(pkey).alias("value"))
+                .where(F.col("value").isNotNull()).distinct())
         values = (tables[child].where(F.col(ccol).isNotNull())
                   .groupBy(F.col(ccol).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
         orphans = values.join(keys, "value", "left_anti")

@@ -141,7 +141,8 @@ def changed_orders(staged_orders: DataFrame, fact: DataFrame) -> DataFrame:
     newest_created, newest_delivered = marks["c"], marks["d"] or datetime(1900, 1, 1)
     known = fact.select("order_id", F.col("status").alias("_fact_status"))
     joined = staged_orders.join(known, "order_id", "left")
-    created_later = (F.col("created_at") > ntz_literal(newest_created)) if newest_created else F.lit(False)
+    created_later = (F.col("created_at") > ntz_literal(newest_created)
+                     if newest_created else F.lit(False))
     status_changed = (F.col("_fact_status").isNotNull() & F.col("status").isNotNull()
                       & (F.col("_fact_status") != F.col("status")))
     delivered_later = (F.col("delivered_at").isNotNull()

@@ -65,10 +65,17 @@ def _norm(value):
     return value
 
 
+def _missing(v) -> bool:
+    if v is pd.NaT:
+        return True
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
+        return False
+    return bool(pd.isna(v))
+
+
 def rows_of_frame(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(None if (v is pd.NaT or (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist") and pd.isna(v))) else _norm(v) for v in rec))
+    out = [tuple(None if _missing(v) else _norm(v) for v in rec)
+           for rec in pdf.itertuples(index=False, name=None)]
     return sorted(out, key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
