@@ -210,7 +210,11 @@ class PartitionedTable:
         numbers = self._versions(committed_only=False)
         version = (max(numbers) + 1) if numbers else 1
         base = f"{self._root()}/v{version:08d}"
+        # Rebalance by partition value: adaptive execution groups each partition's
+        # rows into few tasks (splitting an oversized one), so a version holds
+        # few files per partition instead of one per task and partition.
         (rows.select(*schema.fieldNames(), part.alias(PART))
+         .hint("rebalance", PART)
          .write.mode("errorifexists").partitionBy(PART).parquet(f"{base}/data"))
         written = self._written_partitions(f"{base}/data")
         kept = {k: v for k, v in previous.items() if touched is not None and k not in touched}
