@@ -466,12 +466,21 @@ def load_staged_orders(b: Build, store: TableStore) -> DataFrame:
 
 
 def load_staged_items(b: Build, store: TableStore) -> DataFrame:
-    """One incremental run of the staged order-line table; returns the published state."""
-    previous = store.read("staging/order_items")
-    batch = staging.live(star.synced_after(b.land.order_items, previous))
-    if previous is not None and batch.limit(1).count() == 0:
+    """One incremental run of the staged order-line table; returns the published state.
+
+    The table is partitioned by landing month; a run rewrites the newest months
+    its batch lands in plus the months holding lines it replaces.
+    """
+    table = PartitionedTable(store, "staging/order_items")
+    previous = table.read(star.STAGED_ITEM_SCHEMA)
+    batch = staging.stage_order_items_all(star.synced_after(b.land.order_items, previous))
+    part = star.sync_month()
+    if previous is None:
+        return table.write(batch, part, None, star.STAGED_ITEM_SCHEMA)
+    if batch.limit(1).count() == 0:
         return previous
-    return store.write("staging/order_items", star.next_staged_items(b.land.order_items, previous))
+    rows, touched = star.upsert_in_partitions(previous, batch, ["order_id", "product_id"], part)
+    return table.write(rows, part, touched, star.STAGED_ITEM_SCHEMA)
 
 
 def stage_orders(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:

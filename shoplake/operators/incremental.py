@@ -64,13 +64,19 @@ def upsert_by_key(target: DataFrame | None, batch: DataFrame, keys: Sequence[str
     """
     if target is None:
         return batch
+    check_mergeable(target, batch, keys, fail_on_schema_change)
+    return replace_by_key(target, batch.select(*target.columns), keys)
+
+
+def check_mergeable(target: DataFrame, batch: DataFrame, keys: Sequence[str],
+                    fail_on_schema_change: bool = True) -> None:
+    """Fail on schema drift, or when a key repeated in the batch already exists in the target."""
     if fail_on_schema_change:
         check_same_schema(target, batch)
     repeated = batch.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
     clash = repeated.join(target.select(*keys), list(keys), "left_semi").limit(1).count()
     if clash:
         raise DuplicateKeyError(f"batch repeats keys {list(keys)} that the target already holds")
-    return replace_by_key(target, batch.select(*target.columns), keys)
 
 
 def new_keys_only(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,13 +13,12 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, StringType, StructField, StructType, TimestampNTZType,
-                               TimestampType)
+from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
+                               TimestampNTZType, TimestampType)
 
 from shoplake.functions.columns import ntz_literal, ts_literal
-from shoplake.operators.incremental import (high_water_mark, lookback_start, new_keys_only,
-                                            reload_lookback, replace_by_key, upsert_by_key)
-from shoplake.plans import staging
+from shoplake.operators.incremental import (check_mergeable, high_water_mark, lookback_start,
+                                            new_keys_only, reload_lookback, replace_by_key)
 from shoplake.plans.sales import line_fact
 from shoplake.sources.schemas import SYNCED
 
@@ -37,6 +36,15 @@ FACT_EVENT_SCHEMA = StructType([StructField(n, t) for n, t in [
     (SYNCED, _NTZ), (STAMP, TimestampType())]])
 
 
+STAGED_ITEM_SCHEMA = StructType([StructField("order_id", _S), StructField("product_id", _S),
+                                 StructField("quantity", LongType()), StructField(SYNCED, _NTZ)])
+
+
+def sync_month() -> Column:
+    """Partition value of a staged line: the month it landed (new batches land in new months)."""
+    return F.coalesce(F.date_format(F.col(SYNCED), "yyyy-MM"), F.lit("none"))
+
+
 def creation_month(col: str = "created_at") -> Column:
     """Partition value of a row: its creation month as ``yyyy-MM`` (``none`` when unknown)."""
     return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("none"))
@@ -54,6 +62,13 @@ def touched_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
     return {r["p"] for r in own.union(holding).distinct().collect()}
 
 
+def upsert_in_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
+                         part: Column) -> tuple[DataFrame, set[str]]:
+    """``replace_in_partitions`` after the merge checks (schema drift, repeated keys)."""
+    check_mergeable(previous, batch, keys, fail_on_schema_change=True)
+    return replace_in_partitions(previous, batch.select(*previous.columns), keys, part)
+
+
 def replace_in_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
                           part: Column) -> tuple[DataFrame, set[str]]:
     """New content of the touched partitions after replacing batch keys, and their values."""
@@ -71,12 +86,6 @@ def synced_after(raw: DataFrame, previous: DataFrame | None) -> DataFrame:
     return raw.where(F.col(SYNCED) > ts_literal(mark.replace(tzinfo=timezone.utc)))
 
 
-def next_staged_items(raw: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Newly synced live lines merged on (order_id, product_id); fails on drift."""
-    batch = staging.stage_order_items_all(synced_after(raw, previous))
-    return upsert_by_key(previous, batch, ["order_id", "product_id"], fail_on_schema_change=True)
-
-
 def dim_addresses(addresses: DataFrame) -> DataFrame:
     return addresses.select("address_id", "address", "zipcode", "state", "country")
 

@@ -10,7 +10,7 @@ from shoplake import jobs
 from shoplake.operators.incremental import (DuplicateKeyError, NullKeyError, SchemaDriftError,
                                             append_new_keys, upsert_by_key)
 from shoplake.plans import star
-from shoplake.sources.tables import TableStore
+from shoplake.sources.tables import PartitionedTable, TableStore
 from tests.landing_rows import utc, write_landing
 
 AS_OF = date(2001, 7, 31)
@@ -85,7 +85,8 @@ def test_item_fact_is_insert_only(spark, folders):
                                                       item("o1", "p1", 5, utc(2001, 7, 2))],
                                  "shop_products": PRODUCTS})
     fact = jobs.fact_order_items(spark, land2, store).collect()
-    staged = TableStore(spark, store).read("staging/order_items").collect()
+    staged = PartitionedTable(TableStore(spark, store), "staging/order_items").read(
+        "order_id string, product_id string, quantity bigint, _fivetran_synced timestamp_ntz").collect()
     assert [r.quantity for r in staged] == [5]
     assert [(r.quantity, r.item_revenue_total) for r in fact] == [(2, 4.0)]
 
