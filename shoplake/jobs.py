@@ -455,14 +455,16 @@ def load_staged_orders(b: Build, store: TableStore) -> DataFrame:
     """
     table = PartitionedTable(store, "staging/orders")
     previous = table.read(star.STAGED_ORDER_SCHEMA)
-    batch = staging.stage_orders_all(star.synced_after(b.land.orders, previous))
+    mark = table.mark()
+    batch = staging.stage_orders_all(star.synced_after(b.land.orders, previous, mark))
     part = star.creation_month()
     if previous is None:
-        return table.write(batch, part, None, star.STAGED_ORDER_SCHEMA)
-    if batch.limit(1).count() == 0:
+        return table.write(batch, part, None, star.STAGED_ORDER_SCHEMA, star.next_mark(None, batch))
+    new_mark = star.next_mark(mark, batch)
+    if new_mark == mark:
         return previous
     rows, touched = star.replace_in_partitions(previous, batch, ["order_id"], part)
-    return table.write(rows, part, touched, star.STAGED_ORDER_SCHEMA)
+    return table.write(rows, part, touched, star.STAGED_ORDER_SCHEMA, new_mark)
 
 
 def load_staged_items(b: Build, store: TableStore) -> DataFrame:
@@ -473,14 +475,16 @@ def load_staged_items(b: Build, store: TableStore) -> DataFrame:
     """
     table = PartitionedTable(store, "staging/order_items")
     previous = table.read(star.STAGED_ITEM_SCHEMA)
-    batch = staging.stage_order_items_all(star.synced_after(b.land.order_items, previous))
+    mark = table.mark()
+    batch = staging.stage_order_items_all(star.synced_after(b.land.order_items, previous, mark))
     part = star.sync_month()
     if previous is None:
-        return table.write(batch, part, None, star.STAGED_ITEM_SCHEMA)
-    if batch.limit(1).count() == 0:
+        return table.write(batch, part, None, star.STAGED_ITEM_SCHEMA, star.next_mark(None, batch))
+    new_mark = star.next_mark(mark, batch)
+    if new_mark == mark:
         return previous
     rows, touched = star.upsert_in_partitions(previous, batch, ["order_id", "product_id"], part)
-    return table.write(rows, part, touched, star.STAGED_ITEM_SCHEMA)
+    return table.write(rows, part, touched, star.STAGED_ITEM_SCHEMA, new_mark)
 
 
 def stage_orders(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:

@@ -45,6 +45,14 @@ def sync_month() -> Column:
     return F.coalesce(F.date_format(F.col(SYNCED), "yyyy-MM"), F.lit("none"))
 
 
+def next_mark(previous_mark, batch: DataFrame):
+    """High-water mark after loading ``batch``: the later of the old mark and its newest sync."""
+    newest = high_water_mark(batch, SYNCED)
+    if previous_mark is None:
+        return newest
+    return previous_mark if newest is None else max(previous_mark, newest)
+
+
 def creation_month(col: str = "created_at") -> Column:
     """Partition value of a row: its creation month as ``yyyy-MM`` (``none`` when unknown)."""
     return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("none"))
@@ -77,9 +85,14 @@ def replace_in_partitions(previous: DataFrame, batch: DataFrame, keys: list[str]
     return replace_by_key(affected, batch, keys), touched
 
 
-def synced_after(raw: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Raw rows synced strictly after the target's newest sync (all rows without one)."""
-    mark = high_water_mark(previous, SYNCED)
+def synced_after(raw: DataFrame, previous: DataFrame | None, mark=None) -> DataFrame:
+    """Raw rows synced strictly after the target's newest sync (all rows without one).
+
+    ``mark`` is the target's recorded high-water mark; without it the target is
+    scanned for its newest sync time.
+    """
+    if mark is None:
+        mark = high_water_mark(previous, SYNCED)
     if mark is None:
         return raw
     # The staged mark is UTC wall time; compare it as an instant on the raw column.

@@ -184,13 +184,24 @@ class PartitionedTable:
             found.append(int(m.group(1)))
         return sorted(found)
 
-    def manifest(self) -> dict[str, str] | None:
-        """Partition value -> folder, for the last published version (None if never published)."""
+    def _manifest_rows(self) -> list | None:
         versions = self._versions(committed_only=True)
         if not versions:
             return None
         path = f"{self._root()}/v{versions[-1]:08d}/_manifest"
-        return {r["part"]: r["path"] for r in self.store.spark.read.parquet(path).collect()}
+        return self.store.spark.read.parquet(path).collect()
+
+    def manifest(self) -> dict[str, str] | None:
+        """Partition value -> folder, for the last published version (None if never published)."""
+        rows = self._manifest_rows()
+        if rows is None:
+            return None
+        return {r["part"]: r["path"] for r in rows if r["part"] is not None}
+
+    def mark(self):
+        """The high-water mark recorded with the last published version, if any."""
+        rows = self._manifest_rows() or []
+        return rows[0]["mark"] if rows else None
 
     def read(self, schema) -> DataFrame | None:
         manifest = self.manifest()
@@ -200,11 +211,14 @@ class PartitionedTable:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.schema(schema).parquet(*sorted(manifest.values()))
 
-    def write(self, rows: DataFrame, part: Column, touched: set[str] | None, schema) -> DataFrame:
+    def write(self, rows: DataFrame, part: Column, touched: set[str] | None, schema,
+              mark=None) -> DataFrame:
         """Publish a version whose ``touched`` partitions are replaced by ``rows``.
 
         ``rows`` must hold the complete new content of every touched partition;
-        ``touched=None`` means every partition (a first load).
+        ``touched=None`` means every partition (a first load).  ``mark`` (a
+        wall-time high-water mark) is recorded with the version so the next
+        incremental run need not scan the table for it.
         """
         previous = self.manifest() or {}
         numbers = self._versions(committed_only=False)
@@ -219,8 +233,9 @@ class PartitionedTable:
         written = self._written_partitions(f"{base}/data")
         kept = {k: v for k, v in previous.items() if touched is not None and k not in touched}
         kept.update(written)
-        entries = sorted(kept.items())
-        manifest = self.store.spark.createDataFrame(entries, "part string, path string")
+        entries = [(k, v, mark) for k, v in sorted(kept.items())] or [(None, None, mark)]
+        manifest = self.store.spark.createDataFrame(
+            entries, "part string, path string, mark timestamp_ntz")
         manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_manifest")
         return self.read(schema)
 
