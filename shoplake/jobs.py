@@ -25,7 +25,7 @@ from shoplake.plans import (clickstream, customers, inventory, promotions, quali
 from shoplake.sources.landing import Landing, table_path
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import BatchLog, PartitionedTable, TableStore, publish_view
-from shoplake.session import scratch_location
+from shoplake.session import ensure_checkpoint_dir, scratch_location
 
 
 class Build:
@@ -201,6 +201,7 @@ def duplicate_emails(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_identity_graph(spark: SparkSession, location: str) -> DataFrame:
     """Accounts of one person, linked transitively by e-mail or phone."""
+    ensure_checkpoint_dir(spark)
     return customers.identity_graph(Build(spark, location).users())
 
 
