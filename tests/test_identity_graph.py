@@ -90,3 +90,27 @@ def test_long_chain_converges(spark):
     df = df.selectExpr("*", "cast('2024-01-01 00:00:00' as timestamp_ntz) as _fivetran_synced")
     got = {r.user_id: (r.cluster_id, r.cluster_size) for r in identity_graph(df).collect()}
     assert set(got.values()) == {("u00", 40)}
+
+
+def test_round_limit_raises_instead_of_partial_labels(spark):
+    from shoplake.operators.components import NoConvergence, min_label_components
+    # Made-up chain a0-a1-...-a9, each neighbour pair sharing one token.
+    nodes = spark.createDataFrame([(f"a{i}",) for i in range(10)], "node string")
+    edges = spark.createDataFrame(
+        [(f"a{i}", f"t{i}") for i in range(10)] + [(f"a{i + 1}", f"t{i}") for i in range(9)],
+        "node string, token string")
+    with pytest.raises(NoConvergence):
+        min_label_components(nodes, edges, max_rounds=1)
+
+
+def test_hot_token_and_isolated_nodes(spark):
+    from shoplake.operators.components import min_label_components
+    # Made-up graph: 200 nodes share one token, two nodes share none, one edge repeats.
+    nodes = spark.createDataFrame([(f"n{i:03d}",) for i in range(202)], "node string")
+    edges = spark.createDataFrame(
+        [(f"n{i:03d}", "hot") for i in range(200)] + [("n000", "hot")],
+        "node string, token string")
+    got = {r.node: r.label for r in min_label_components(nodes, edges).collect()}
+    assert len(got) == 202
+    assert {got[f"n{i:03d}"] for i in range(200)} == {"n000"}
+    assert got["n200"] == "n200" and got["n201"] == "n201"
