@@ -197,7 +197,8 @@ def quality(docs: DataFrame) -> DataFrame:
     quartiles = F.percentile_approx("bits", [0.25, 0.75], 10_000)
     bands = (rows.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
              .select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high")))
-    reach = (F.col("high") - F.col("low")) * BAND_REACH * (1 + SHORT_WORDS / F.col("n_words"))
+    reach = (F.col("high") - F.col("low")) * BAND_REACH * (
+        1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     inside = F.col("bits").between(F.col("low") - reach, F.col("high") + reach)
     return rows.join(bands, "lang", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
