@@ -52,17 +52,18 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBloc
         first = last
 
 
-def word_bounds(block: TextBlock, data: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(block: TextBlock, data: np.ndarray | None = None,
+                between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word of a block, and the first word index of each row.
 
-    A word is a longest run of bytes outside ``SPACE``; it never crosses two rows.
+    A word is a longest run of bytes outside the table ``between``; it never crosses two rows.
     The third array has one entry more than the block has rows.
     """
     data = block.data if data is None else data
     if not len(data):
         return (np.zeros(0, np.int64), np.zeros(0, np.int64),
                 np.zeros(len(block.offsets), np.int64))
-    inside = ~SPACE[data]
+    inside = ~between[data]
     after = np.empty(len(data) + 1, dtype=bool)      # a word may start here
     after[0] = True
     np.logical_not(inside, out=after[1:])
