@@ -124,23 +124,23 @@ def revealing_terms(found: DataFrame) -> DataFrame:
                   .where(F.col("disclosure") >= DISCLOSURE), "revealing-terms")
 
 
-def find_private(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with a column ``spans``: protected values and revealing terms by start.
+def find_private(docs: DataFrame, column: str = "spans") -> DataFrame:
+    """The rows of ``docs`` with a new ``column``: spans of protected values and revealing terms by start.
 
-    Null and empty texts have no spans.  A column of docs that is called spans is replaced.
+    Null and empty texts have no spans.
     """
-    found = docs.withColumn("spans", F.coalesce(protected_values(F.col("text")), no_spans()))
-    terms = revealing_terms(found.select("text", "spans"))
+    found = docs.withColumn(column, F.coalesce(protected_values(F.col("text")), no_spans()))
+    terms = revealing_terms(found.select("text", F.col(column).alias("spans")))
     if terms.isEmpty():
         return found
     hits = (docs.select("doc_id", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-            .join(terms, "term").groupBy("doc_id").agg(F.collect_set("term").alias("revealing_terms")))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:\Q"), F.array_join("revealing_terms", r"\E|\Q"),
+            .join(terms, "term").groupBy(F.col("doc_id").alias("hit_id")).agg(F.collect_set("term").alias("hit_terms")))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:\Q"), F.array_join(hits["hit_terms"], r"\E|\Q"),
                        F.lit(r"\E)(?![\p{L}\p{N}])"))
-    both = in_order(F.concat("spans", matches(F.col("text"), pattern, "term")))
-    return (found.join(hits, "doc_id", "left")
-            .withColumn("spans", F.when(F.col("revealing_terms").isNull(), F.col("spans")).otherwise(both))
-            .drop("revealing_terms"))
+    both = in_order(F.concat(found[column], matches(found["text"], pattern, "term")))
+    spans = F.when(hits["hit_id"].isNull(), found[column]).otherwise(both)
+    return (found.join(hits, found["doc_id"] == hits["hit_id"], "left")
+            .select(*(found[c] for c in docs.columns if c != column), spans.alias(column)))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
@@ -156,10 +156,13 @@ def sanitise(docs: DataFrame) -> DataFrame:
             F.concat(state["parts"], F.array(kept, label)))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), parts.alias("parts"))
 
+    spans = "spans"
+    while spans in map(str.lower, docs.columns):
+        spans += "_"
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate("spans", start, replace, lambda state: F.concat(
+    clean = F.aggregate(spans, start, replace, lambda state: F.concat(
         F.array_join(state["parts"], ""), F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    out = find_private(docs).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")))
+    out = find_private(docs, spans).withColumn("text", F.when(F.size(spans) > 0, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
