@@ -200,7 +200,8 @@ def quality(docs: DataFrame) -> DataFrame:
     reach = (F.col("high") - F.col("low")) * BAND_REACH * (
         1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     inside = F.col("bits").between(F.col("low") - reach, F.col("high") + reach)
-    return rows.join(bands, "lang", "left").select(
+    # One row per language, like the models.
+    return rows.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"),
         F.pow(F.lit(2.0), "bits").alias("perplexity"))
 
