@@ -11,7 +11,7 @@ sets are similar (Jaccard).
    across components found so far.  The registers of a pair give the most likely
    similarity; pairs that may reach the threshold are verified on their whole sets.  Work per
    round grows with the number of nodes, never with the square of a bucket.
-4. Rounds end when one finds no further link.
+4. Rounds end when two in a row find no further link.
 
 Similar documents share a band with probability over 0.99999 at the threshold.
 """
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.textblocks import mix64, shingle_hashes, text_blocks
-from shoplake.operators.components import min_label_components
 
 BAND_REGISTERS, BANDS = 6, 40
 REGISTERS = BAND_REGISTERS * BANDS
@@ -36,6 +35,8 @@ BASE, RATE = 1.001, 20.0
 THRESHOLD_PERCENT = 80
 #: Pairs are verified from so many standard errors below the threshold.
 SPARED_ERRORS = 4.5
+#: The search ends after so many rounds in a row without a link.
+IDLE_ROUNDS = 2
 FACTORS = np.random.default_rng(11).integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -100,7 +101,7 @@ def described(docs: DataFrame, width: int, whole_sets: bool = False) -> DataFram
 
 
 def buckets(sketches: DataFrame) -> DataFrame:
-    """bucket and node for every band of every sketch."""
+    """bucket, node and n_shingles for every band of every sketch."""
 
     def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,10 +113,12 @@ def buckets(sketches: DataFrame) -> DataFrame:
                 keys = mix64(keys * np.uint64(65537) + parts[:, :, i])
             rows = pa.array(np.repeat(np.arange(n), BANDS))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), batch.column("node").take(rows)], ["bucket", "node"])
+                [pa.array(keys.ravel().view(np.int64)), batch.column("node").take(rows),
+                 batch.column("n_shingles").take(rows)], ["bucket", "node", "n_shingles"])
 
     kind = sketches.schema["node"].dataType.simpleString()
-    return sketches.select("node", "registers").mapInArrow(bands, f"bucket long, node {kind}")
+    return sketches.select("node", "n_shingles", "registers").mapInArrow(
+        bands, f"bucket long, node {kind}, n_shingles long")
 
 
 def compare(pairs: DataFrame, nodes: DataFrame, column: str, test) -> DataFrame:
@@ -141,9 +144,7 @@ def may_be_similar(percent: int):
 
     def test(a: pa.Array, b: pa.Array, n_a: pa.Array, n_b: pa.Array) -> np.ndarray:
         left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-        n_a, n_b = n_a.to_numpy(), n_b.to_numpy()
-        possible = 100 * np.minimum(n_a, n_b) >= percent * np.maximum(n_a, n_b)
-        return possible & (likely_similarity(left, right, n_a, n_b) >= bound)
+        return likely_similarity(left, right, n_a.to_numpy(), n_b.to_numpy()) >= bound
     return test
 
 
@@ -160,10 +161,13 @@ def are_similar(percent: int):
     return test
 
 
-def hub_pairs(members: DataFrame, labels: DataFrame, round_no: int) -> DataFrame:
-    """Pairs (a < b) of nodes with two nodes of their bucket that lie in other components."""
+def hub_pairs(members: DataFrame, labels: DataFrame, round_no: int, percent: int) -> DataFrame:
+    """Pairs (a < b) of nodes with two nodes of their bucket that lie in other components.
+
+    Sets whose sizes differ too much to be similar make no pair.
+    """
     placed = members.join(labels, "node")
-    spot: Column = F.struct("node", "label")
+    spot: Column = F.struct("node", "label", "n_shingles")
     # At first a node leads all its buckets, which repeats pairs; later each bucket chooses for itself.
     turn = F.xxhash64("node", F.lit(round_no), *(["bucket"] if round_no else []))
     hubs = (placed.groupBy("bucket")
@@ -171,10 +175,38 @@ def hub_pairs(members: DataFrame, labels: DataFrame, round_no: int) -> DataFrame
                  F.min("label").alias("low"), F.max("label").alias("high"))
             .where(F.col("low") < F.col("high"))
             .select("bucket", F.explode(F.array("first", "second")).alias("hub")))
-    return (placed.join(hubs, "bucket").where(F.col("label") != F.col("hub.label"))
+    fits = (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
+    return (placed.join(hubs, "bucket").where((F.col("label") != F.col("hub.label")) & fits)
             .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
 
 
+def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """``labels`` (node, label) after joining the components that ``links`` (a, b) connect.
+
+    Linked labels are contracted: each moves to the least label beside it, then on along the moves
+    of that one, until no link joins two labels.  Every step is stored, so plans stay short.
+    """
+    def relabelled(links: DataFrame, names: DataFrame) -> DataFrame:
+        x, y = (names.select(F.col("node").alias(end), F.col("label").alias(to)) for end, to in (("a", "x"), ("b", "y")))
+        return (links.join(x, "a").join(y, "b").where(F.col("x") != F.col("y"))
+                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+
+    between = stored(relabelled(links, labels), "component-links")
+    while not between.isEmpty():
+        moves = (between.union(between.select("b", "a")).groupBy(F.col("a").alias("node"))
+                 .agg(F.min("b").alias("next")).select("node", F.least("node", "next").alias("label")))
+        for _ in range(2):
+            moves = stored(moves, "moves")
+            onward = moves.select(F.col("node").alias("label"), F.col("label").alias("further"))
+            moves = moves.join(onward, "label").select("node", F.col("further").alias("label"))
+        moves = stored(moves, "moves")
+        target = moves.select(F.col("node").alias("label"), F.col("label").alias("target"))
+        labels = stored(labels.join(target, "label", "left").select("node", F.coalesce("target", "label").alias("label")),
+                        "components")
+        between = stored(relabelled(between, moves), "component-links")
+    return labels
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -195,20 +227,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = THRESHOLD_PE
 
     labels = nodes.withColumn("label", F.col("node"))
     tried: DataFrame | None = None
-    links: DataFrame | None = None
-    round_no = 0
-    while True:
-        pairs = hub_pairs(members, labels, round_no)
+    round_no = idle = 0
+    while idle < IDLE_ROUNDS:
+        pairs = hub_pairs(members, labels, round_no, percent)
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
         likely = stored(compare(pairs, sets, "registers", may_be_similar(percent)), "likely")
-        found = stored(compare(likely, sets, "shingles", are_similar(percent)), "links")
-        if found.isEmpty():
-            break
+        links = stored(compare(likely, sets, "shingles", are_similar(percent)), "links")
+        idle = idle + 1 if links.isEmpty() else 0
+        if not idle:
+            labels = merged(labels, links)
         tried = pairs if tried is None else tried.union(pairs)
-        links = found if links is None else links.union(found)
-        edge = F.xxhash64("a", "b").alias("token")
-        edges = links.select(F.col("a").alias("node"), edge).union(links.select(F.col("b").alias("node"), edge))
-        labels = stored(min_label_components(nodes, edges), "components")
         round_no += 1
 
     component = heads.join(labels, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))
