@@ -33,8 +33,8 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 SPACE_AFTER_SPACE = re.compile(r"\s ")
 SPACE_AFTER_TEXT = re.compile(r"(?<=\S) ")
 #: Encoded pieces and token pairs that a worker remembers; then it starts afresh.
-REMEMBERED = 400_000
-BORDERS = 1_000_000
+REMEMBERED = 200_000
+BORDERS = 400_000
 LONGEST_REMEMBERED = 64
 
 
