@@ -131,9 +131,10 @@ def current_orders(spark: SparkSession, location: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sales
 def sales_daily(spark: SparkSession, location: str, as_of: date | None = None,
-                run_ts: datetime | None = None) -> DataFrame:
+                run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     b = Build(spark, location, as_of, run_ts)
-    return sales.daily_sales(b.orders(), b.clock.run_ts)
+    return _store(spark, store_root, "build").write(
+        "gold/rpt_sales_daily", sales.daily_sales(b.orders(), b.clock.run_ts))
 
 
 def sales_weekly(spark: SparkSession, location: str) -> DataFrame:
@@ -141,21 +142,24 @@ def sales_weekly(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_monthly(spark: SparkSession, location: str, as_of: date | None = None,
-                  run_ts: datetime | None = None) -> DataFrame:
+                  run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     b = Build(spark, location, as_of, run_ts)
-    return sales.monthly_sales(b.orders(), b.clock.run_ts)
+    return _store(spark, store_root, "build").write(
+        "gold/rpt_sales_monthly", sales.monthly_sales(b.orders(), b.clock.run_ts))
 
 
 def sales_by_status(spark: SparkSession, location: str, as_of: date | None = None,
-                    run_ts: datetime | None = None) -> DataFrame:
+                    run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     b = Build(spark, location, as_of, run_ts)
-    return sales.sales_by_status(b.orders(), b.clock.run_ts)
+    return _store(spark, store_root, "build").write(
+        "gold/rpt_order_status", sales.sales_by_status(b.orders(), b.clock.run_ts))
 
 
 def sales_by_product(spark: SparkSession, location: str, as_of: date | None = None,
-                     run_ts: datetime | None = None) -> DataFrame:
+                     run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     b = Build(spark, location, as_of, run_ts)
-    return sales.sales_by_product(b.line_fact(), b.products(), b.clock.run_ts)
+    return _store(spark, store_root, "build").write(
+        "gold/rpt_product_sales", sales.sales_by_product(b.line_fact(), b.products(), b.clock.run_ts))
 
 
 def sales_by_region(spark: SparkSession, location: str) -> DataFrame:
@@ -182,16 +186,19 @@ def top_products_monthly(spark: SparkSession, location: str) -> DataFrame:
 
 # ---------------------------------------------------------------- customers
 def customer_report(spark: SparkSession, location: str, as_of: date | None = None,
-                    run_ts: datetime | None = None) -> DataFrame:
+                    run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Per-customer history, RFM segment, site activity and conversion rates."""
     b = Build(spark, location, as_of, run_ts)
-    return customers.customer_report(b.users(), b.orders(), b.events(), b.clock.as_of)
+    return _store(spark, store_root, "build").write(
+        "gold/rpt_customers", customers.customer_report(b.users(), b.orders(), b.events(), b.clock.as_of))
 
 
 def customer_segment_counts(spark: SparkSession, location: str, as_of: date | None = None,
                             run_ts: datetime | None = None) -> DataFrame:
     """Customers and their money per RFM segment."""
-    return customers.segment_counts(customer_report(spark, location, as_of, run_ts))
+    b = Build(spark, location, as_of, run_ts)
+    return customers.segment_counts(
+        customers.customer_report(b.users(), b.orders(), b.events(), b.clock.as_of))
 
 
 def duplicate_emails(spark: SparkSession, location: str) -> DataFrame:
@@ -275,7 +282,7 @@ def inventory_report(spark: SparkSession, location: str, as_of: date | None = No
     """Write the inventory report as a new table version, test it, return it read back."""
     b = Build(spark, location, as_of, run_ts)
     store = _store(spark, store_root, "build")
-    written = store.write("gold/inventory_report", inventory_report_plan(b))
+    written = store.write("gold/rpt_inventory", inventory_report_plan(b))
     failures = inventory.negative_stock(written).count()
     if failures:
         _log(spark, f"inventory_report: {failures} rows with negative current_stock")
@@ -286,17 +293,25 @@ def inventory_alerts(spark: SparkSession, location: str, as_of: date | None = No
                      run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Critical-stock products of the last written inventory report, as a view."""
     store = _store(spark, store_root, "build")
-    report = store.read("gold/inventory_report")
+    report = store.read("gold/rpt_inventory")
     if report is None:
         report = inventory_report(spark, location, as_of, run_ts, store.root)
     return publish_view(inventory.inventory_alerts(report), "daily_inventory_alerts")
 
 
 def negative_stock_check(spark: SparkSession, location: str, as_of: date | None = None,
-                         run_ts: datetime | None = None) -> DataFrame:
-    """Data test: inventory report rows with negative stock (empty means pass)."""
-    b = Build(spark, location, as_of, run_ts)
-    return inventory.negative_stock(inventory_report_plan(b))
+                         run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Data test on the last written inventory report: its rows with negative stock (none means pass).
+
+    The log names the outcome and the number of failing rows.
+    """
+    report = _store(spark, store_root, "build").read("gold/rpt_inventory")
+    if report is None:
+        report = inventory_report(spark, location, as_of, run_ts, store_root)
+    failing = inventory.negative_stock(report)
+    failures = failing.count()
+    _log(spark, f"negative_stock_check: {'fail' if failures else 'pass'}, {failures} failing rows")
+    return failing
 
 
 def _log(spark: SparkSession, message: str) -> None:
@@ -339,11 +354,12 @@ def promo_top_products(spark: SparkSession, location: str) -> DataFrame:
 
 
 def promo_report(spark: SparkSession, location: str, as_of: date | None = None,
-                 run_ts: datetime | None = None) -> DataFrame:
+                 run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Promotion effectiveness report with acquisition cost and estimated ROI."""
     b = Build(spark, location, as_of, run_ts)
     mix = promotions.promo_product_mix(b.orders(), b.line_fact(), b.products())
-    return promotions.promo_report(_promo_orders(b), b.users(), mix, b.clock.as_of, b.clock.run_ts)
+    return _store(spark, store_root, "build").write(
+        "gold/rpt_promotions", promotions.promo_report(_promo_orders(b), b.users(), mix, b.clock.as_of, b.clock.run_ts))
 
 
 # ---------------------------------------------------------------- clickstream

@@ -14,27 +14,24 @@ few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class NoConvergence(RuntimeError):
-    """Labels still changed after the round limit."""
-
-
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         token: str = "token", max_rounds: int = 10_000,
-                         checkpoint_every: int = 3) -> DataFrame:
+                         token: str = "token", checkpoint_every: int = 3) -> DataFrame:
     """Label each node with the smallest node id of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has columns ``node`` and
     ``token``.  Returns ``(node, label)`` for every node, isolated ones
     included (their label is their own id).
     """
-    links = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).distinct()
+    links = edges.select(F.col(node).alias("n"), F.col(token).alias("t")).distinct().checkpoint()
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
     previous = None
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):      # labels only ever decrease, so this ends
         token_label = (links.join(labels, "n")
                        .groupBy("t").agg(F.min("label").alias("tlabel")))
         offered = (links.join(token_label, "t")
@@ -57,4 +54,3 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         labels = updated.select("n", "label")
         if not changed:
             return labels.select(F.col("n").alias(node), "label")
-    raise NoConvergence(f"labels still changing after {max_rounds} rounds")

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,11 +81,15 @@ def check_mergeable(target: DataFrame, batch: DataFrame, keys: Sequence[str],
         raise DuplicateKeyError(f"batch repeats keys {list(keys)} that the target already holds")
 
 
+def require_keys(batch: DataFrame, keys: Sequence[str]) -> None:
+    """Fail when a row has a NULL in a key column."""
+    if not batch.where(reduce(or_, [F.col(k).isNull() for k in keys])).isEmpty():
+        raise NullKeyError(f"batch has rows with a NULL in {list(keys)}")
+
+
 def new_keys_only(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Batch rows whose key is not in the target; fails on NULL keys, which could not be tracked."""
-    null_key = batch.where(F.greatest(*[F.col(k).isNull() for k in keys])).limit(1).count()
-    if null_key:
-        raise NullKeyError(f"batch has rows with a NULL in {list(keys)}")
+    require_keys(batch, keys)
     if target is None:
         return batch
     return batch.join(target.select(*keys).distinct(), list(keys), "left_anti")

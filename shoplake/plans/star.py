@@ -18,7 +18,7 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from shoplake.functions.columns import ntz_literal, ts_literal
 from shoplake.operators.incremental import (check_mergeable, high_water_mark, lookback_start,
-                                            new_keys_only, reload_lookback, replace_by_key)
+                                            new_keys_only, reload_lookback, replace_by_key, require_keys)
 from shoplake.plans.sales import line_fact
 from shoplake.sources.schemas import SYNCED
 
@@ -133,7 +133,11 @@ def next_fact_orders(staged_orders: DataFrame, previous: DataFrame | None,
 
 def new_fact_order_items(staged_items: DataFrame, products: DataFrame,
                          previous: DataFrame | None) -> DataFrame:
-    """Only the lines whose (order_id, product_id) the fact does not hold yet."""
+    """Only the lines whose (order_id, product_id) the fact does not hold yet.
+
+    Keys are checked on the staged lines: the product join would drop a line without a product.
+    """
+    require_keys(staged_items, ["order_id", "product_id"])
     return new_keys_only(previous, line_fact(staged_items, products), ["order_id", "product_id"])
 
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from shoplake import jobs
+from shoplake.plans.approximate import approx_daily_visitors
 from tests.conftest import data_dir
 
 
@@ -28,6 +29,15 @@ def test_daily_visitors_within_five_percent(spark, scale):
         assert abs(got[d].sessions_estimate - exact_s) <= 0.05 * exact_s
 
 
+def test_daily_visitors_of_a_busy_day(spark):
+    events = spark.range(300_000).selectExpr(
+        "timestamp_ntz'2001-07-01 10:00:00' AS created_at", "cast(id % 120000 AS string) AS user_id",
+        "cast(id AS string) AS session_id")
+    row = approx_daily_visitors(events).collect()[0]
+    assert abs(row.visitors_estimate - 120_000) <= 0.05 * 120_000
+    assert abs(row.sessions_estimate - 300_000) <= 0.05 * 300_000
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_quantiles_within_rank_error(spark, scale):
     got = jobs.approx_order_value_quantiles(spark, data_dir(scale)).collect()

@@ -164,3 +164,83 @@ def test_top_three_is_stable_under_repartitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+@pytest.fixture(scope="module")
+def two_buyers(spark, tmp_path_factory):
+    """One 20% promotion with an order of a new and of an old customer, and a cancelled one."""
+    land = str(tmp_path_factory.mktemp("land"))
+    order = {"promo_id": "x", "status": "delivered", "delivered_at": utc(2001, 7, 15), "_fivetran_synced": SYNC}
+    steps = [("page_view", "s1"), ("page_view", "s2"), ("add_to_cart", "s2"), ("purchase", "s2")]
+    return write_landing(spark, land, {
+        "shop_promos": [{"promo_id": "x", "discount": 20, "status": "active", "_fivetran_synced": SYNC}],
+        "shop_users": [{"user_id": "new", "created_at": utc(2001, 7, 9, 12), "_fivetran_synced": SYNC},
+                       {"user_id": "old", "created_at": utc(2001, 1, 1), "_fivetran_synced": SYNC}],
+        "shop_products": [{"product_id": "p", "price": 10.0, "name": "Pen", "inventory": 5, "_fivetran_synced": SYNC}],
+        "shop_orders": [
+            order | {"order_id": "a", "user_id": "new", "created_at": utc(2001, 7, 10), "order_cost": 80.0,
+                     "order_total": 100.0},
+            order | {"order_id": "b", "user_id": "old", "created_at": utc(2001, 7, 10, 9), "order_cost": 150.0,
+                     "order_total": 200.0},
+            order | {"order_id": "c", "user_id": "old", "created_at": utc(2001, 7, 12), "order_total": 900.0,
+                     "status": "cancelled"}],
+        "shop_order_items": [{"order_id": o, "product_id": "p", "quantity": q, "_fivetran_synced": SYNC}
+                             for o, q in (("a", 2), ("b", 3))],
+        "shop_events": [{"event_id": f"e{i}", "event_type": kind, "user_id": "new", "session_id": session,
+                         "created_at": datetime(2001, 7, 1), "_fivetran_synced": SYNC}
+                        for i, (kind, session) in enumerate(steps)]})
+
+
+# 20% of the costs 80 and 150 is 46; the two orders bring 300.
+@pytest.mark.parametrize("job, key, expected", [
+    ("promo_orders", "order_id", {
+        "a": {"estimated_discount_value": 16.0, "order_margin": 20.0, "order_size_category": "mediano"},
+        "b": {"estimated_discount_value": 30.0, "order_margin": 50.0, "order_size_category": "grande"}}),
+    ("promo_performance", "promo_id", {
+        "x": {"total_orders": 2, "unique_customers": 2, "total_revenue": 300.0, "total_discount_value": 46.0,
+              "avg_order_value": 150.0, "small_orders": 0, "avg_small_order_value": None}}),
+    ("promo_timeline", "promo_id", {
+        "x": {"day": datetime(2001, 7, 10), "week": datetime(2001, 7, 9), "month": datetime(2001, 7, 1), "orders": 2}}),
+    ("promo_customer_type", "user_id", {"new": {"customer_type": "nuevo"}, "old": {"customer_type": "recurrente"}}),
+    ("promo_product_mix", "promo_id", {"x": {"orders": 2, "units_sold": 5, "revenue": 50.0}}),
+    ("promo_top_products", "promo_id", {"x": {"top_products": "Pen"}}),
+    ("promo_acquisition", "promo_id", {"x": {"new_customers": 1, "new_customer_percentage": 50.0, "promo_cac": 46.0}}),
+    ("promo_roi", "promo_id", {"x": {"revenue_per_discount_dollar": 300 / 46, "promotion_effectiveness": "Muy efectiva"}}),
+    ("promo_recent", "promo_id", {"x": {"orders_last_30_days": 1, "revenue_last_30_days": 300.0}}),
+    ("promo_report", "promo_id", {"x": {"total_orders": 2, "revenue_last_30_days": 300.0, "top_products": "Pen"}}),
+    ("customer_lifetime", "user_id", {
+        "new": {"total_orders": 1, "lifetime_value": 100.0, "customer_tenure_days": 0},
+        "old": {"total_orders": 2, "lifetime_value": 1100.0, "customer_tenure_days": 2}}),
+    ("customer_rfm", "user_id", {
+        "new": {"recency_days": 21, "frequency": 1, "customer_segment": "New Customers"},
+        "old": {"recency_days": 19, "frequency": 2, "customer_segment": "Loyal Customers"}}),
+    ("customer_activity", "user_id", {
+        "new": {"total_events": 4, "total_sessions": 2, "view_to_purchase_rate": 50.0, "cart_to_purchase_rate": 100.0}}),
+    ("customer_report", "user_id", {
+        "new": {"lifetime_value": 100.0, "recency_days": 21, "total_events": 4},
+        "old": {"lifetime_value": 1100.0, "recency_days": 19, "total_events": None}}),
+])
+def test_promotion_and_customer_figures(spark, two_buyers, job, key, expected):
+    dated = {"promo_recent", "promo_report", "customer_lifetime", "customer_rfm", "customer_report"}
+    rows = getattr(jobs, job)(spark, two_buyers, *([AS_OF] if job in dated else [])).collect()
+    assert {r[key]: {c: r[c] for c in expected[r[key]]} for r in rows} == expected
+
+
+@pytest.mark.parametrize("job", ["sales_daily", "sales_monthly", "sales_by_status", "sales_by_product",
+                                 "customer_report", "promo_report"])
+def test_reports_replace_their_table(spark, two_buyers, tmp_path, job):
+    run = getattr(jobs, job)
+    first = run(spark, two_buyers, AS_OF, RUN_TS, str(tmp_path / "store")).count()
+    empty = write_landing(spark, str(tmp_path / "empty"), {})
+    assert first > 0
+    assert run(spark, empty, AS_OF, RUN_TS, str(tmp_path / "store")).count() == 0
+
+
+def test_a_line_without_product_fails_the_line_fact(spark):
+    from shoplake.operators.incremental import NullKeyError, new_keys_only
+    from shoplake.plans import star
+    lines = spark.createDataFrame([("o", None, 1)], "order_id string, product_id string, quantity bigint")
+    products = spark.createDataFrame([("p", 1.0)], "product_id string, price double")
+    with pytest.raises(NullKeyError):
+        star.new_fact_order_items(lines, products, None)
+    assert new_keys_only(None, products, ["product_id"]).count() == 1

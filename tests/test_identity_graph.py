@@ -92,15 +92,14 @@ def test_long_chain_converges(spark):
     assert set(got.values()) == {("u00", 40)}
 
 
-def test_round_limit_raises_instead_of_partial_labels(spark):
-    from shoplake.operators.components import NoConvergence, min_label_components
+def test_long_chain_is_one_component(spark):
+    from shoplake.operators.components import min_label_components
     # Made-up chain a0-a1-...-a9, each neighbour pair sharing one token.
     nodes = spark.createDataFrame([(f"a{i}",) for i in range(10)], "node string")
     edges = spark.createDataFrame(
         [(f"a{i}", f"t{i}") for i in range(10)] + [(f"a{i + 1}", f"t{i}") for i in range(9)],
         "node string, token string")
-    with pytest.raises(NoConvergence):
-        min_label_components(nodes, edges, max_rounds=1)
+    assert {r.label for r in min_label_components(nodes, edges).collect()} == {"a0"}
 
 
 def test_hot_token_and_isolated_nodes(spark):
