@@ -24,7 +24,7 @@ from shoplake.llm.corpus import held_out, read_table
 from shoplake.llm.textblocks import LOWER, TextBlock, shingle_hashes, span_hashes, text_blocks, word_bounds
 
 #: Labelled documents that the field is fitted on, at most about so many, and their greatest length.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 4_000
 LONGEST_TRAINING_TEXT = 20_000
 FEATURE_BITS = 21
 STEMS = (4, 5, 6)
@@ -135,14 +135,19 @@ def label_words(words: Words, row: np.ndarray, labels: np.ndarray, counted: np.n
 
 def fit(texts: pa.Array, labels: np.ndarray) -> ToxicityField:
     """Fit the field and its calibration on texts with document labels (True: toxic)."""
-    block = next(text_blocks(texts, limit=1 << 40))
-    words = words_of(block)
-    row = np.repeat(np.arange(len(labels)), np.diff(words.first))
-    shingles, first = shingle_hashes(block, 5)
-    filled = np.flatnonzero(np.diff(first))
+    features, lengths = [], []
     signature = np.arange(len(labels), dtype=np.uint64)      # near copies mostly share their least shingle
-    if len(filled):
-        signature[filled] = np.minimum.reduceat(shingles, first[filled])
+    for block in text_blocks(texts):
+        part = words_of(block)
+        features.append(part.features)
+        lengths.append(np.diff(part.first))
+        shingles, first = shingle_hashes(block, 5)
+        filled = np.flatnonzero(np.diff(first))
+        if len(filled):
+            signature[block.first + filled] = np.minimum.reduceat(shingles, first[filled])
+    nowhere = np.zeros(0, np.int64)
+    words = Words(np.concatenate(features), np.concatenate([[0], np.cumsum(np.concatenate(lengths))]), nowhere, nowhere)
+    row = np.repeat(np.arange(len(labels)), np.diff(words.first))
     counted = np.zeros(len(labels), bool)
     counted[np.unique(signature, return_index=True)[1]] = True
     target = label_words(words, row, labels, counted).astype(float)
