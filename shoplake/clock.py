@@ -40,30 +40,6 @@ def newest_order_date(raw_orders: DataFrame) -> date:
     return newest or date(1970, 1, 1)
 
 
-# Snapshot fingerprint -> newest order date, so jobs over an unchanged snapshot
-# in one session share one scan.
-_NEWEST: dict[tuple, date] = {}
-
-
-def snapshot_fingerprint(spark, path: str) -> tuple:
-    """(path, bytes, files, modification time) of a file or folder, from file metadata."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(hpath)
-    status = fs.getFileStatus(hpath)
-    return (spark.sparkContext.applicationId, path, summary.getLength(), summary.getFileCount(),
-            status.getModificationTime())
-
-
-def data_clock(raw_orders: DataFrame, as_of: date | None = None,
-               run_ts: datetime | None = None, fingerprint: tuple | None = None) -> Clock:
+def data_clock(raw_orders: DataFrame, as_of: date | None = None, run_ts: datetime | None = None) -> Clock:
     """Fill a missing ``as_of`` from the newest live order."""
-    if as_of is None:
-        if fingerprint is not None and fingerprint in _NEWEST:
-            as_of = _NEWEST[fingerprint]
-        else:
-            as_of = newest_order_date(raw_orders)
-            if fingerprint is not None:
-                _NEWEST[fingerprint] = as_of
-    return Clock.at(as_of, run_ts)
+    return Clock.at(as_of or newest_order_date(raw_orders), run_ts)

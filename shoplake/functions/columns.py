@@ -20,7 +20,7 @@ __all__ = [
     "col_of", "is_live", "utc_wall", "day_start", "week_start", "month_start",
     "ntz_literal", "ts_literal", "date_literal", "midnights_between",
     "hours_between", "seconds_between", "surrogate_key", "band",
-    "safe_ratio", "round_half_up", "count_where", "distinct_where",
+    "safe_ratio", "round_half_up", "count_where",
 ]
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -136,8 +136,3 @@ def round_half_up(x: Column, scale: int = 0) -> Column:
 def count_where(predicate: Column) -> Column:
     """Rows where the predicate holds (NULL counts as false)."""
     return F.count_if(F.coalesce(predicate, F.lit(False)))
-
-
-def distinct_where(predicate: Column, value: str | Column) -> Column:
-    """Distinct non-NULL values among rows where the predicate holds."""
-    return F.count_distinct(F.when(predicate, col_of(value)))

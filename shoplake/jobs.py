@@ -17,12 +17,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.clock import Clock, data_clock, snapshot_fingerprint
+from shoplake.clock import Clock, data_clock
 from shoplake.functions.columns import ntz_literal, ts_literal
+from shoplake.operators.incremental import check_mergeable, check_same_schema, replace_by_key
 from shoplake.operators.latest import latest_per_key
 from shoplake.plans import (clickstream, customers, inventory, promotions, quality, sales,
                             staging, star)
-from shoplake.sources.landing import Landing, table_path
+from shoplake.sources.landing import Landing, columns_as_landed
 from shoplake.sources.schemas import KEYS
 from shoplake.sources.tables import BatchLog, PartitionedTable, TableStore, publish_view
 from shoplake.session import ensure_checkpoint_dir, scratch_location
@@ -41,10 +42,7 @@ class Build:
 
     @cached_property
     def clock(self) -> Clock:
-        fingerprint = None
-        if self._as_of is None:
-            fingerprint = snapshot_fingerprint(self.spark, table_path(self.location, "shop_orders"))
-        return data_clock(self.land.orders, self._as_of, self._run_ts, fingerprint)
+        return data_clock(self.land.orders, self._as_of, self._run_ts)
 
     # staged views (every live row, repeats kept)
     def orders(self, created_since: date | None = None) -> DataFrame:
@@ -62,6 +60,9 @@ class Build:
     def products(self) -> DataFrame:
         return staging.stage_products(self.land.products)
 
+    def product_details(self) -> DataFrame:
+        return staging.stage(self.land.product_details)
+
     def promos(self) -> DataFrame:
         return staging.stage_promos(self.land.promos)
 
@@ -184,6 +185,11 @@ def top_products_monthly(spark: SparkSession, location: str) -> DataFrame:
     return sales.top_products_monthly(b.current("items"), b.current("orders"))
 
 
+def sales_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """Per month: orders and sales as known at month end and as known now."""
+    return sales.sales_restatement(Build(spark, location).land.orders)
+
+
 # ---------------------------------------------------------------- customers
 def customer_report(spark: SparkSession, location: str, as_of: date | None = None,
                     run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
@@ -224,6 +230,13 @@ def _report_window_start(as_of: date, rules: inventory.StockRules = inventory.St
                inventory.month_first(as_of))
 
 
+def category_report(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Per product category: stock, sales of the last 90 days and days of stock cover."""
+    b = Build(spark, location, as_of)
+    return inventory.category_report(b.current("products"), b.current("product_details"), b.current("items"),
+                                     b.current("orders"), b.clock.as_of)
+
+
 def demand_lines(spark: SparkSession, location: str) -> DataFrame:
     """Order lines of demand orders (not cancelled or returned) with time buckets."""
     return _lines(Build(spark, location))
@@ -438,31 +451,44 @@ def referential_integrity(spark: SparkSession, location: str) -> DataFrame:
     return quality.referential_integrity(tables)
 
 
-def _validate_and_route(spark: SparkSession, staged: DataFrame, rules, table: str,
-                        store_root: str | None) -> DataFrame:
-    checked = quality.validate_rows(staged, rules)
-    store = _store(spark, store_root, "validation")
-    valid = store.write(f"staging/{table}", checked.where("is_valid").drop("is_valid", "reasons"))
-    rejected = store.write(f"quarantine/{table}", checked.where(~checked["is_valid"]).drop("is_valid"))
-    ok = valid.select(rules.key, "_fivetran_synced", F.lit(True).alias("is_valid"),
-                      F.array().cast("array<string>").alias("reasons"))
-    bad = rejected.select(rules.key, "_fivetran_synced", F.lit(False).alias("is_valid"), "reasons")
-    return ok.unionByName(bad)
+def _validated(store: TableStore, staged: DataFrame, rules, table: str) -> DataFrame:
+    """Check rows once, store them with their verdicts, and quarantine the rejected ones with their reasons."""
+    checked = store.write(f"checked/{table}", quality.validate_rows(staged, rules))
+    store.write(f"quarantine/{table}", checked.where(~F.col("is_valid")).drop("is_valid"))
+    return checked
 
 
 def order_validation(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
-    """Route live orders to the staged table or to quarantine with their reasons."""
-    return _validate_and_route(spark, Build(spark, location).orders(), quality.ORDER_RULES,
-                               "orders", store_root)
+    """Check live orders: valid ones become the staged order table, the rest go to quarantine.
+
+    The staged table records the newest sync time of all checked rows, so a later incremental
+    load does not bring rejected rows back.
+    """
+    store = _store(spark, store_root, "validation")
+    checked = _validated(store, Build(spark, location).orders(), quality.ORDER_RULES, "orders")
+    PartitionedTable(store, "staging/orders").write(
+        checked.where("is_valid"), star.creation_month(), None, star.STAGED_ORDER_SCHEMA,
+        star.next_mark(None, checked))
+    return checked.select(quality.ORDER_RULES.key, "_fivetran_synced", "is_valid", "reasons")
 
 
 def event_validation(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
-    """Route live events to the staged table or to quarantine with their reasons."""
-    return _validate_and_route(spark, Build(spark, location).events(), quality.EVENT_RULES,
-                               "events", store_root)
+    """Check live events: valid ones become the staged event table, the rest go to quarantine."""
+    store = _store(spark, store_root, "validation")
+    checked = _validated(store, Build(spark, location).events(), quality.EVENT_RULES, "events")
+    store.write("staging/events", checked.where("is_valid").drop("is_valid", "reasons"))
+    return checked.select(quality.EVENT_RULES.key, "_fivetran_synced", "is_valid", "reasons")
 
 
 # ---------------------------------------------------------------- star schema
+def _replace_months(table: PartitionedTable, schema, previous: DataFrame, batch: DataFrame, keys: list[str],
+                    part, mark=None) -> DataFrame:
+    """Replace the batch's keys; only the months that hold them or the batch are read and rewritten."""
+    touched = star.touched_partitions(previous, batch, keys, part)
+    rows = replace_by_key(table.read(schema, touched), batch.select(*schema.fieldNames()), keys)
+    return table.write(rows, part, touched, schema, mark)
+
+
 def load_staged_orders(b: Build, store: TableStore) -> DataFrame:
     """One incremental run of the staged order table; returns the published state.
 
@@ -480,16 +506,17 @@ def load_staged_orders(b: Build, store: TableStore) -> DataFrame:
     new_mark = star.next_mark(mark, batch)
     if new_mark == mark:
         return previous
-    rows, touched = star.replace_in_partitions(previous, batch, ["order_id"], part)
-    return table.write(rows, part, touched, star.STAGED_ORDER_SCHEMA, new_mark)
+    return _replace_months(table, star.STAGED_ORDER_SCHEMA, previous, batch, ["order_id"], part, new_mark)
 
 
 def load_staged_items(b: Build, store: TableStore) -> DataFrame:
     """One incremental run of the staged order-line table; returns the published state.
 
     The table is partitioned by landing month; a run rewrites the newest months
-    its batch lands in plus the months holding lines it replaces.
+    its batch lands in plus the months holding lines it replaces.  It fails, and the
+    table stays, when the landed files or the stored table have other columns or types than declared.
     """
+    check_same_schema(b.land.order_items, columns_as_landed(b.spark, b.location, "shop_order_items"))
     table = PartitionedTable(store, "staging/order_items")
     previous = table.read(star.STAGED_ITEM_SCHEMA)
     mark = table.mark()
@@ -500,8 +527,10 @@ def load_staged_items(b: Build, store: TableStore) -> DataFrame:
     new_mark = star.next_mark(mark, batch)
     if new_mark == mark:
         return previous
-    rows, touched = star.upsert_in_partitions(previous, batch, ["order_id", "product_id"], part)
-    return table.write(rows, part, touched, star.STAGED_ITEM_SCHEMA, new_mark)
+    keys = ["order_id", "product_id"]
+    stored = table.as_stored()
+    check_mergeable(previous if stored is None else stored, batch, keys)
+    return _replace_months(table, star.STAGED_ITEM_SCHEMA, previous, batch, keys, part, new_mark)
 
 
 def stage_orders(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
@@ -579,8 +608,7 @@ def load_fact_events(b: Build, store: TableStore) -> DataFrame:
         first = star.next_fact_events(b.events(), None, b.clock.as_of, b.clock.run_ts)
         return table.write(first, part, None, star.FACT_EVENT_SCHEMA)
     batch = star.lookback_batch(b.events(), b.clock.as_of, b.clock.run_ts)
-    rows, touched = star.replace_in_partitions(previous, batch, ["event_id"], part)
-    return table.write(rows, part, touched, star.FACT_EVENT_SCHEMA)
+    return _replace_months(table, star.FACT_EVENT_SCHEMA, previous, batch, ["event_id"], part)
 
 
 def fact_orders(spark: SparkSession, location: str, as_of: date | None = None,
@@ -648,6 +676,12 @@ def stream_session_activity(spark: SparkSession, location: str, store_root: str
     return pipelines.session_state(store)
 
 
+def campaign_attribution(spark: SparkSession, location: str) -> DataFrame:
+    """Per campaign and month: the orders it brought and their revenue."""
+    b = Build(spark, location)
+    return clickstream.campaign_attribution(b.current("events"), b.current("orders"))
+
+
 # ---------------------------------------------------------------- approximate
 def approx_daily_visitors(spark: SparkSession, location: str) -> DataFrame:
     """Per day: distinct visitors and sessions estimated with HyperLogLog++."""
@@ -686,7 +720,8 @@ def demand_forecast_model(spark: SparkSession, location: str, as_of: date | None
     """Per product: next month's units from a regression on its recent months."""
     from shoplake.plans import models
     b = Build(spark, location, as_of)
-    return models.demand_forecast_model(_lines(b), b.clock.as_of)
+    ensure_checkpoint_dir(spark)
+    return models.demand_forecast_model(_lines(b), b.products(), b.clock.as_of)
 
 
 # ---------------------------------------------------------------- whole build
@@ -753,7 +788,10 @@ def full_build(spark: SparkSession, location: str, as_of: date | None = None,
         {"orders": orders, "users": users, "products": products, "events": events}, report))
     if fail_on_test_failure:
         quality.assert_passed(summary)
-    manifest = [(name, store.current_version(name), df.count()) for name, df in written]
+    versions = {name: PartitionedTable(store, name).version()
+                for name in ("staging/orders", "staging/order_items", "gold/fact_events")}
+    versions["gold/fact_order_items"] = BatchLog(store, "gold/fact_order_items").next_id()
+    manifest = [(name, versions.get(name) or store.current_version(name), df.count()) for name, df in written]
     tables = spark.createDataFrame(manifest, "table string, version int, row_count bigint")
     tests = summary.select(F.concat_ws("/", F.lit("tests"), "model", "column_name", "test")
                            .alias("table"), F.lit(None).cast("int").alias("version"),

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import (band, date_literal, distinct_where,
+from shoplake.functions.columns import (band, date_literal,
                                         midnights_between, round_half_up, safe_ratio)
 from shoplake.operators.components import min_label_components
 from shoplake.operators.latest import latest_per_key
@@ -53,17 +53,27 @@ def order_history(orders: DataFrame, as_of: date) -> DataFrame:
             .withColumn("recency_days", midnights_between("last_purchase_date", date_literal(as_of))))
 
 
+FUNNEL = ["page_view", "add_to_cart", "checkout", "purchase"]
+
+
 def site_activity(events: DataFrame) -> DataFrame:
     """Per known user: events, sessions, distinct events per funnel step, conversion rates."""
-    t = F.col("event_type")
-    act = (events.where(F.col("user_id").isNotNull())
-           .groupBy("user_id")
-           .agg(F.count(F.lit(1)).alias("total_events"),
-                F.count_distinct("session_id").alias("total_sessions"),
-                distinct_where(t == "page_view", "event_id").alias("page_views"),
-                distinct_where(t == "add_to_cart", "event_id").alias("add_to_carts"),
-                distinct_where(t == "checkout", "event_id").alias("checkouts"),
-                distinct_where(t == "purchase", "event_id").alias("purchases")))
+    known = events.where(F.col("user_id").isNotNull())
+    per_event = (known.groupBy("user_id", "event_id")
+                 .agg(F.count(F.lit(1)).alias("n"),
+                      *[F.bool_or(F.col("event_type") == t).alias(t) for t in FUNNEL]))
+
+    def distinct(kind: str) -> Column:
+        return F.count_if(F.col(kind) & F.col("event_id").isNotNull())
+
+    steps = (per_event.groupBy("user_id")
+             .agg(F.sum("n").alias("total_events"), distinct("page_view").alias("page_views"),
+                  distinct("add_to_cart").alias("add_to_carts"), distinct("checkout").alias("checkouts"),
+                  distinct("purchase").alias("purchases")))
+    sessions = (known.groupBy("user_id", "session_id").agg(F.lit(1).alias("one"))
+                .groupBy("user_id").agg(F.count("session_id").alias("total_sessions")))
+    act = steps.join(sessions, "user_id").select(
+        "user_id", "total_events", "total_sessions", "page_views", "add_to_carts", "checkouts", "purchases")
     return act.select("*",
                       conversion_rate("purchases", "page_views").alias("view_to_purchase_rate"),
                       conversion_rate("purchases", "add_to_carts").alias("cart_to_purchase_rate"))

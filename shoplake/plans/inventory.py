@@ -225,3 +225,28 @@ def inventory_alerts(report: DataFrame) -> DataFrame:
 def negative_stock(report: DataFrame) -> DataFrame:
     """Report rows with negative current stock (NULL stock passes)."""
     return report.where(F.col("current_stock") < 0)
+
+
+def category_report(products: DataFrame, details: DataFrame, items: DataFrame, orders: DataFrame, as_of: date,
+                    days: int = 90) -> DataFrame:
+    """Stock, recent sales and days of stock cover per product category, from current rows of each table.
+
+    Categories are compared without case and outer white space; products without one form a row of their own.
+    """
+    recent = orders.where((F.col("created_at") >= ntz_literal(as_of - timedelta(days=days)))
+                          & ~F.col("status").isin(*DEMAND_EXCLUDED_STATUSES)).select("order_id")
+    sold = items.join(recent, "order_id").groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    name = F.lower(F.regexp_replace("category", r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    kinds = details.select("product_id", "supplier_id", F.when(name != "", name).alias("category"))
+
+    def total(value: Column, zero: int | float) -> Column:
+        return F.coalesce(F.sum(value), F.lit(zero))
+
+    stock, price = F.col("inventory"), F.col("price")
+    report = (products.join(kinds, "product_id", "left").join(sold, "product_id", "left").groupBy("category")
+              .agg(F.count(F.lit(1)).alias("products"), F.count_distinct("supplier_id").alias("suppliers"),
+                   total(stock, 0).alias("stock_units"), total(stock * price, 0.0).alias("stock_value"),
+                   total(F.col("units"), 0).alias(f"units_sold_{days}days"),
+                   total(F.col("units") * price, 0.0).alias(f"revenue_{days}days")))
+    units = F.col(f"units_sold_{days}days")
+    return report.withColumn("days_of_inventory_remaining", F.when(units > 0, F.col("stock_units") * float(days) / units))

@@ -9,7 +9,7 @@ estimators; nothing is collected to the driver except model coefficients.
   window, then applied to features as of ``as_of``;
 - customer clusters: k-means on standardised behaviour features;
 - demand forecast: linear regression of a product's monthly units on its
-  previous three months, applied to the latest three months.
+  latest three complete months, for every product.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import date_literal, month_start, ntz_literal
@@ -105,10 +105,15 @@ def churn_propensity(users: DataFrame, orders: DataFrame, events: DataFrame, as_
 
 def customer_clusters(users: DataFrame, orders: DataFrame, events: DataFrame, as_of: date,
                       k: int = 4, seed: int = 7) -> DataFrame:
-    """Per current user: a behaviour segment learned with k-means on scaled features."""
+    """Per current user: a behaviour segment learned with k-means.
+
+    Features are taken as logarithms and scaled, so that one very heavy buyer makes no segment.
+    """
     feats = customer_features(users, orders, events, as_of)
+    logs = [f"log_{f}" for f in CUSTOMER_FEATURES]
+    feats = feats.select("*", *[F.log1p(F.greatest(f, F.lit(0.0))).alias(log) for f, log in zip(CUSTOMER_FEATURES, logs)])
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=CUSTOMER_FEATURES, outputCol="raw_features"),
+        VectorAssembler(inputCols=logs, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
     ])
@@ -125,45 +130,44 @@ def monthly_units(lines: DataFrame) -> DataFrame:
             .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("double").alias("units")))
 
 
-def lagged_months(units: DataFrame, lags: int = LAGS) -> DataFrame:
-    """(product, month) rows for every month with sales in it or in the previous ``lags``
-    months, with the units of the month and of each lag (0 when none).
+def lagged_months(units: DataFrame, gap: int, lags: int = LAGS) -> DataFrame:
+    """Units of a product's month beside those of the ``lags`` months that end ``gap`` months before it.
+
+    Every sales row is shifted into the months that look back on it, so work grows with the sales
+    rows alone; months without sales count 0.
+    """
+    shifted = units.select("product_id", "month", "units", F.explode(F.sequence(F.lit(0), F.lit(gap + lags - 1))).alias("shift"))
+
+    def at(shift: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("shift") == shift, F.col("units"))), F.lit(0.0))
+
+    return (shifted.groupBy("product_id", F.add_months("month", F.col("shift")).cast("timestamp_ntz").alias("month"))
+            .agg(at(0).alias("units"), *[at(gap + i - 1).alias(f"lag_{i}") for i in range(1, lags + 1)]))
+
+
+def demand_forecast_model(lines: DataFrame, products: DataFrame, as_of: date, lags: int = LAGS) -> DataFrame:
+    """Per product: units expected in the month after ``as_of``, from its last ``lags`` complete months.
 
-    The grid comes from shifting each sales row forward ``lags`` months, an
-    expansion bounded by ``lags + 1``, instead of crossing products with months.
+    Lines after ``as_of`` and those of an unfinished month are not looked at.  Products without sales in
+    these months are forecast too.
     """
-    grid = (units.select("product_id",
-                         F.explode(F.array(*[F.add_months("month", i) for i in range(lags + 1)]))
-                         .alias("month"))
-            .distinct())
-    out = grid.join(units, ["product_id", "month"], "left").withColumn(
-        "units", F.coalesce("units", F.lit(0.0)))
-    for i in range(1, lags + 1):
-        shifted = units.select("product_id", F.add_months("month", i).alias("month"),
-                               F.col("units").alias(f"lag_{i}"))
-        out = out.join(shifted, ["product_id", "month"], "left").withColumn(
-            f"lag_{i}", F.coalesce(f"lag_{i}", F.lit(0.0)))
-    return out.withColumn("month", F.col("month").cast("timestamp_ntz"))
-
-
-def demand_forecast_model(lines: DataFrame, as_of: date, lags: int = LAGS) -> DataFrame:
-    """Per product: next month's units predicted from its last ``lags`` months."""
-    units = monthly_units(lines)
-    current = month_first(as_of)
-    # Train only on months preceded by a full window of the product's history.
+    this_month = month_first(as_of)
+    complete = month_first(as_of + timedelta(days=1)) > this_month
+    gap = 1 if complete else 2
+    target = add_months(this_month, 1)
+    units = monthly_units(lines.where(F.col("order_date") < ntz_literal(target if complete else this_month)))
+    # The fit passes over the table several times and scoring once more.
+    lagged = lagged_months(units, gap, lags).checkpoint()
     first = units.groupBy("product_id").agg(F.min("month").alias("first_month"))
-    # The lagged table feeds both the fit and the scoring; persist it once.
-    lagged = lagged_months(units, lags).persist()
     history = (lagged.join(first, "product_id")
-               .where((F.col("month") <= ntz_literal(current))
-                      & (F.col("month") >= F.add_months("first_month", lags).cast("timestamp_ntz"))))
+               .where((F.col("month") < ntz_literal(target if complete else this_month))
+                      & (F.col("month") >= F.add_months("first_month", gap + lags - 1).cast("timestamp_ntz"))))
     features = [f"lag_{i}" for i in range(1, lags + 1)]
     assemble = VectorAssembler(inputCols=features, outputCol="features")
-    regression = LinearRegression(featuresCol="features", labelCol="units", regParam=0.0)
-    model = regression.fit(assemble.transform(history))
-    lagged.unpersist()
-    target = ntz_literal(add_months(current, 1))
-    upcoming = lagged.where(F.col("month") == target)
-    scored = model.transform(assemble.transform(upcoming))
-    return scored.select("product_id", F.col("month").alias("forecast_month"), *features,
-                         F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast_units"))
+    model = LinearRegression(featuresCol="features", labelCol="units", regParam=0.0).fit(assemble.transform(history))
+    upcoming = (products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+                .join(lagged.where(F.col("month") == ntz_literal(target)), "product_id", "left")
+                .select("product_id", ntz_literal(target).alias("forecast_month"),
+                        *[F.coalesce(f, F.lit(0.0)).alias(f) for f in features]))
+    return model.transform(assemble.transform(upcoming)).select(
+        "product_id", "forecast_month", *features, F.greatest("prediction", F.lit(0.0)).alias("forecast_units"))

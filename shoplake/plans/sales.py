@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import (day_start, midnights_between, month_start,
+from shoplake.functions.columns import (day_start, is_live, utc_wall, midnights_between, month_start,
                                         safe_ratio, ts_literal, week_start)
 from shoplake.operators.latest import latest_per_key
+from shoplake.sources.schemas import SYNCED
 
 DEMAND_EXCLUDED_STATUSES = ("cancelled", "returned")
 
@@ -167,3 +168,33 @@ def top_products_monthly(current_items: DataFrame, current_orders: DataFrame, k:
                                .orderBy(F.col("units_sold").desc(), F.col("product_id").asc()))
     return (per_product.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("month", "rank", "product_id", "units_sold", "order_count"))
+
+
+def sales_restatement(raw_orders: DataFrame) -> DataFrame:
+    """Each month's orders and sales as known when the month ended and as known now.
+
+    A landed row is what was known of its order from its sync time until the next row of the
+    same order.  So it counts at the end of its month when it had landed by then and the next one
+    had not, and it counts now when no other follows.  Deleted rows only end earlier ones.
+    """
+    rows = raw_orders.select("order_id", "order_total", is_live().alias("live"),
+                             month_start(utc_wall("created_at")).alias("month"),
+                             utc_wall(SYNCED).alias("synced")).dropDuplicates(["order_id", "synced"])
+    following = F.lead("synced").over(Window.partitionBy("order_id").orderBy("synced"))
+    close = F.add_months("month", 1).cast("timestamp_ntz")
+    known = (rows.withColumn("following", following).where(F.col("live") & F.col("month").isNotNull())
+             .withColumn("at_close", (F.col("synced") < close) & (F.col("following").isNull() | (F.col("following") >= close)))
+             .withColumn("now", F.col("following").isNull()))
+    books = (known.where(F.col("at_close") | F.col("now")).groupBy("month", "order_id")
+             .agg(F.bool_or("at_close").alias("at_close"), F.bool_or("now").alias("now"),
+                  F.max(F.when(F.col("at_close"), F.col("order_total"))).alias("total_at_close"),
+                  F.max(F.when(F.col("now"), F.col("order_total"))).alias("total_now")))
+    revalued = ~F.col("total_at_close").eqNullSafe(F.col("total_now"))
+    return (books.groupBy("month")
+            .agg(F.count_if("at_close").alias("orders_at_close"),
+                 F.coalesce(F.sum("total_at_close"), F.lit(0.0)).alias("sales_at_close"),
+                 F.count_if("now").alias("orders_now"),
+                 F.coalesce(F.sum("total_now"), F.lit(0.0)).alias("sales_now"),
+                 F.count_if(F.col("now") & ~F.col("at_close")).alias("added_orders"),
+                 F.count_if(F.col("at_close") & ~F.col("now")).alias("removed_orders"),
+                 F.count_if(F.col("at_close") & F.col("now") & revalued).alias("revalued_orders")))

@@ -17,8 +17,8 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
                                TimestampNTZType, TimestampType)
 
 from shoplake.functions.columns import ntz_literal, ts_literal
-from shoplake.operators.incremental import (check_mergeable, high_water_mark, lookback_start,
-                                            new_keys_only, reload_lookback, replace_by_key, require_keys)
+from shoplake.operators.incremental import (high_water_mark, lookback_start, new_keys_only, reload_lookback,
+                                            replace_by_key, require_keys)
 from shoplake.plans.sales import line_fact
 from shoplake.sources.schemas import SYNCED
 
@@ -70,21 +70,6 @@ def touched_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
     return {r["p"] for r in own.union(holding).distinct().collect()}
 
 
-def upsert_in_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
-                         part: Column) -> tuple[DataFrame, set[str]]:
-    """``replace_in_partitions`` after the merge checks (schema drift, repeated keys)."""
-    check_mergeable(previous, batch, keys, fail_on_schema_change=True)
-    return replace_in_partitions(previous, batch.select(*previous.columns), keys, part)
-
-
-def replace_in_partitions(previous: DataFrame, batch: DataFrame, keys: list[str],
-                          part: Column) -> tuple[DataFrame, set[str]]:
-    """New content of the touched partitions after replacing batch keys, and their values."""
-    touched = touched_partitions(previous, batch, keys, part)
-    affected = previous.where(part.isin(*sorted(touched)))
-    return replace_by_key(affected, batch, keys), touched
-
-
 def synced_after(raw: DataFrame, previous: DataFrame | None, mark=None) -> DataFrame:
     """Raw rows synced strictly after the target's newest sync (all rows without one).
 

@@ -23,6 +23,11 @@ def read_landed(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(LANDED[name]).parquet(table_path(location, name))
 
 
+def columns_as_landed(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """One landed table with the columns that its files really have, all files considered."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(location, name))
+
+
 def read_budget_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a budget sheet exported as CSV with a header row."""
     return spark.read.schema(LANDED["shop_budget"]).option("header", True).csv(path)

@@ -1,8 +1,9 @@
 """Declared schemas of the landed tables.
 
-The replication service lands seven operational tables and one budget sheet.
+The replication service lands eight operational tables and one budget sheet.
 Every replicated table ends with a tombstone flag and a sync time.  Schemas
-are declared, never inferred, so a drifted file fails loudly at read time.
+are declared, never inferred.  A column that a file lacks reads as NULL; loads that
+must not accept that compare the files first (``sources.landing.columns_as_landed``).
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ ORDERS = _replicated(("order_id", _S), ("shipping_service", _S), ("shipping_cost
 
 PRODUCTS = _replicated(("product_id", _S), ("price", _D), ("name", _S), ("inventory", _L))
 
+PRODUCT_DETAILS = _replicated(("product_id", _S), ("category", _S), ("supplier_id", _S))
+
 PROMOS = _replicated(("promo_id", _S), ("discount", _L), ("status", _S))
 
 USERS = _replicated(("user_id", _S), ("updated_at", _TS), ("address_id", _S),
@@ -59,6 +62,7 @@ LANDED = {
     "shop_order_items": ORDER_ITEMS,
     "shop_orders": ORDERS,
     "shop_products": PRODUCTS,
+    "shop_product_details": PRODUCT_DETAILS,
     "shop_promos": PROMOS,
     "shop_users": USERS,
     "shop_budget": BUDGET,
@@ -71,6 +75,7 @@ KEYS = {
     "shop_order_items": ["order_id", "product_id"],
     "shop_orders": ["order_id"],
     "shop_products": ["product_id"],
+    "shop_product_details": ["product_id"],
     "shop_promos": ["promo_id"],
     "shop_users": ["user_id"],
 }

@@ -203,10 +203,22 @@ class PartitionedTable:
         rows = self._manifest_rows() or []
         return rows[0]["mark"] if rows else None
 
-    def read(self, schema) -> DataFrame | None:
+    def version(self) -> int | None:
+        """Number of the last published version."""
+        return max(self._versions(committed_only=True), default=None)
+
+    def as_stored(self) -> DataFrame | None:
+        """The published rows with the columns of the stored files (None without any)."""
+        folders = sorted((self.manifest() or {}).values())
+        return self.store.spark.read.option("mergeSchema", True).parquet(*folders) if folders else None
+
+    def read(self, schema, parts: set[str] | None = None) -> DataFrame | None:
+        """The published rows, or only those of some partitions, whose folders alone are then read."""
         manifest = self.manifest()
         if manifest is None:
             return None
+        if parts is not None:
+            manifest = {part: folder for part, folder in manifest.items() if part in parts}
         if not manifest:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.schema(schema).parquet(*sorted(manifest.values()))

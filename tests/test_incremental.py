@@ -189,3 +189,41 @@ def test_second_run_rewrites_only_touched_months(spark, folders):
     assert "2001-02" not in after                         # the replaced order's old month emptied
     assert sorted((r.order_id, r.created_at.month) for r in staged.collect()) == [
         ("feb", 4), ("jan", 1), ("mar", 3), ("new", 3)]
+
+
+@pytest.mark.parametrize("change", [lambda df: df.drop("quantity"), lambda df: df.withColumn("colour", df["order_id"]),
+                                    lambda df: df.withColumn("quantity", df["quantity"].cast("int"))])
+def test_line_load_fails_on_changed_columns_and_keeps_the_table(spark, folders, change):
+    land1, land2, store = folders
+    write_landing(spark, land1, {"shop_order_items": [item("o1", "p1", 2, utc(2001, 7, 1))]})
+    jobs.stage_order_items(spark, land1, store)
+    table = PartitionedTable(TableStore(spark, store), "staging/order_items")
+    before = table.manifest()
+    write_landing(spark, land2, {"shop_order_items": [item("o2", "p1", 3, utc(2001, 7, 2))]})
+    rows = change(spark.read.parquet(f"{land2}/shop_order_items.parquet"))
+    rows.write.parquet(f"{land2}-changed/shop_order_items.parquet")
+    with pytest.raises(SchemaDriftError):
+        jobs.stage_order_items(spark, f"{land2}-changed", store)
+    assert table.manifest() == before
+
+
+def test_some_months_are_read_from_their_own_folders(spark, folders):
+    land, _, store = folders
+    write_landing(spark, land, {"shop_orders": [order("jan", utc(2001, 7, 1), created=utc(2001, 1, 10)),
+                                                order("feb", utc(2001, 7, 1), created=utc(2001, 2, 10))]})
+    jobs.stage_orders(spark, land, store)
+    table = PartitionedTable(TableStore(spark, store), "staging/orders")
+    january = table.read(star.STAGED_ORDER_SCHEMA, {"2001-01", "2001-05"})
+    assert [r.order_id for r in january.collect()] == ["jan"]
+    assert all("_part=2001-01" in f for f in january.inputFiles())
+    assert table.read(star.STAGED_ORDER_SCHEMA, {"2001-05"}).count() == 0
+
+
+def test_validated_orders_are_the_staged_orders(spark, folders):
+    land, _, store = folders
+    good = order("a", utc(2001, 7, 1)) | {"address_id": "x"}
+    write_landing(spark, land, {"shop_orders": [good, good | {"order_id": "b", "order_total": -1.0,
+                                                              "_fivetran_synced": utc(2001, 7, 3)}]})
+    verdicts = {r.order_id: (r.is_valid, r.reasons) for r in jobs.order_validation(spark, land, store).collect()}
+    assert verdicts == {"a": (True, []), "b": (False, ["negative_order_total"])}
+    assert [r.order_id for r in jobs.stage_orders(spark, land, store).collect()] == ["a"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -29,8 +30,9 @@ def test_churn_scores_every_customer(spark):
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
 
 
-def test_clusters_cover_every_customer(spark):
-    out = jobs.customer_clusters(spark, data_dir("sf0.01")).collect()
+def test_clusters_cover_every_customer_and_none_holds_a_single_one(spark):
+    out = jobs.customer_clusters(spark, data_dir("sf0.1")).collect()
+    assert min(Counter(r.cluster for r in out).values()) >= len(out) / 100
     assert len({r.user_id for r in out}) == len(out)
     assert {r.cluster for r in out} <= set(range(4))
     assert len({r.cluster for r in out}) > 1
@@ -44,6 +46,22 @@ def test_forecast_learns_a_steady_pattern(spark):
             rows.append((f"o{pid}{m}", pid, q, datetime(2024, m, 15)))
     lines = spark.createDataFrame(rows, "order_id string, product_id string, quantity bigint, "
                                         "order_date timestamp_ntz")
-    out = {r.product_id: r.forecast_units
-           for r in models.demand_forecast_model(lines, date(2024, 12, 20)).collect()}
-    assert abs(out["a"] - 10) < 1.0 and abs(out["b"] - 20) < 1.0
+    lines = lines.union(spark.createDataFrame([("late", "a", 900, datetime(2024, 12, 28))], lines.schema))
+    products = spark.createDataFrame([("a",), ("b",), ("never sold",)], "product_id string")
+    for as_of in (date(2024, 12, 20), date(2024, 11, 30)):
+        out = {r.product_id: r.forecast_units
+               for r in models.demand_forecast_model(lines, products, as_of).collect()}
+        assert abs(out["a"] - 10) < 1.0 and abs(out["b"] - 20) < 1.0 and out["never sold"] < 5
+
+
+def test_forecast_beats_the_three_month_mean_on_a_held_out_month(spark):
+    b = jobs.Build(spark, data_dir("sf0.1"))
+    lines = jobs._lines(b)
+    units = {r.product_id: r.units for r in models.monthly_units(lines).where("month = '2025-11-01'").collect()}
+    out = models.demand_forecast_model(lines, b.products(), date(2025, 10, 31)).collect()
+
+    def error(guess) -> float:
+        return sum((guess(r) - units.get(r.product_id, 0.0)) ** 2 for r in out)
+
+    assert len(out) == b.products().select("product_id").distinct().count()
+    assert error(lambda r: r.forecast_units) < error(lambda r: (r.lag_1 + r.lag_2 + r.lag_3) / 3)
