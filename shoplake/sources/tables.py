@@ -168,27 +168,25 @@ class PartitionedTable:
     def _root(self) -> str:
         return f"{self.store.root}/{self.name}"
 
-    def _versions(self, committed_only: bool) -> list[int]:
+    def _versions(self) -> list[int]:
+        """Numbers of all version folders, published or not, newest first."""
         fs, p = self.store._fs_path(self._root())
-        if not fs.exists(p):
-            return []
-        found = []
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if not (m and status.isDirectory()):
-                continue
-            if committed_only:
-                ok_fs, ok = self.store._fs_path(f"{status.getPath().toString()}/_manifest/_SUCCESS")
-                if not ok_fs.exists(ok):
-                    continue
-            found.append(int(m.group(1)))
-        return sorted(found)
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+        return sorted((int(m.group(1)) for m in map(_VERSION.match, names) if m), reverse=True)
+
+    def version(self) -> int | None:
+        """Number of the last published version; older ones are not looked at."""
+        for number in self._versions():
+            fs, marker = self.store._fs_path(f"{self._root()}/v{number:08d}/_manifest/_SUCCESS")
+            if fs.exists(marker):
+                return number
+        return None
 
     def _manifest_rows(self) -> list | None:
-        versions = self._versions(committed_only=True)
-        if not versions:
+        version = self.version()
+        if version is None:
             return None
-        path = f"{self._root()}/v{versions[-1]:08d}/_manifest"
+        path = f"{self._root()}/v{version:08d}/_manifest"
         return self.store.spark.read.parquet(path).collect()
 
     def manifest(self) -> dict[str, str] | None:
@@ -203,10 +201,6 @@ class PartitionedTable:
         rows = self._manifest_rows() or []
         return rows[0]["mark"] if rows else None
 
-    def version(self) -> int | None:
-        """Number of the last published version."""
-        return max(self._versions(committed_only=True), default=None)
-
     def as_stored(self) -> DataFrame | None:
         """The published rows with the columns of the stored files (None without any)."""
         folders = sorted((self.manifest() or {}).values())
@@ -233,8 +227,7 @@ class PartitionedTable:
         incremental run need not scan the table for it.
         """
         previous = self.manifest() or {}
-        numbers = self._versions(committed_only=False)
-        version = (max(numbers) + 1) if numbers else 1
+        version = max(self._versions(), default=0) + 1
         base = f"{self._root()}/v{version:08d}"
         # Rebalance by partition value: adaptive execution groups each partition's
         # rows into few tasks (splitting an oversized one), so a version holds

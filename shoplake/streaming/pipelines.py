@@ -1,20 +1,14 @@
 """Streaming loads over the landing folders, with exactly-once table state.
 
-Each pipeline reads a landed table as a file stream with its declared schema
-and hands every micro-batch to ``foreachBatch``, which writes the batch's
-contribution, already reduced, into its own folder of a batch log (see
-``BatchLog``).  A micro-batch therefore costs only its own rows, never a
-rewrite of the accumulated state.  A replayed batch (after a stop between the
-write and the offset commit) finds its batch id already committed and is
-skipped, so a restart from the checkpoint neither loses nor repeats rows.  The current state is merged
-on read with the same aggregates the batch jobs use.  Late rows are logged
-like any other, so nothing is dropped by a watermark.
-
-- order upserts and the event fact keep the latest live row per key;
-- daily sales log per-batch partial sums plus the distinct (day, order) and
-  (day, user) pairs, for exact distinct counts;
-- session activity keeps one row per (session, event) with type flags,
-  from which the session summary is aggregated.
+Each pipeline reads a landed table as a file stream with its declared schema and hands every
+micro-batch to ``foreachBatch``.  Late rows count like any other; no watermark drops them.
+
+- Order upserts and the event fact keep the latest live row per key in the same tables that the
+  batch loads use.  A batch rewrites the months it touches, and a replayed one changes nothing.
+- Daily sales and session activity write what each batch adds, already reduced, into a folder of its own
+  (see ``BatchLog``); readers merge these.  A replayed batch finds its id committed and is skipped.
+  Daily sales keep partial sums and the distinct (day, order) and (day, user) pairs, sessions one row
+  per event with type flags.
 """
 
 from __future__ import annotations
@@ -27,11 +21,11 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
 
 from shoplake.functions.columns import day_start, seconds_between
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import staging
+from shoplake.plans import staging, star
 from shoplake.plans.clickstream import ADD_TO_CART, CHECKOUT, PAGE_VIEW, PURCHASE
 from shoplake.sources.landing import table_path
-from shoplake.sources.schemas import LANDED, SYNCED
-from shoplake.sources.tables import BatchLog, TableStore
+from shoplake.sources.schemas import LANDED
+from shoplake.sources.tables import BatchLog, PartitionedTable, TableStore
 
 
 def read_landed_stream(spark: SparkSession, location: str, name: str,
@@ -51,7 +45,7 @@ def read_landed_stream(spark: SparkSession, location: str, name: str,
 
 
 class TableMerge:
-    """foreachBatch sink: record each micro-batch's contribution in batch logs."""
+    """foreachBatch sink: bring each micro-batch into the store."""
 
     def __init__(self, store: TableStore, merge):
         self.store = store
@@ -68,51 +62,54 @@ def _run(stream: DataFrame, sink: TableMerge, checkpoint: str) -> StreamingQuery
 
 
 # ------------------------------------------------------------ latest row per key
-ORDER_STATE = staging.ORDER_COLUMNS + [SYNCED]
-EVENT_FACT_COLUMNS = ["event_id", "user_id", "product_id", "session_id", "event_type", "page_url",
-                      "order_id", "created_at", SYNCED]
+EVENT_FACT_COLUMNS = [c for c in star.FACT_EVENT_COLUMNS if c != star.STAMP]
 
 
-def _log_latest(store: TableStore, name: str, staged_batch: DataFrame, keys: list[str],
-                batch_id: int) -> None:
-    """Log the batch's latest live row per key; the table is the latest over all batches."""
-    BatchLog(store, name).write(batch_id, latest_per_key(staged_batch, keys))
+def upsert_latest(table: PartitionedTable, batch: DataFrame, key: str, schema) -> None:
+    """Bring a batch into a table that keeps the latest row per key.
 
-
-def latest_state(store: TableStore, name: str, keys: list[str], schema) -> DataFrame:
-    """Merge on read: the latest logged row per key across every committed batch."""
-    return latest_per_key(BatchLog(store, name).read(schema), keys)
+    Only the creation months that the batch or its keys lie in are read and rewritten.  The outcome
+    is the same when a batch comes twice, so a replay after a stop is harmless.
+    """
+    part, previous = star.creation_month(), table.read(schema)
+    if previous is None:
+        table.write(latest_per_key(batch, [key]), part, None, schema, star.next_mark(None, batch))
+        return
+    touched = star.touched_partitions(previous, batch, [key], part)
+    if touched:
+        rows = table.read(schema, touched).unionByName(batch.select(*schema.fieldNames()))
+        table.write(latest_per_key(rows, [key]), part, touched, schema, star.next_mark(table.mark(), batch))
 
 
 def stream_order_upserts(spark: SparkSession, location: str, store: TableStore,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Log each micro-batch of landed orders; the current orders are merged on read."""
+    """Upsert each micro-batch of landed orders into the staged order table."""
     def merge(st: TableStore, batch: DataFrame, batch_id: int) -> None:
-        _log_latest(st, "stream/orders_log", staging.stage_orders_all(batch), ["order_id"], batch_id)
+        upsert_latest(PartitionedTable(st, "staging/orders"), staging.stage_orders_all(batch), "order_id",
+                      star.STAGED_ORDER_SCHEMA)
     stream = read_landed_stream(spark, location, "shop_orders", max_files_per_trigger)
     return _run(stream, TableMerge(store, merge), f"{store.root}/_checkpoints/order_upserts")
 
 
 def current_orders_state(store: TableStore) -> DataFrame:
-    schema = staging.stage_orders_all(
-        store.spark.createDataFrame([], LANDED["shop_orders"])).schema
-    return latest_state(store, "stream/orders_log", ["order_id"], schema)
+    rows = PartitionedTable(store, "staging/orders").read(star.STAGED_ORDER_SCHEMA)
+    return store.spark.createDataFrame([], star.STAGED_ORDER_SCHEMA) if rows is None else rows
 
 
 def stream_fact_events(spark: SparkSession, location: str, store: TableStore,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Log each micro-batch of landed events; the event fact is merged on read."""
+    """Upsert each micro-batch of landed events into the event fact."""
     def merge(st: TableStore, batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_events(batch).select(*EVENT_FACT_COLUMNS)
-        _log_latest(st, "stream/events_log", staged, ["event_id"], batch_id)
+        stamped = staging.stage_events(batch).withColumn(star.STAMP, F.current_timestamp())
+        upsert_latest(PartitionedTable(st, "gold/fact_events"), stamped, "event_id", star.FACT_EVENT_SCHEMA)
     stream = read_landed_stream(spark, location, "shop_events", max_files_per_trigger)
     return _run(stream, TableMerge(store, merge), f"{store.root}/_checkpoints/fact_events")
 
 
 def event_fact_state(store: TableStore) -> DataFrame:
-    schema = staging.stage_events(store.spark.createDataFrame([], LANDED["shop_events"])).select(
-        *EVENT_FACT_COLUMNS).schema
-    return latest_state(store, "stream/events_log", ["event_id"], schema)
+    rows = PartitionedTable(store, "gold/fact_events").read(star.FACT_EVENT_SCHEMA)
+    rows = store.spark.createDataFrame([], star.FACT_EVENT_SCHEMA) if rows is None else rows
+    return rows.select(*EVENT_FACT_COLUMNS)
 
 
 # ------------------------------------------------------------ daily sales

@@ -9,7 +9,9 @@ import pytest
 
 from shoplake import jobs
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import clickstream, sales, staging
+from shoplake.plans import clickstream, sales, staging, star
+from shoplake.sources.tables import PartitionedTable, TableStore
+from shoplake.streaming.pipelines import upsert_latest
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 
@@ -37,6 +39,10 @@ def test_order_upserts_equal_latest_live_rows(spark, tmp_path, source):
     raw = jobs.Build(spark, source).land.orders
     want = latest_per_key(staging.stage_orders_all(raw), ["order_id"])
     assert_same_rows(spark_rows(got), spark_rows(want))
+    # a batch that comes again changes nothing
+    table = PartitionedTable(TableStore(spark, str(tmp_path / "store")), "staging/orders")
+    upsert_latest(table, staging.stage_orders_all(raw).limit(50), "order_id", star.STAGED_ORDER_SCHEMA)
+    assert_same_rows(spark_rows(table.read(star.STAGED_ORDER_SCHEMA)), spark_rows(want))
 
 
 def test_daily_sales_restart_does_not_double_count(spark, tmp_path, source):
