@@ -76,16 +76,27 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+@cache
+def token_bytes(definition: str) -> dict[int, bytes]:
+    """The bytes that each id of a vocabulary (the text of a tokenizers file) stands for."""
+    spec, of = json.loads(definition), byte_characters()
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    plain = {i: bytes(of[c] for c in token) for token, i in spec["model"]["vocab"].items() if token not in special}
+    return plain | {i: token.encode() for token, i in special.items()}
+
+
+def decode_ids(ids: bytes, definition: str) -> str:
+    """The text of ids; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(token_bytes(definition).__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
+
+
 class BytePairs:
-    """Encoder and decoder for one byte-level vocabulary (the text of a tokenizers file)."""
+    """Encoder for one byte-level vocabulary (the text of a tokenizers file)."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        of = byte_characters()
-        ids = spec["model"]["vocab"]
+        ids, bytes_of = spec["model"]["vocab"], token_bytes(definition)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: bytes(of[c] for c in token) for token, i in ids.items() if token not in self.special}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         self.rank: dict[int, int] = {}
         self.halves: dict[int, tuple[int, int]] = {}
         self.merges: dict[tuple[int, int], int] = {}
@@ -98,7 +109,7 @@ class BytePairs:
         self.endings = ahocorasick.Automaton()
         for token, i in ids.items():
             if token not in self.special and (len(token) == 1 or i in self.rank):
-                self.endings.add_word(self.bytes_of[i].decode("latin-1"), (i, len(self.bytes_of[i])))
+                self.endings.add_word(bytes_of[i].decode("latin-1"), (i, len(bytes_of[i])))
         self.endings.make_automaton()
         self.borders: dict[int, bool] = {}
         self.pieces = Remembered(self.encode_word)
@@ -164,10 +175,6 @@ class BytePairs:
             at = found.end()
         return b"".join([*out, self.encode(text[at:])])
 
-    def decode(self, ids: bytes) -> str:
-        """The text of ids; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
-
 
 @cache
 def loaded(definition: str) -> BytePairs:
@@ -198,9 +205,9 @@ def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = loaded(shared.value)
+        definition = shared.value
         for batch in batches:
-            texts = [pairs.decode(ids.as_py()) for ids in batch.column("ids")]
+            texts = [decode_ids(ids.as_py(), definition) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "text"])
 
