@@ -15,11 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.bytegrams import ORDER, byte_grams, find, row_sums, shorter
 from shoplake.llm.corpus import read_table, stored
+from shoplake.llm.exact_dedup import normalised
 from shoplake.llm.language_id import gram_counts
 from shoplake.llm.textblocks import TextBlock, mix64, span_hashes, text_blocks, word_bounds
 
@@ -29,6 +30,8 @@ MOST_REPEATED_PERCENT = 50
 #: text; a text of ``SHORT_WORDS`` words is allowed twice as much, since few words vary more.
 BAND_REACH = 3.5
 SHORT_WORDS = 150
+#: Least quartile distance, in bits per letter, that a band is built on.
+LEAST_SPREAD = 0.05
 SYMBOL = np.zeros(256, bool)
 SYMBOL[[ord(c) for c in "#*$%&|<>"]] = True
 #: Bytes that count as one letter each: ASCII letters and the first byte of any other character.
@@ -133,8 +136,16 @@ class KneserNey:
         return model
 
 
+def text_key() -> Column:
+    """Equal for texts that are copies of each other."""
+    return F.xxhash64(normalised(F.col("text")))
+
+
 def language_models(docs: DataFrame) -> dict[str, bytes]:
-    """A packed model for every lang, from the window counts of all its documents.
+    """A packed model for every lang, from the window counts of all its different texts.
+
+    Copies (texts that differ in white space only) count once, so a text that is repeated
+    often does not become the norm of its language.
 
     A model has one entry for each different window, which text of one language soon
     exhausts; its size follows the alphabet, not the corpus.
@@ -144,13 +155,15 @@ def language_models(docs: DataFrame) -> dict[str, bytes]:
         model = KneserNey(counts["gram"].to_numpy(), counts["n"].to_numpy())
         return pd.DataFrame({"lang": counts["lang"].iloc[:1], "model": [model.packed()]})
 
-    counts = gram_counts(docs.select(F.coalesce("lang", F.lit("")).alias("lang"), "text"))
+    different = (docs.groupBy(F.coalesce("lang", F.lit("")).alias("lang"), text_key().alias("text_key"))
+                 .agg(F.min("text").alias("text")))
+    counts = gram_counts(different.select("lang", "text"))
     return {r.lang: bytes(r.model) for r in
             counts.groupBy("lang").applyInPandas(fit, "lang string, model binary").toLocalIterator()}
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """doc_id, lang, the surface counts and the bits per letter of every row.
+    """doc_id, text_key, lang, the surface counts and the bits per letter of every row.
 
     Digits, symbols and white space cost bits too, but only letters are counted, so
     text that is littered with marks stands out even where the marks are common.
@@ -173,13 +186,13 @@ def measured(docs: DataFrame) -> DataFrame:
                             / np.maximum(row_sums(LETTER[block.data], block.offsets), 1))
             table = np.concatenate(counts) if counts else np.zeros((0, len(COUNTS)), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(langs, pa.string()), *map(pa.array, table.T.copy()),
+                [batch.column("doc_id"), batch.column("text_key"), pa.array(langs, pa.string()), *map(pa.array, table.T.copy()),
                  pa.array(np.concatenate(bits) if bits else np.zeros(0))],
-                ["doc_id", "lang", *COUNTS, "bits"])
+                ["doc_id", "text_key", "lang", *COUNTS, "bits"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "lang", "text").mapInArrow(
-        measure, f"doc_id {kind}, lang string, {', '.join(f'{c} long' for c in COUNTS)}, bits double")
+    return docs.select("doc_id", text_key().alias("text_key"), "lang", "text").mapInArrow(
+        measure, f"doc_id {kind}, text_key long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, bits double")
 
 
 def quality(docs: DataFrame) -> DataFrame:
@@ -188,16 +201,18 @@ def quality(docs: DataFrame) -> DataFrame:
     Words are runs without white space.  A text with fewer than 50 words, or with more
     than half of its words in repeated three-word windows, fails (null and empty texts
     do).  The others are kept when their perplexity lies in the band of their
-    language, which is set by the quartiles of its documents that did not fail.  Rows
+    language, which is set by the quartiles of its different texts that did not fail, and
+    has a least width, so that texts much alike don't shut out all others.  Rows
     without a lang form a language of their own.  An empty table gives no rows.
     """
     failed = ((F.col("n_words") < FEWEST_WORDS)
               | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words")))
     rows = stored(measured(docs).withColumn("base_failed", failed), "quality")
     quartiles = F.percentile_approx("bits", [0.25, 0.75], 10_000)
-    bands = (rows.where(~F.col("base_failed")).groupBy("lang").agg(quartiles.alias("q"))
+    different = rows.where(~F.col("base_failed")).groupBy("lang", "text_key").agg(F.min("bits").alias("bits"))
+    bands = (different.groupBy("lang").agg(quartiles.alias("q"))
              .select("lang", F.col("q")[0].alias("low"), F.col("q")[1].alias("high")))
-    reach = (F.col("high") - F.col("low")) * BAND_REACH * (
+    reach = F.greatest(F.col("high") - F.col("low"), F.lit(LEAST_SPREAD)) * BAND_REACH * (
         1 + SHORT_WORDS / F.greatest("n_words", F.lit(1)))
     inside = F.col("bits").between(F.col("low") - reach, F.col("high") + reach)
     # One row per language, like the models.

@@ -144,6 +144,13 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark):
     assert sum(found[i]["kept"] for i in range(300)) >= 297
 
 
+def test_copies_do_not_narrow_the_perplexity_band(spark):
+    rows = [(i, sentence(i, 200), "en") for i in range(200)]
+    rows += [(1000 + i, sentence(0, 200).replace(" ", "  ", i % 3), "en") for i in range(1200)]
+    found = by_id(quality.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert sum(found[i]["kept"] for i in range(200)) >= 198
+
+
 def test_languages_of_unseen_texts(spark):
     other = "der fluss biegt nach norden wo alte muehlen stehen und ein kleines boot auf korn wartet".split()
     rows = [(i, " ".join(random.Random(i).choices(WORDS if i % 2 else other, k=30)), "en" if i % 2 else "de")
