@@ -28,8 +28,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 #: Words on either side of a protected value that may reveal it.
 NEARBY_WORDS = 5
-#: A term reveals a value from so many different contexts, if at least so many of the term's
-#: occurrences stand beside that value.
+#: A term reveals a value from so many different contexts, if at least such a share of the term's
+#: different surroundings lies beside that value.
 FEWEST_CONTEXTS = 3
 DISCLOSURE = 0.5
 SHORTEST_TERM = 3
@@ -98,28 +98,44 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda word: F.length(word) >= SHORTEST_TERM)
 
 
+def surroundings(found: str) -> Column:
+    """Every word of an array column with its place and a hash of itself and its neighbours: at, term, window."""
+    def around(word: Column, at: Column) -> Column:
+        near = F.slice(found, F.greatest(at - NEARBY_WORDS, F.lit(0)) + 1, F.least(at, F.lit(NEARBY_WORDS)) + NEARBY_WORDS + 1)
+        return F.struct(at.alias("at"), word.alias("term"), F.xxhash64(near).alias("window"))
+    return F.transform(found, around)
+
+
 def revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that disclose a protected value: term, and disclosure (the likelihood of the value given the term).
 
-    ``found`` has text and spans.  Repeated contexts count once, so copies of a document
-    prove nothing.
+    ``found`` has text and spans.  Repeated contexts count once, beside a value and elsewhere, so
+    copies of a document prove nothing and hide nothing.
     """
     spot = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-    before = F.slice(F.reverse(words(F.substring("text", F.greatest(F.col("span.start") - 200, F.lit(0)) + 1,
-                                                 F.least(F.col("span.start"), F.lit(200))))), 1, NEARBY_WORDS)
-    after = F.slice(words(F.substring("text", F.col("span.end") + 1, F.lit(200))), 1, NEARBY_WORDS)
-    near = (spot.select(F.col("span.value").alias("value"), F.concat(before, after).alias("context"))
-            .select("value", F.xxhash64("context").alias("context"), F.explode(F.array_distinct("context")).alias("term"))
-            .where(~F.col("value").contains(F.col("term")) & ~F.col("term").rlike("[@0-9]")))
-    together = (near.distinct().groupBy("term", "value").agg(F.count(F.lit(1)).alias("contexts"))
+    before = words(F.substring("text", F.greatest(F.col("span.start") - 400, F.lit(0)) + 1,
+                               F.least(F.col("span.start"), F.lit(400))))
+    after = words(F.substring("text", F.col("span.end") + 1, F.lit(400)))
+    own = words(F.col("span.value"))
+    beside = F.col("at").between(F.col("first") - NEARBY_WORDS, F.col("first") - 1) | F.col("at").between(
+        F.col("next"), F.col("next") + NEARBY_WORDS - 1)
+    near = (spot.select(F.col("span.value").alias("value"), before.alias("before"), own.alias("own"), after.alias("after"))
+            .select("value", F.size("before").alias("first"), (F.size("before") + F.size("own")).alias("next"),
+                    F.xxhash64(F.slice(F.reverse("before"), 1, NEARBY_WORDS), F.slice("after", 1, NEARBY_WORDS)).alias("context"),
+                    F.concat("before", "own", "after").alias("words"))
+            .select("value", "first", "next", "context", F.inline(surroundings("words")))
+            .where(beside & ~F.col("value").contains(F.col("term")) & ~F.col("term").rlike("[@0-9]")))
+    together = (near.groupBy("term", "value")
+                .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("window").alias("windows"))
                 .where(F.col("contexts") >= FEWEST_CONTEXTS)
-                .groupBy("term").agg(F.max("contexts").alias("contexts")))
+                .groupBy("term").agg(F.max("windows").alias("windows")))
     candidates = stored(together, "candidate-terms")
     if candidates.isEmpty():         # nothing to count
-        return candidates.select("term", F.col("contexts").cast("double").alias("disclosure"))
-    everywhere = (found.select(F.explode(words(F.col("text"))).alias("term"))
+        return candidates.select("term", F.col("windows").cast("double").alias("disclosure"))
+    everywhere = (found.select(words(F.col("text")).alias("words")).select(F.inline(surroundings("words")))
+                  .join(candidates.select("term"), "term").select("term", "window").distinct()
                   .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
-    disclosure = F.col("contexts") / F.col("n")
+    disclosure = F.col("windows") / F.col("n")
     return stored(candidates.join(everywhere, "term").select("term", disclosure.alias("disclosure"))
                   .where(F.col("disclosure") >= DISCLOSURE), "revealing-terms")
 

@@ -232,6 +232,15 @@ def test_sanitise_removes_values_and_the_names_that_reveal_them(spark):
     assert found[11]["text"] is None
 
 
+def test_copies_of_contexts_do_not_hide_a_revealing_name(spark):
+    # The name and the address are made up for the test.
+    rows = [(10 * i + k, f"{sentence(i, 30)} Quillon <q@example.com> {sentence(i + 50, 30)} {sentence(10 * i + k + 90, 20)}")
+            for i in range(3) for k in range(10)]
+    found = by_id(private_data.find_private(spark.createDataFrame(rows, "doc_id long, text string")))
+    for i, text in rows:
+        assert [text[s["start"]:s["end"]] for s in found[i]["spans"] if s["kind"] == "term"] == ["Quillon"]
+
+
 def test_packing_places_every_token_once_without_conflicts(docs, texts):
     rows = packing.pack_documents(docs, capacity=256).collect()
     for i, text in texts.items():
