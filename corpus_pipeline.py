@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.bpe import tokenizer_file
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.exact_dedup import exact_duplicates
 from shoplake.llm.near_dedup import near_duplicates
@@ -47,7 +48,7 @@ def remove_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
-    return pack_documents(docs)
+    return pack_documents(docs, tokenizer_file())
 
 
 STAGES = [

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.bpe import encode_documents, tokenizer_file
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.exact_dedup import normalised
 
@@ -72,18 +73,19 @@ def pack(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity:
     return out
 
 
-def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece of every document with its place: doc_id, piece, n_tokens, sequence, position.
 
-    Tokens are words without white space.  A longer document is cut into pieces of ``capacity``
-    tokens and a rest; the pieces count as one duplicate cluster.  ``sequence`` names the bin and
+    Tokens are the ids that ``encode_documents`` gives with the ``tokenizer`` file.  A longer document
+    is cut into pieces of ``capacity`` ids and a rest; the pieces count as one duplicate cluster.  ``sequence`` names the bin and
     ``position`` is the piece's first token in it.  Null and empty texts are one piece of no tokens;
     a null source is a source of its own.  Texts that are equal but for white space are one cluster.
     """
-    text = normalised(F.col("text"))
-    n = F.when(F.trim(text) == "", 0).otherwise(F.size(F.split(F.trim(text), " ")))
-    sized = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-                        F.xxhash64(text).alias("cluster"), n.alias("total"))
+    # The encoder hands doc_id on as it is, so source and cluster travel with it and need no join.
+    row = F.struct("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
+                   F.xxhash64(normalised(F.col("text"))).alias("cluster"))
+    sized = (encode_documents(docs.select(row.alias("doc_id"), "text"), tokenizer)
+             .select("doc_id.*", (F.length("ids") / 4).cast("int").alias("total")))
     last = F.greatest(F.ceil(F.col("total") / capacity).cast("int") - 1, F.lit(0))
     pieces = stored(
         sized.select("*", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
@@ -105,6 +107,6 @@ def pack_documents(docs: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
                 place, f"doc_id {kind}, piece int, n_tokens int, sequence string, position int"))
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """All of ``documents`` packed into training sequences."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer or tokenizer_file())

@@ -242,9 +242,12 @@ def test_copies_of_contexts_do_not_hide_a_revealing_name(spark):
 
 
 def test_packing_places_every_token_once_without_conflicts(docs, texts):
-    rows = packing.pack_documents(docs, capacity=256).collect()
+    path = bpe.tokenizer_file()
+    rows, library = packing.pack_documents(docs, path, capacity=256).collect(), Tokenizer.from_file(path)
     for i, text in texts.items():
-        assert sum(r["n_tokens"] for r in rows if r["doc_id"] == i) == len((text or "").split())
+        n = len(library.encode(text or "", add_special_tokens=False).ids)
+        pieces = sorted((r["piece"], r["n_tokens"]) for r in rows if r["doc_id"] == i)
+        assert pieces == [(k, min(256, n - 256 * k)) for k in range(max(1, -(-n // 256)))]
     used: dict[str, list] = {}
     for r in rows:
         used.setdefault(r["sequence"], []).append((r["position"], r["n_tokens"], r["doc_id"]))
@@ -271,7 +274,7 @@ def test_empty_tables(spark, docs):
     none = docs.where("false")
     path = bpe.tokenizer_file()
     for df in (exact_dedup.exact_duplicates(none), near_dedup.near_duplicates(none), quality.quality(none),
-               bpe.encode_documents(none, path), packing.pack_documents(none), private_data.sanitise(none),
+               bpe.encode_documents(none, path), packing.pack_documents(none, path), private_data.sanitise(none),
                language_id.identify(none, language_id.grow_trees(none))):
         assert df.count() == 0
 
