@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import tokenizer_file
 from shoplake.llm.corpus import read_table, stored
-from shoplake.llm.exact_dedup import exact_duplicates
+from shoplake.llm.exact_dedup import exact_duplicates, normalised
 from shoplake.llm.near_dedup import near_duplicates
 from shoplake.llm.packing import pack_documents
 from shoplake.llm.private_data import sanitise
@@ -26,6 +26,14 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for every doc_id and text, white space aside; rows may have come in twice."""
+    key = "text_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    return docs.withColumn(key, F.sha2(normalised(F.col("text")), 256)).dropDuplicates(["doc_id", key]).drop(key)
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are long enough, repeat little and read like their language."""
     return kept_rows(docs, quality(docs))
@@ -33,12 +41,12 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first of every group of equal texts."""
-    return kept_rows(docs, exact_duplicates(docs))
+    return one_row_each(kept_rows(docs, exact_duplicates(docs)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first of every group of texts that share four fifths of their five-word shingles."""
-    return kept_rows(docs, near_duplicates(docs))
+    return one_row_each(kept_rows(docs, near_duplicates(docs)))
 
 
 def remove_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

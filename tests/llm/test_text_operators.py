@@ -279,6 +279,17 @@ def test_empty_tables(spark, docs):
         assert df.count() == 0
 
 
+def test_rows_that_came_in_twice_are_kept_once(spark):
+    import corpus_pipeline
+
+    rows = [(1, sentence(1, 80)), (1, sentence(1, 80)), (2, sentence(2, 80)), (3, sentence(1, 80)), (None, "x"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 2]
+
+
 def test_pipeline_on_sample_documents(spark):
     import corpus_pipeline
 
