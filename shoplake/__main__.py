@@ -15,10 +15,11 @@ import inspect
 import sys
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shoplake import jobs
 from shoplake.session import ensure_checkpoint_dir, local_session
+from shoplake.sources.tables import TableStore
 
 
 def _session(master: str | None) -> SparkSession:
@@ -36,15 +37,22 @@ def _job_kwargs(fn, as_of: date | None) -> dict:
     return {"as_of": as_of} if as_of is not None and "as_of" in params else {}
 
 
+def report(summary: DataFrame) -> int:
+    """Print the outcome of every data test; 1 when one failed."""
+    rows = summary.collect()
+    for r in rows:
+        print(f"{'PASS' if r.passed else 'FAIL'} {r.test} {r.model}.{r.column_name}: {r.failures}")
+    return 0 if all(r.passed for r in rows) else 1
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m shoplake")
     parser.add_argument("--master", default=None, help="e.g. local[8]; default: the submit session")
     sub = parser.add_subparsers(dest="command", required=True)
-    build = sub.add_parser("build", help="stage, publish dimensions, facts and reports, run tests")
+    build = sub.add_parser("build", help="publish all tables and reports, run the data tests; exit 1 when one fails")
     build.add_argument("--landing", required=True)
     build.add_argument("--store", required=True)
     build.add_argument("--as-of", type=date.fromisoformat)
-    build.add_argument("--fail-on-test-failure", action="store_true")
     run = sub.add_parser("run", help="run one job and write its result as Parquet")
     run.add_argument("job")
     run.add_argument("--landing", required=True)
@@ -57,10 +65,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = _session(args.master)
     if args.command == "build":
-        manifest = jobs.full_build(spark, args.landing, as_of=args.as_of, store_root=args.store,
-                                   fail_on_test_failure=args.fail_on_test_failure)
-        manifest.show(200, truncate=False)
-        return 0
+        jobs.build_tables(spark, args.landing, as_of=args.as_of, store_root=args.store).show(200, truncate=False)
+        return report(TableStore(spark, args.store).read("tests/quality_summary"))
     if args.command == "run":
         fn = getattr(jobs, args.job, None)
         if fn is None or not callable(fn) or args.job.startswith("_"):
@@ -68,11 +74,7 @@ def main(argv: list[str] | None = None) -> int:
         result = fn(spark, args.landing, **_job_kwargs(fn, args.as_of))
         result.write.mode("errorifexists").parquet(args.out)
         return 0
-    summary = jobs.quality_summary(spark, args.landing, as_of=args.as_of)
-    rows = summary.collect()
-    for r in rows:
-        print(f"{'PASS' if r.passed else 'FAIL'} {r.test} {r.model}.{r.column_name}: {r.failures}")
-    return 0 if all(r.passed for r in rows) else 1
+    return report(jobs.quality_summary(spark, args.landing, as_of=args.as_of))
 
 
 if __name__ == "__main__":

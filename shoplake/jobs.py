@@ -11,6 +11,7 @@ write to a fresh folder under the session's checkpoint folder unless given a
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, time, timedelta, timezone
 from functools import cached_property
 
@@ -19,15 +20,17 @@ from pyspark.sql import functions as F
 
 from shoplake.clock import Clock, data_clock
 from shoplake.functions.columns import ntz_literal, ts_literal
-from shoplake.operators.incremental import check_mergeable, check_same_schema, replace_by_key
+from shoplake.operators.incremental import check_mergeable, check_same_schema, high_water_mark, replace_by_key
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import (clickstream, customers, inventory, promotions, quality, sales,
+from shoplake.plans import (clickstream, customers, history, inventory, promotions, quality, sales,
                             staging, star)
 from shoplake.sources.landing import Landing, columns_as_landed
-from shoplake.sources.schemas import KEYS
+from shoplake.sources.schemas import KEYS, SYNCED
 from shoplake.sources.tables import BatchLog, PartitionedTable, TableStore, publish_view
 from shoplake.session import ensure_checkpoint_dir, scratch_location
 
+log = logging.getLogger("shoplake")
+
 
 class Build:
     """Landed tables of one location plus the clock, shared by the jobs."""
@@ -290,15 +293,20 @@ def inventory_report_plan(b: Build) -> DataFrame:
                                       b.clock.run_ts)
 
 
+def _test_stock(store: TableStore, report: DataFrame) -> None:
+    """Store whether the report passes the negative-stock test and how many rows fail; warn when any does."""
+    result = store.write("tests/negative_stock", quality.stock_outcome(report)).first()
+    if not result["passed"]:
+        log.warning("negative stock: %d rows of the inventory report fail", result["failures"])
+
+
 def inventory_report(spark: SparkSession, location: str, as_of: date | None = None,
                      run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Write the inventory report as a new table version, test it, return it read back."""
     b = Build(spark, location, as_of, run_ts)
     store = _store(spark, store_root, "build")
     written = store.write("gold/rpt_inventory", inventory_report_plan(b))
-    failures = inventory.negative_stock(written).count()
-    if failures:
-        _log(spark, f"inventory_report: {failures} rows with negative current_stock")
+    _test_stock(store, written)
     return written
 
 
@@ -316,20 +324,15 @@ def negative_stock_check(spark: SparkSession, location: str, as_of: date | None
                          run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Data test on the last written inventory report: its rows with negative stock (none means pass).
 
-    The log names the outcome and the number of failing rows.
+    The table ``tests/negative_stock`` keeps the outcome and the number of failing rows.
     """
-    report = _store(spark, store_root, "build").read("gold/rpt_inventory")
+    store = _store(spark, store_root, "build")
+    report = store.read("gold/rpt_inventory")
     if report is None:
-        report = inventory_report(spark, location, as_of, run_ts, store_root)
-    failing = inventory.negative_stock(report)
-    failures = failing.count()
-    _log(spark, f"negative_stock_check: {'fail' if failures else 'pass'}, {failures} failing rows")
-    return failing
-
-
-def _log(spark: SparkSession, message: str) -> None:
-    log4j = spark.sparkContext._jvm.org.apache.log4j
-    log4j.LogManager.getLogger("shoplake").warn(message)
+        report = inventory_report(spark, location, as_of, run_ts, store.root)
+    else:
+        _test_stock(store, report)
+    return inventory.negative_stock(report)
 
 
 # ---------------------------------------------------------------- promotions
@@ -366,13 +369,21 @@ def promo_top_products(spark: SparkSession, location: str) -> DataFrame:
         promotions.promo_product_mix(b.orders(), b.line_fact(), b.products()))
 
 
+def _promo_report(store: TableStore, orders: DataFrame, lines: DataFrame, products: DataFrame, promos: DataFrame,
+                  users: DataFrame, clock: Clock) -> DataFrame:
+    """Write the promotion report.  The orders with a promotion are stored first, as every part of it reads them."""
+    rows = store.write("silver/promo_orders", promotions.promo_order_rows(orders))
+    return store.write("gold/rpt_promotions", promotions.promo_report(
+        promotions.promo_orders(rows, promos), users, promotions.promo_product_mix(rows, lines, products),
+        clock.as_of, clock.run_ts))
+
+
 def promo_report(spark: SparkSession, location: str, as_of: date | None = None,
                  run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Promotion effectiveness report with acquisition cost and estimated ROI."""
     b = Build(spark, location, as_of, run_ts)
-    mix = promotions.promo_product_mix(b.orders(), b.line_fact(), b.products())
-    return _store(spark, store_root, "build").write(
-        "gold/rpt_promotions", promotions.promo_report(_promo_orders(b), b.users(), mix, b.clock.as_of, b.clock.run_ts))
+    return _promo_report(_store(spark, store_root, "build"), b.orders(), b.line_fact(), b.products(), b.promos(),
+                         b.users(), b.clock)
 
 
 # ---------------------------------------------------------------- clickstream
@@ -423,16 +434,17 @@ def check_range(spark: SparkSession, location: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, location: str, as_of: date | None = None,
-                    run_ts: datetime | None = None) -> DataFrame:
-    """All declared data tests, one summary row per test."""
+                    run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Run all declared data tests and store the outcomes, one summary row per test."""
     b = Build(spark, location, as_of, run_ts)
-    return quality.quality_summary(_staged_models(b), inventory_report_plan(b))
+    return _store(spark, store_root, "build").write(
+        "tests/quality_summary", quality.quality_summary(_staged_models(b), inventory_report_plan(b)))
 
 
 def run_data_tests(spark: SparkSession, location: str, as_of: date | None = None,
-                   run_ts: datetime | None = None) -> DataFrame:
-    """Run every data test, then fail if any failed; returns the summary when all pass."""
-    return quality.assert_passed(quality_summary(spark, location, as_of, run_ts))
+                   run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
+    """Run every data test and store the outcomes, then fail if any failed; returns the summary when all pass."""
+    return quality.assert_passed(quality_summary(spark, location, as_of, run_ts, store_root))
 
 
 def source_freshness(spark: SparkSession, location: str, as_of: date | None = None,
@@ -472,14 +484,26 @@ def order_validation(spark: SparkSession, location: str, store_root: str | None
     return checked.select(quality.ORDER_RULES.key, "_fivetran_synced", "is_valid", "reasons")
 
 
+def _validated_events(b: Build, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """All live events with their verdicts, and the valid ones, which become the staged event table."""
+    checked = _validated(store, b.events(), quality.EVENT_RULES, "events")
+    return checked, store.write("staging/events", checked.where("is_valid").drop("is_valid", "reasons"))
+
+
 def event_validation(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
-    """Check live events: valid ones become the staged event table, the rest go to quarantine."""
-    store = _store(spark, store_root, "validation")
-    checked = _validated(store, Build(spark, location).events(), quality.EVENT_RULES, "events")
-    store.write("staging/events", checked.where("is_valid").drop("is_valid", "reasons"))
+    """Check live events: valid ones become the staged event table, the rest go to quarantine.
+
+    From then on, loads of the event fact into the same store check the landed events anew and take the valid ones.
+    """
+    checked, _ = _validated_events(Build(spark, location), _store(spark, store_root, "validation"))
     return checked.select(quality.EVENT_RULES.key, "_fivetran_synced", "is_valid", "reasons")
 
 
+def _staged_events(b: Build, store: TableStore) -> DataFrame:
+    """The events to load: all live ones, or the valid ones where the store keeps validated events."""
+    return b.events() if store.current_version("staging/events") is None else _validated_events(b, store)[1]
+
+
 # ---------------------------------------------------------------- star schema
 def _replace_months(table: PartitionedTable, schema, previous: DataFrame, batch: DataFrame, keys: list[str],
                     part, mark=None) -> DataFrame:
@@ -601,16 +625,43 @@ def load_fact_order_items_from(staged: DataFrame, products: DataFrame, store: Ta
 
 def load_fact_events(b: Build, store: TableStore) -> DataFrame:
     """Load or reload the event fact; a later run rewrites only the months it touches."""
-    table = PartitionedTable(store, "gold/fact_events")
+    table, events = PartitionedTable(store, "gold/fact_events"), _staged_events(b, store)
     previous = table.read(star.FACT_EVENT_SCHEMA)
     part = star.creation_month()
     if previous is None:
-        first = star.next_fact_events(b.events(), None, b.clock.as_of, b.clock.run_ts)
+        first = star.next_fact_events(events, None, b.clock.as_of, b.clock.run_ts)
         return table.write(first, part, None, star.FACT_EVENT_SCHEMA)
-    batch = star.lookback_batch(b.events(), b.clock.as_of, b.clock.run_ts)
+    batch = star.lookback_batch(events, b.clock.as_of, b.clock.run_ts)
     return _replace_months(table, star.FACT_EVENT_SCHEMA, previous, batch, ["event_id"], part)
 
 
+def load_products_history(b: Build, store: TableStore) -> DataFrame:
+    """Bring product rows landed since the last run into the history of the product dimension.
+
+    Versions are kept by the month that ended them, so a run rewrites the open versions and the months
+    in which it ends some.
+    """
+    table, schema = PartitionedTable(store, "gold/dim_products_history"), history.VERSION_SCHEMA
+    mark, part = table.mark(), history.closing_month()
+    states = history.product_states(star.synced_after(b.land.products, None, mark))
+    newest = high_water_mark(states, "valid_from")
+    if mark is None:
+        return table.write(history.product_versions(states), part, None, schema, newest)
+    if newest is None:
+        return table.read(schema)
+    current = table.read(schema, {"current"})
+    # Several steps below look at the batch's versions, so they are computed once.
+    versions = store.write("work/product_versions", history.product_versions(states, current))
+    months = {row["month"] for row in versions.select(part.alias("month")).distinct().collect()} | {"current"}
+    rows = replace_by_key(table.read(schema, months), versions, ["product_id", "valid_from"])
+    return table.write(rows, part, months, schema, newest)
+
+
+def dim_products_history(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """Which name, price and stock applied to each product, from when until when."""
+    return load_products_history(Build(spark, location), _store(spark, store_root, "build"))
+
+
 def fact_orders(spark: SparkSession, location: str, as_of: date | None = None,
                 run_ts: datetime | None = None, store_root: str | None = None) -> DataFrame:
     """Stage orders, then restamp every staged order into the order fact."""
@@ -628,9 +679,16 @@ def fact_events(spark: SparkSession, location: str, as_of: date | None = None,
     return load_fact_events(Build(spark, location, as_of, run_ts), _store(spark, store_root, "build"))
 
 
-def changed_orders_against(spark: SparkSession, location: str, fact: DataFrame) -> DataFrame:
-    """Staged orders that are new or changed relative to a given order fact."""
-    return star.changed_orders(Build(spark, location).orders(), fact)
+def changed_orders(spark: SparkSession, location: str, as_of: date | None = None,
+                   fact: DataFrame | None = None) -> DataFrame:
+    """Staged orders that are new or changed relative to an order fact.
+
+    Without a fact they are compared with what had landed 30 days before ``as_of``.
+    """
+    b = Build(spark, location, as_of)
+    if fact is None:
+        fact = b.orders().where(F.col(SYNCED) < ntz_literal(b.clock.as_of - timedelta(days=30)))
+    return star.changed_orders(b.orders(), fact)
 
 
 # ---------------------------------------------------------------- streaming
@@ -716,6 +774,14 @@ def customer_clusters(spark: SparkSession, location: str, as_of: date | None = N
     return models.customer_clusters(b.users(), b.orders(), b.events(), b.clock.as_of)
 
 
+def product_recommendations(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
+    """Ten products for each visitor, ranked by the learned chance that they view them next."""
+    from shoplake.plans import recommendations
+    b = Build(spark, location, as_of)
+    ensure_checkpoint_dir(spark)
+    return recommendations.recommendations(b.events(), b.orders(), b.items(), b.products(), b.clock.as_of)
+
+
 def demand_forecast_model(spark: SparkSession, location: str, as_of: date | None = None) -> DataFrame:
     """Per product: next month's units from a regression on its recent months."""
     from shoplake.plans import models
@@ -725,10 +791,18 @@ def demand_forecast_model(spark: SparkSession, location: str, as_of: date | None
 
 
 # ---------------------------------------------------------------- whole build
-def full_build(spark: SparkSession, location: str, as_of: date | None = None,
-               run_ts: datetime | None = None, store_root: str | None = None,
-               fail_on_test_failure: bool = False) -> DataFrame:
-    """Stage, publish dimensions, facts and reports in dependency order, then run the tests.
+def full_build(spark: SparkSession, location: str, as_of: date | None = None, run_ts: datetime | None = None,
+               store_root: str | None = None) -> DataFrame:
+    """Build and test everything like ``build_tables``, then fail if a data test failed."""
+    store = _store(spark, store_root, "build")
+    manifest = build_tables(spark, location, as_of, run_ts, store.root)
+    quality.assert_passed(store.read("tests/quality_summary"))
+    return manifest
+
+
+def build_tables(spark: SparkSession, location: str, as_of: date | None = None, run_ts: datetime | None = None,
+                 store_root: str | None = None) -> DataFrame:
+    """Stage, publish dimensions, facts and reports in dependency order, then run the tests and store the outcomes.
 
     Later steps read the tables written by earlier ones, which cuts lineage at
     every layer.  Returns one row per published table with its version and
@@ -761,6 +835,7 @@ def full_build(spark: SparkSession, location: str, as_of: date | None = None,
     publish("gold/dim_users", star.dim_users(users))
     publish("gold/dim_products", star.dim_products(products))
     publish("gold/dim_promos", star.dim_promos(promos))
+    written.append(("gold/dim_products_history", load_products_history(b, store)))
     # facts
     fact_o = publish("gold/fact_orders", star.next_fact_orders(
         orders, store.read("gold/fact_orders"), clock.run_ts))
@@ -780,16 +855,13 @@ def full_build(spark: SparkSession, location: str, as_of: date | None = None,
     report = publish("gold/rpt_inventory", inventory.inventory_report(
         products, lines, b.budget(), clock.as_of, clock.run_ts))
     publish_view(inventory.inventory_alerts(report), "daily_inventory_alerts")
-    mix = promotions.promo_product_mix(fact_orders_rows, fact_i, products)
-    publish("gold/rpt_promotions", promotions.promo_report(
-        promotions.promo_orders(fact_orders_rows, promos), users, mix, clock.as_of, clock.run_ts))
+    written.append(("gold/rpt_promotions",
+                    _promo_report(store, fact_orders_rows, fact_i, products, promos, users, clock)))
     # data tests on the staged views and the written report
     summary = publish("tests/quality_summary", quality.quality_summary(
         {"orders": orders, "users": users, "products": products, "events": events}, report))
-    if fail_on_test_failure:
-        quality.assert_passed(summary)
     versions = {name: PartitionedTable(store, name).version()
-                for name in ("staging/orders", "staging/order_items", "gold/fact_events")}
+                for name in ("staging/orders", "staging/order_items", "gold/fact_events", "gold/dim_products_history")}
     versions["gold/fact_order_items"] = BatchLog(store, "gold/fact_order_items").next_id()
     manifest = [(name, versions.get(name) or store.current_version(name), df.count()) for name, df in written]
     tables = spark.createDataFrame(manifest, "table string, version int, row_count bigint")

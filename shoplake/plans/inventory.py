@@ -137,8 +137,8 @@ def product_demand(lines: DataFrame, as_of: date, rules: StockRules = StockRules
     return (lines.groupBy("product_id")
             .agg(F.sum(F.when(F.col("order_date") >= start_90, q)).alias("units_90"),
                  F.sum(F.when(F.col("order_date") >= start_weeks, q)).alias("units_sold_last_4weeks"),
-                 F.count_if(F.col("month") >= month).alias("month_lines"),
-                 F.sum(F.when(F.col("month") >= month, q)).alias("month_units")))
+                 F.count_if(F.col("month") == month).alias("month_lines"),
+                 F.sum(F.when(F.col("month") == month, q)).alias("month_units")))
 
 
 def turnover_from(products: DataFrame, demand: DataFrame, rules: StockRules = StockRules()) -> DataFrame:

@@ -3,8 +3,8 @@
 Each test returns its offending rows (empty means pass).  Tests on the same
 table are evaluated in one scan: a row carries the names of the columns it
 fails in an array that is then exploded, instead of one filtered scan per
-column.  The summary counts every test in one aggregate per table and
-unpivots the counts, so only the small summary reaches the driver.
+column.  The summary reads each table once, counts all its tests per key and
+then unpivots the totals, so only the small summary reaches the driver.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.columns import ts_literal, utc_wall
+from shoplake.plans.inventory import negative_stock
 from shoplake.sources.schemas import SYNCED
 
 # Declared tests of the staged tables: model -> (key column, not-null columns, min-0 columns).
@@ -80,31 +81,38 @@ def check_unique(staged: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def outcome(failing: DataFrame, model: str, column: str, test: str) -> DataFrame:
+    """One summary row for a test whose offending rows are ``failing``."""
+    return failing.agg(F.count(F.lit(1)).alias("failures")).select(
+        F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(test).alias("test"), "failures",
+        (F.col("failures") == 0).alias("passed"))
+
+
+def stock_outcome(report: DataFrame) -> DataFrame:
+    """Summary row of the test that no product of the inventory report has negative stock."""
+    return outcome(negative_stock(report), "inventory_report", "current_stock", "no_negative_stock")
+
+
 def quality_summary(staged: dict[str, DataFrame], report: DataFrame) -> DataFrame:
-    """One row per declared test with its failure count and pass flag (26 tests)."""
-    rows = []
+    """One row per declared test with its failure count and pass flag (26 tests).
+
+    Each staged table is read once: its rows are counted per key first, which also shows repeated keys.
+    """
+    rows = [stock_outcome(report)]
     for model in MODELS:
-        df = staged[model]
-        measures = [F.count_if(F.col(c).isNull()).alias(f"not_null|{c}") for c in NOT_NULL[model]]
-        measures += [F.count_if(F.col(c) < 0).alias(f"min_0|{c}") for c in MIN_ZERO.get(model, [])]
-        counts = df.agg(*measures)
-        stacked = counts.select(F.explode(F.array(*[
-            F.struct(F.lit(model).alias("model"), F.lit(name.split("|")[1]).alias("column_name"),
-                     F.lit(name.split("|")[0]).alias("test"), F.col(f"`{name}`").alias("failures"))
-            for name in counts.columns])).alias("t")).select("t.*")
-        rows.append(stacked)
         key = UNIQUE[model]
-        dup = (df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1)
-               .agg(F.count(F.lit(1)).alias("failures")))
-        rows.append(dup.select(F.lit(model).alias("model"), F.lit(key).alias("column_name"),
-                               F.lit("unique").alias("test"), "failures"))
-    neg = report.agg(F.count_if(F.col("current_stock") < 0).alias("failures"))
-    rows.append(neg.select(F.lit("inventory_report").alias("model"),
-                           F.lit("current_stock").alias("column_name"),
-                           F.lit("no_negative_stock").alias("test"), "failures"))
-    out = reduce(DataFrame.unionByName, rows)
-    return out.select("model", "column_name", "test", F.col("failures").cast("bigint"),
-                      (F.col("failures") == 0).alias("passed"))
+        checks = ({f"not_null|{c}": F.col(c).isNull() for c in NOT_NULL[model]}
+                  | {f"min_0|{c}": F.col(c) < 0 for c in MIN_ZERO.get(model, [])})
+        per_key = staged[model].groupBy(F.col(key).alias("_key")).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.count_if(failed).alias(name) for name, failed in checks.items()])
+        counts = per_key.agg(*[F.coalesce(F.sum(f"`{name}`"), F.lit(0)).alias(name) for name in checks],
+                             F.count_if((F.col("_rows") > 1) & F.col("_key").isNotNull()).alias(f"unique|{key}"))
+        rows.append(counts.select(F.explode(F.array(*[
+            F.struct(F.lit(model).alias("model"), F.lit(name.split("|")[1]).alias("column_name"),
+                     F.lit(name.split("|")[0]).alias("test"), F.col(f"`{name}`").alias("failures"),
+                     (F.col(f"`{name}`") == 0).alias("passed"))
+            for name in counts.columns])).alias("t")).select("t.*"))
+    return reduce(DataFrame.unionByName, rows)
 
 
 class DataTestFailure(AssertionError):

@@ -19,8 +19,8 @@ WITH o AS (
     SELECT product_id,
            sum(CASE WHEN order_date >= (SELECT as_of FROM clock) - INTERVAL 90 DAY THEN quantity END) AS u90,
            sum(CASE WHEN order_date >= date_trunc('week', (SELECT as_of FROM clock)) - INTERVAL 28 DAY THEN quantity END) AS u4w,
-           count(*) FILTER (WHERE month >= date_trunc('month', (SELECT as_of FROM clock))) AS month_lines,
-           sum(CASE WHEN month >= date_trunc('month', (SELECT as_of FROM clock)) THEN quantity END) AS month_units
+           count(*) FILTER (WHERE month = date_trunc('month', (SELECT as_of FROM clock))) AS month_lines,
+           sum(CASE WHEN month = date_trunc('month', (SELECT as_of FROM clock)) THEN quantity END) AS month_units
     FROM lines GROUP BY product_id
 ), t AS (
     SELECT p.product_id, p.name AS product_name, p.price AS unit_price, p.inventory AS current_stock,

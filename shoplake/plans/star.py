@@ -150,12 +150,12 @@ def changed_orders(staged_orders: DataFrame, fact: DataFrame) -> DataFrame:
     """
     marks = fact.agg(F.max("created_at").alias("c"), F.max("delivered_at").alias("d")).first()
     newest_created, newest_delivered = marks["c"], marks["d"] or datetime(1900, 1, 1)
-    known = fact.select("order_id", F.col("status").alias("_fact_status"))
+    known = fact.groupBy("order_id").agg(F.min("status").alias("_least"), F.max("status").alias("_greatest"))
     joined = staged_orders.join(known, "order_id", "left")
     created_later = (F.col("created_at") > ntz_literal(newest_created)
                      if newest_created else F.lit(False))
-    status_changed = (F.col("_fact_status").isNotNull() & F.col("status").isNotNull()
-                      & (F.col("_fact_status") != F.col("status")))
+    status_changed = F.coalesce((F.col("_least") != F.col("status")) | (F.col("_greatest") != F.col("status")),
+                                F.lit(False))
     delivered_later = (F.col("delivered_at").isNotNull()
                        & (F.col("delivered_at") > ntz_literal(newest_delivered)))
     keep = F.coalesce(created_later, F.lit(False)) | status_changed | delivered_later

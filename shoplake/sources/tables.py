@@ -14,6 +14,7 @@ import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
@@ -217,7 +218,7 @@ class PartitionedTable:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.schema(schema).parquet(*sorted(manifest.values()))
 
-    def write(self, rows: DataFrame, part: Column, touched: set[str] | None, schema,
+    def write(self, rows: DataFrame, part: Column, touched: set[str] | None, schema: StructType | str,
               mark=None) -> DataFrame:
         """Publish a version whose ``touched`` partitions are replaced by ``rows``.
 
@@ -232,7 +233,8 @@ class PartitionedTable:
         # Rebalance by partition value: adaptive execution groups each partition's
         # rows into few tasks (splitting an oversized one), so a version holds
         # few files per partition instead of one per task and partition.
-        (rows.select(*schema.fieldNames(), part.alias(PART))
+        names = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fieldNames()
+        (rows.select(*names, part.alias(PART))
          .hint("rebalance", PART)
          .write.mode("errorifexists").partitionBy(PART).parquet(f"{base}/data"))
         written = self._written_partitions(f"{base}/data")

@@ -5,10 +5,8 @@ micro-batch to ``foreachBatch``.  Late rows count like any other; no watermark d
 
 - Order upserts and the event fact keep the latest live row per key in the same tables that the
   batch loads use.  A batch rewrites the months it touches, and a replayed one changes nothing.
-- Daily sales and session activity write what each batch adds, already reduced, into a folder of its own
-  (see ``BatchLog``); readers merge these.  A replayed batch finds its id committed and is skipped.
-  Daily sales keep partial sums and the distinct (day, order) and (day, user) pairs, sessions one row
-  per event with type flags.
+- Daily sales and session activity are tables too.  What exact counts need (the ids of each day, the
+  events of each session) stands beside them, by month, and a batch rewrites only the months it touches.
 """
 
 from __future__ import annotations
@@ -19,13 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from shoplake.functions.columns import day_start, seconds_between
+from shoplake.functions.columns import day_start
+from shoplake.operators.incremental import replace_by_key
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import staging, star
-from shoplake.plans.clickstream import ADD_TO_CART, CHECKOUT, PAGE_VIEW, PURCHASE
+from shoplake.plans import clickstream, staging, star
 from shoplake.sources.landing import table_path
 from shoplake.sources.schemas import LANDED
-from shoplake.sources.tables import BatchLog, PartitionedTable, TableStore
+from shoplake.sources.tables import PartitionedTable, TableStore
 
 
 def read_landed_stream(spark: SparkSession, location: str, name: str,
@@ -113,46 +111,50 @@ def event_fact_state(store: TableStore) -> DataFrame:
 
 
 # ------------------------------------------------------------ daily sales
-DAILY_LOG = StructType([StructField("date_period", TimestampNTZType()),
-                        StructField("total_sales", DoubleType()),
-                        StructField("total_shipping", DoubleType()),
-                        StructField("n_totals", LongType()),
-                        StructField("order_id", StringType()),
-                        StructField("user_id", StringType())])
+DAILY_SALES = ("date_period timestamp_ntz, order_count bigint, unique_customers bigint, total_sales double, "
+               "total_shipping double, n_totals bigint, last_batch bigint")
+COUNTED_IDS = StructType([StructField("date_period", TimestampNTZType()), StructField("kind", StringType()),
+                          StructField("id", StringType())])
 
 
-def _merge_daily_sales(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Log per-day partial sums and the batch's distinct (day, order) and (day, user) pairs."""
+def merge_daily_sales(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Bring a batch of landed orders into the daily totals.
+
+    The ids that each day has counted stand in a table of their own, of which a batch rewrites the months
+    that it touches.  Adding ids twice changes nothing; the totals name the last batch that they
+    hold, so a batch that comes again after a stop is not added again.
+    """
     orders = staging.stage_orders_all(batch).withColumn("date_period", day_start("created_at"))
-    none_d, none_l, none_s = (F.lit(None).cast("double"), F.lit(None).cast("bigint"),
-                              F.lit(None).cast("string"))
-    sums = (orders.groupBy("date_period")
-            .agg(F.sum("order_total").alias("total_sales"),
-                 F.sum("shipping_cost").alias("total_shipping"),
-                 F.count("order_total").alias("n_totals"))
-            .select("date_period", "total_sales", "total_shipping", "n_totals",
-                    none_s.alias("order_id"), none_s.alias("user_id")))
-    order_pairs = (orders.where(F.col("order_id").isNotNull()).select("date_period", "order_id")
-                   .distinct().select("date_period", none_d.alias("total_sales"),
-                                      none_d.alias("total_shipping"), none_l.alias("n_totals"),
-                                      "order_id", none_s.alias("user_id")))
-    user_pairs = (orders.where(F.col("user_id").isNotNull()).select("date_period", "user_id")
-                  .distinct().select("date_period", none_d.alias("total_sales"),
-                                     none_d.alias("total_shipping"), none_l.alias("n_totals"),
-                                     none_s.alias("order_id"), "user_id"))
-    BatchLog(store, "stream/daily_sales_log").write(
-        batch_id, sums.unionByName(order_pairs).unionByName(user_pairs))
+    previous = store.read("gold/daily_sales")
+    if previous is not None and (previous.agg(F.max("last_batch")).first()[0] or -1) >= batch_id:
+        return
+    found = orders.select("date_period", F.explode(F.create_map(F.lit("order"), "order_id", F.lit("user"), "user_id"))
+                          .alias("kind", "id")).where(F.col("id").isNotNull())
+    ids, part = PartitionedTable(store, "stream/daily_sales_ids"), star.creation_month("date_period")
+    months = {row["month"] for row in orders.select(part.alias("month")).distinct().collect()}
+    counted = ids.read(COUNTED_IDS, months)
+    ids.write((found if counted is None else counted.unionByName(found)).distinct(), part, months, COUNTED_IDS)
+
+    sums = orders.groupBy("date_period").agg(F.sum("order_total").alias("total_sales"),
+                                             F.sum("shipping_cost").alias("total_shipping"),
+                                             F.count("order_total").alias("n_totals"))
+    counts = ids.read(COUNTED_IDS, months).groupBy("date_period").agg(
+        F.count_if(F.col("kind") == "order").alias("order_count"),
+        F.count_if(F.col("kind") == "user").alias("unique_customers"))
+    parts = sums.unionByName(counts, allowMissingColumns=True)
+    if previous is not None:
+        parts = parts.unionByName(previous.drop("last_batch"))
+    # Sums add up; counts of distinct ids never shrink, so the largest is the latest.
+    store.write("gold/daily_sales", parts.groupBy("date_period").agg(
+        *[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("order_count", "unique_customers")],
+        F.sum("total_sales").alias("total_sales"), F.sum("total_shipping").alias("total_shipping"),
+        F.coalesce(F.sum("n_totals"), F.lit(0)).alias("n_totals"), F.lit(batch_id).cast("bigint").alias("last_batch")))
 
 
 def daily_sales_state(store: TableStore) -> DataFrame:
-    """Daily totals merged on read: sums of partial sums, exact distinct counts."""
-    log = BatchLog(store, "stream/daily_sales_log").read(DAILY_LOG)
-    totals = (log.groupBy("date_period")
-              .agg(F.count_distinct("order_id").alias("order_count"),
-                   F.count_distinct("user_id").alias("unique_customers"),
-                   F.sum("total_sales").alias("total_sales"),
-                   F.sum("total_shipping").alias("total_shipping"),
-                   F.sum("n_totals").alias("n_totals")))
+    """The daily totals table as the last batch left it."""
+    totals = store.read("gold/daily_sales")
+    totals = store.spark.createDataFrame([], DAILY_SALES) if totals is None else totals
     return totals.select(
         "date_period", "order_count", "unique_customers", "total_sales", "total_shipping",
         F.try_divide(F.col("total_sales"), F.col("n_totals").cast("double")).alias("avg_order_value"))
@@ -160,57 +162,64 @@ def daily_sales_state(store: TableStore) -> DataFrame:
 
 def stream_daily_sales(spark: SparkSession, location: str, store: TableStore,
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Add each micro-batch of landed orders to the daily sales totals."""
     stream = read_landed_stream(spark, location, "shop_orders", max_files_per_trigger)
-    return _run(stream, TableMerge(store, _merge_daily_sales), f"{store.root}/_checkpoints/daily_sales")
+    return _run(stream, TableMerge(store, merge_daily_sales), f"{store.root}/_checkpoints/daily_sales")
 
 
 # ------------------------------------------------------------ session activity
-def _flag(kind: str):
-    return F.max(F.coalesce(F.col("event_type") == kind, F.lit(False)))
-
-
-SESSION_LOG = StructType([StructField("session_id", StringType()),
-                          StructField("event_id", StringType()),
-                          StructField("user_id", StringType()),
-                          StructField("first_at", TimestampNTZType()),
-                          StructField("last_at", TimestampNTZType()),
-                          StructField("pv", BooleanType()), StructField("cart", BooleanType()),
-                          StructField("co", BooleanType()), StructField("buy", BooleanType())])
-
-
-def _merge_sessions(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Log the batch's events reduced to one row per (session, event) with type flags."""
-    ledger = (staging.stage_events(batch).groupBy("session_id", "event_id")
-              .agg(F.min("user_id").alias("user_id"), F.min("created_at").alias("first_at"),
-                   F.max("created_at").alias("last_at"),
-                   _flag(PAGE_VIEW).alias("pv"), _flag(ADD_TO_CART).alias("cart"),
-                   _flag(CHECKOUT).alias("co"), _flag(PURCHASE).alias("buy")))
-    BatchLog(store, "stream/session_log").write(batch_id, ledger)
+SESSION_EVENTS = StructType([StructField("session", StringType()), *[StructField(n, t) for n, t in (
+    ("session_id", StringType()), ("event_id", StringType()), ("user_id", StringType()),
+    ("first_at", TimestampNTZType()), ("last_at", TimestampNTZType()), ("pv", BooleanType()), ("cart", BooleanType()),
+    ("co", BooleanType()), ("buy", BooleanType()))]])
+SESSIONS = StructType([StructField("session", StringType()), *[StructField(n, t) for n, t in (
+    ("session_id", StringType()), ("user_id", StringType()), ("session_start", TimestampNTZType()),
+    ("session_end", TimestampNTZType()), ("duration_seconds", DoubleType()), ("events", LongType()),
+    ("page_views", LongType()), ("add_to_carts", LongType()), ("checkouts", LongType()), ("purchases", LongType()),
+    ("converted", BooleanType()))]])
+
+
+def merge_sessions(store: TableStore, batch: DataFrame, batch_id: int) -> None:
+    """Bring a batch of landed events into the session table.
+
+    A ledger keeps one row per session and event, so that events delivered twice count once.  Only the months
+    that hold the batch's sessions are read and rewritten, there and in the session table.  A
+    batch that comes again changes nothing.
+    """
+    # Joins don't match NULL; ``session`` names the row of events without a session too.
+    session = F.coalesce(F.concat(F.lit("="), "session_id"), F.lit("none")).alias("session")
+    rows = clickstream.event_flags(staging.stage_events(batch)).select(session, "*")
+    ledger, table = PartitionedTable(store, "stream/session_events"), PartitionedTable(store, "gold/session_activity")
+    part, previous = star.creation_month("first_at"), ledger.read(SESSION_EVENTS)
+    months = None
+    if previous is not None:
+        months = star.touched_partitions(previous, rows, ["session"], part)
+        if not months:
+            return
+        rows = clickstream.merge_flags(ledger.read(SESSION_EVENTS, months).unionByName(rows))
+    ledger.write(rows, part, months, SESSION_EVENTS)
+
+    changed = staging.stage_events(batch).select(session).distinct()
+    latest = clickstream.sessions_of(ledger.read(SESSION_EVENTS, months).join(changed, "session", "left_semi"), "session")
+    start, sessions = star.creation_month("session_start"), table.read(SESSIONS)
+    if sessions is None:
+        table.write(latest, start, None, SESSIONS)
+        return
+    months = star.touched_partitions(sessions, latest, ["session"], start)
+    table.write(replace_by_key(table.read(SESSIONS, months), latest, ["session"]), start, months, SESSIONS)
 
 
 def session_state(store: TableStore) -> DataFrame:
-    """Per-session activity merged on read across every logged batch."""
-    log = BatchLog(store, "stream/session_log").read(SESSION_LOG)
-    per_event = (log.groupBy("session_id", "event_id")
-                 .agg(F.min("user_id").alias("user_id"), F.min("first_at").alias("first_at"),
-                      F.max("last_at").alias("last_at"), F.max("pv").alias("pv"),
-                      F.max("cart").alias("cart"), F.max("co").alias("co"), F.max("buy").alias("buy")))
-    sessions = (per_event.groupBy("session_id")
-                .agg(F.min("user_id").alias("user_id"), F.min("first_at").alias("session_start"),
-                     F.max("last_at").alias("session_end"), F.count("event_id").alias("events"),
-                     F.count_if("pv").alias("page_views"), F.count_if("cart").alias("add_to_carts"),
-                     F.count_if("co").alias("checkouts"), F.count_if("buy").alias("purchases")))
-    return sessions.select(
-        "session_id", "user_id", "session_start", "session_end",
-        seconds_between("session_start", "session_end").alias("duration_seconds"),
-        "events", "page_views", "add_to_carts", "checkouts", "purchases",
-        (F.col("purchases") > 0).alias("converted"))
+    """The session table as the last batch left it."""
+    sessions = PartitionedTable(store, "gold/session_activity").read(SESSIONS)
+    return (store.spark.createDataFrame([], SESSIONS) if sessions is None else sessions).drop("session")
 
 
 def stream_session_activity(spark: SparkSession, location: str, store: TableStore,
                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Bring each micro-batch of landed events into the session table."""
     stream = read_landed_stream(spark, location, "shop_events", max_files_per_trigger)
-    return _run(stream, TableMerge(store, _merge_sessions), f"{store.root}/_checkpoints/sessions")
+    return _run(stream, TableMerge(store, merge_sessions), f"{store.root}/_checkpoints/sessions")
 
 
 __all__ = ["read_landed_stream", "stream_order_upserts", "current_orders_state",

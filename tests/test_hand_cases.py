@@ -103,6 +103,14 @@ def test_ninety_day_and_four_week_windows(spark, tmp_path):
     assert row.units_sold_last_4weeks == 1     # only d (week of 07-30 minus 4 weeks = 07-02)
 
 
+def test_this_months_units_leave_out_later_months(spark, tmp_path):
+    land = str(tmp_path / "land")
+    _inventory_landing(spark, land, [("a", utc(2001, 6, 30)), ("b", utc(2001, 7, 1)), ("c", utc(2001, 8, 1))],
+                       [{"_row": 1, "product_id": "p", "quantity": 4, "month": date(2001, 7, 1), "_fivetran_synced": SYNC}])
+    row = jobs.inventory_report(spark, land, date(2001, 7, 10), RUN_TS, str(tmp_path / "store")).first()
+    assert (row.current_month_target, row.current_month_actual, row.current_month_target_pct) == (4, 1, 25.0)
+
+
 @pytest.mark.parametrize("month, sales_in_july, expected", [
     (date(2001, 7, 31), True, None),   # not dated on the 1st
     (date(2001, 7, 1), False, None),   # no July sales

@@ -152,6 +152,41 @@ def test_changed_orders_rules(spark):
     assert got == ["a", "c", "d"]
 
 
+def test_orders_are_compared_with_what_had_landed_a_month_before(spark, folders):
+    land, _, _ = folders
+    orders = [order("known", utc(2001, 6, 1), created=utc(2001, 5, 30)),
+              order("late", utc(2001, 7, 5), created=utc(2001, 5, 31)),          # created early, landed late
+              order("known", utc(2001, 7, 6), status="delivered", created=utc(2001, 5, 30))]
+    write_landing(spark, land, {"shop_orders": orders})
+    got = sorted((r.order_id, r.status) for r in jobs.changed_orders(spark, land, AS_OF).collect())
+    assert got == [("known", "delivered"), ("late", "shipped")]
+
+
+def product(synced, name="one", inventory=5, deleted=None, pid="p1"):
+    return {"product_id": pid, "price": 2.0, "name": name, "inventory": inventory, "_fivetran_deleted": deleted,
+            "_fivetran_synced": synced}
+
+
+def test_product_history_is_the_same_in_one_run_or_several(spark, tmp_path):
+    rows = [product(utc(2001, 6, 1)), product(utc(2001, 6, 1)),                    # landed twice
+            product(utc(2001, 6, 1, 12)),                                         # nothing changed
+            product(utc(2001, 6, 2), inventory=None), product(utc(2001, 6, 3), inventory=None),
+            product(utc(2001, 7, 1), deleted=True), product(utc(2001, 7, 2), deleted=True),
+            product(utc(2001, 7, 3), inventory=None),                             # back again
+            product(utc(2001, 6, 15), pid="p2", deleted=True), product(utc(2001, 7, 2), pid="p3", name="x")]
+    want = [("p1", 5, datetime(2001, 6, 1), datetime(2001, 6, 2), False),
+            ("p1", None, datetime(2001, 6, 2), datetime(2001, 7, 1), False),
+            ("p1", None, datetime(2001, 7, 3), None, True), ("p3", 5, datetime(2001, 7, 2), None, True)]
+    for name, ends in (("once", [8]), ("often", [(1), 2, 3, 5, 8])):
+        for day, end in enumerate(ends):
+            until = utc(2001, 7, 31) if end == 8 else utc(2001, 6, end)
+            land = str(tmp_path / f"{name}{day}")
+            write_landing(spark, land, {"shop_products": [r for r in rows if r["_fivetran_synced"] <= until]})
+            history = jobs.dim_products_history(spark, land, str(tmp_path / name))
+        got = history.orderBy("product_id", "valid_from").collect()
+        assert [(r.product_id, r.inventory, r.valid_from, r.valid_to, r.is_current) for r in got] == want
+
+
 def test_item_fact_run_writes_only_new_lines(spark, folders):
     from shoplake.sources.tables import BatchLog
     land1, land2, store = folders

@@ -113,11 +113,35 @@ def test_planted_faults_are_found(spark, tmp_path):
         jobs.run_data_tests(spark, land)
 
 
+@pytest.mark.parametrize("scale", SCALES)
+def test_parts_of_the_inventory_report_agree_with_it(spark, scale, tmp_path):
+    report = jobs.inventory_report(spark, data_dir(scale), store_root=str(tmp_path))
+    for part in (jobs.inventory_turnover(spark, data_dir(scale)), jobs.demand_forecast(spark, data_dir(scale))):
+        of_report = report.select(*part.columns).distinct()       # several budget rows repeat a product
+        assert of_report.exceptAll(part.distinct()).count() == part.distinct().exceptAll(of_report).count() == 0
+    stored = TableStore(spark, str(tmp_path)).read("tests/negative_stock").first()
+    failing = jobs.negative_stock_check(spark, data_dir(scale), store_root=str(tmp_path)).count()
+    assert (stored.failures, stored.passed) == (failing, failing == 0)
+
+
+def test_a_build_with_a_failed_data_test_stores_the_outcomes_and_fails(spark, tmp_path):
+    from tests.landing_rows import utc, write_landing
+    land, store = str(tmp_path / "land"), str(tmp_path / "store")
+    # A made-up product with negative stock.
+    write_landing(spark, land, {"shop_products": [{"product_id": "p", "name": "n", "price": 1.0, "inventory": -3,
+                                                   "_fivetran_synced": utc(2001, 7, 30)}]})
+    with pytest.raises(AssertionError, match="no_negative_stock"):
+        jobs.full_build(spark, land, store_root=store)
+    failed = TableStore(spark, store).read("tests/quality_summary").where("not passed").collect()
+    assert {(r.model, r.failures) for r in failed} == {("products", 1), ("inventory_report", 1)}
+
+
 def test_full_build_publishes_every_layer(spark, tmp_path):
     loc, store = data_dir("sf0.01"), str(tmp_path / "store")
-    manifest = {r.table: r.row_count for r in jobs.full_build(spark, loc, store_root=store).collect()}
+    manifest = {r.table: r.row_count for r in jobs.build_tables(spark, loc, store_root=store).collect()}
     for name in ("staging/orders", "gold/dim_users", "gold/fact_orders", "gold/fact_order_items",
-                 "gold/fact_events", "gold/rpt_inventory", "gold/rpt_promotions", "gold/rpt_customers"):
+                 "gold/fact_events", "gold/rpt_inventory", "gold/rpt_promotions", "gold/rpt_customers",
+                 "gold/dim_products_history"):
         assert manifest[name] > 0
     assert manifest["tests/quality_summary"] == 26
     assert sum(1 for k in manifest if k.startswith("tests/") and k.count("/") == 3) == 26

@@ -39,6 +39,20 @@ def test_plan_stays_in_the_jvm_with_equi_joins(spark, name, capsys):
         assert op not in plan, f"{name} plan contains {op}"
 
 
+def test_promotion_report_reads_the_orders_once(spark, tmp_path, capsys):
+    """Every part of the report starts from the stored promotion orders, so one job alone scans the landed ones."""
+    from shoplake.plans import promotions
+    from shoplake.sources.tables import TableStore
+    b = jobs.Build(spark, data_dir("sf0.01"))
+    jobs.promo_report(spark, data_dir("sf0.01"), store_root=str(tmp_path))
+    stored = TableStore(spark, str(tmp_path)).read("silver/promo_orders")
+    assert stored.exceptAll(promotions.promo_order_rows(b.orders())).count() == 0
+    plan = physical_plan(promotions.promo_report(
+        promotions.promo_orders(stored, b.promos()), b.users(),
+        promotions.promo_product_mix(stored, b.line_fact(), b.products()), b.clock.as_of, b.clock.run_ts), capsys)
+    assert "silver/promo_orders" in plan and "shop_orders.parquet" not in plan
+
+
 def test_windowed_report_pushes_the_window_into_the_scan(spark, capsys):
     plan = physical_plan(jobs.demand_daily(spark, data_dir("sf0.01")), capsys)
     assert "GreaterThanOrEqual(created_at" in plan

@@ -11,7 +11,8 @@ from shoplake import jobs
 from shoplake.operators.latest import latest_per_key
 from shoplake.plans import clickstream, sales, staging, star
 from shoplake.sources.tables import PartitionedTable, TableStore
-from shoplake.streaming.pipelines import upsert_latest
+from shoplake.streaming.pipelines import (daily_sales_state, merge_daily_sales, merge_sessions, session_state,
+                                          upsert_latest)
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
 
@@ -59,6 +60,24 @@ def test_daily_sales_restart_does_not_double_count(spark, tmp_path, source):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_a_batch_that_comes_again_adds_no_sales(spark, tmp_path, source):
+    store, orders = TableStore(spark, str(tmp_path)), jobs.Build(spark, source).land.orders
+    merge_daily_sales(store, orders, 0)
+    merge_daily_sales(store, orders.limit(100), 1)
+    before = spark_rows(daily_sales_state(store))
+    merge_daily_sales(store, orders.limit(100), 1)
+    assert spark_rows(daily_sales_state(store)) == before
+
+
+def test_a_batch_of_events_that_comes_again_changes_no_session(spark, tmp_path, source):
+    store, events = TableStore(spark, str(tmp_path)), jobs.Build(spark, source).land.events
+    halves = events.where("hash(event_id) % 2 = 0"), events.where("hash(event_id) % 2 != 0 OR event_id IS NULL")
+    for batch_id, half in enumerate((*halves, halves[1])):
+        merge_sessions(store, half, batch_id)
+    want = clickstream.session_summary(jobs.Build(spark, source).events())
+    assert_same_rows(spark_rows(session_state(store)), spark_rows(want))
+
+
 def test_session_activity_equals_batch_summary(spark, tmp_path, source):
     split_landing(source, "shop_events", str(tmp_path / "land"), parts=3)
     got = jobs.stream_session_activity(spark, str(tmp_path / "land"), str(tmp_path / "store"),
