@@ -7,11 +7,10 @@ sets are similar (Jaccard).
 
 1. Documents with the same set are one node.
 2. Bands of registers put likely neighbours into one bucket.
-3. In rounds, every bucket compares its nodes with two of them, chosen anew each time, and only
-   across components found so far.  The registers of a pair give the most likely
-   similarity; pairs that may reach the threshold are verified on their whole sets.  Work per
-   round grows with the number of nodes, never with the square of a bucket.
-4. Rounds end when two in a row find no further link.
+3. In small buckets all pairs are compared: the registers give their most likely similarity, and pairs that may
+   reach the threshold are verified on their whole sets.
+4. Crowded buckets (near copies of one text, or texts from one template) are searched as groups by
+   ``signature_tree``, which compares whole sets too and makes no pair rows.
 
 Similar documents share a band with probability over 0.99999 at the threshold.
 """
@@ -26,7 +25,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.llm.components import shared_buckets
 from shoplake.llm.corpus import read_table, stored
+from shoplake.llm.signature_tree import connect
 from shoplake.llm.textblocks import mix64, shingle_hashes, text_blocks
 
 BAND_REGISTERS, BANDS = 6, 40
@@ -35,8 +36,8 @@ BASE, RATE = 1.001, 20.0
 THRESHOLD_PERCENT = 80
 #: Pairs are verified from so many standard errors below the threshold.
 SPARED_ERRORS = 4.5
-#: The search ends after so many rounds in a row without a link.
-IDLE_ROUNDS = 2
+#: Nodes in a bucket whose pairs are compared one by one.
+SMALL_BUCKET = 8
 FACTORS = np.random.default_rng(11).integers(0, 1 << 31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -161,50 +162,19 @@ def are_similar(percent: int):
     return test
 
 
-def hub_pairs(members: DataFrame, labels: DataFrame, round_no: int, percent: int) -> DataFrame:
-    """Pairs (a < b) of nodes with two nodes of their bucket that lie in other components.
+def pairs_within(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a < b) of nodes that share one of these small buckets.
 
     Sets whose sizes differ too much to be similar make no pair.
     """
-    placed = members.join(labels, "node")
-    spot: Column = F.struct("node", "label", "n_shingles")
-    # At first a node leads all its buckets, which repeats pairs; later each bucket chooses for itself.
-    turn = F.xxhash64("node", F.lit(round_no), *(["bucket"] if round_no else []))
-    hubs = (placed.groupBy("bucket")
-            .agg(F.min_by(spot, turn).alias("first"), F.max_by(spot, turn).alias("second"),
-                 F.min("label").alias("low"), F.max("label").alias("high"))
-            .where(F.col("low") < F.col("high"))
-            .select("bucket", F.explode(F.array("first", "second")).alias("hub")))
-    fits = (100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles"))
-    return (placed.join(hubs, "bucket").where((F.col("label") != F.col("hub.label")) & fits)
-            .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct())
-
-
-def merged(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """``labels`` (node, label) after joining the components that ``links`` (a, b) connect.
-
-    Linked labels are contracted: each moves to the least label beside it, then on along the moves
-    of that one, until no link joins two labels.  Every step is stored, so plans stay short.
-    """
-    def relabelled(links: DataFrame, names: DataFrame) -> DataFrame:
-        x, y = (names.select(F.col("node").alias(end), F.col("label").alias(to)) for end, to in (("a", "x"), ("b", "y")))
-        return (links.join(x, "a").join(y, "b").where(F.col("x") != F.col("y"))
-                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
-
-    between = stored(relabelled(links, labels), "component-links")
-    while not between.isEmpty():
-        moves = (between.union(between.select("b", "a")).groupBy(F.col("a").alias("node"))
-                 .agg(F.min("b").alias("next")).select("node", F.least("node", "next").alias("label")))
-        for _ in range(2):
-            moves = stored(moves, "moves")
-            onward = moves.select(F.col("node").alias("label"), F.col("label").alias("further"))
-            moves = moves.join(onward, "label").select("node", F.col("further").alias("label"))
-        moves = stored(moves, "moves")
-        target = moves.select(F.col("node").alias("label"), F.col("label").alias("target"))
-        labels = stored(labels.join(target, "label", "left").select("node", F.coalesce("target", "label").alias("label")),
-                        "components")
-        between = stored(relabelled(between, moves), "component-links")
-    return labels
+    spots = members.groupBy("bucket").agg(F.collect_list(F.struct("node", "n_shingles")).alias("spots"))
+
+    def partners(x: Column) -> Column:
+        fits = F.filter("spots", lambda y: (y["node"] > x["node"]) & (
+            100 * F.least(x["n_shingles"], y["n_shingles"]) >= percent * F.greatest(x["n_shingles"], y["n_shingles"])))
+        return F.transform(fits, lambda y: F.struct(x["node"].alias("a"), y["node"].alias("b")))
+
+    return spots.select(F.explode(F.flatten(F.transform("spots", partners))).alias("pair")).select("pair.*").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -213,35 +183,28 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = THRESHOLD_PE
     Words are runs without white space, A-Z in lower case; a shingle is ``width`` words, or all words of a
     shorter text.  Documents are linked when 100 * intersection >= ``percent`` * union of their
     sets.  ``component_id`` is the least doc_id that links reach, and that document is kept.
-    Texts without words (null and empty ones too) are linked with nothing.  An empty table gives none.
+    Texts without words (null and empty ones too) and rows without a doc_id are linked with nothing.
+    Repeated rows give their row again.  An empty table gives none; other columns are not looked at.
     """
     sketches = stored(described(docs, width), "sketches")
-    heads = (sketches.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("node").alias("node")))
-    different = sketches.join(heads.select("node"), "node", "left_semi")
-    all_members = buckets(different.where(F.col("set_key").isNotNull()))
-    crowded = all_members.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
-    members = stored(all_members.join(crowded, "bucket"), "buckets")
+    named = sketches.where(F.col("set_key").isNotNull() & F.col("node").isNotNull())
+    heads = stored(named.groupBy("set_key").agg(F.min("node").alias("node"), F.first("n_shingles").alias("n_shingles"),
+                                                F.first("registers").alias("registers")), "heads")
+    members = stored(shared_buckets(buckets(heads)), "buckets")
     nodes = stored(members.select("node").distinct(), "nodes")
-    sets = stored(described(docs.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), width, True),
-                  "sets")
-
-    labels = nodes.withColumn("label", F.col("node"))
-    tried: DataFrame | None = None
-    round_no = idle = 0
-    while idle < IDLE_ROUNDS:
-        pairs = hub_pairs(members, labels, round_no, percent)
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
-        likely = stored(compare(pairs, sets, "registers", may_be_similar(percent)), "likely")
-        links = stored(compare(likely, sets, "shingles", are_similar(percent)), "links")
-        idle = idle + 1 if links.isEmpty() else 0
-        if not idle:
-            labels = merged(labels, links)
-        tried = pairs if tried is None else tried.union(pairs)
-        round_no += 1
+    sets = stored(described(docs.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), width, True)
+                  .dropDuplicates(["node"]), "sets")
+
+    crowded = F.col("count") > SMALL_BUCKET
+    pairs = stored(pairs_within(members.where(~crowded), percent), "pairs")
+    likely = stored(compare(pairs, sets, "registers", may_be_similar(percent)), "likely")
+    links = compare(likely, sets, "shingles", are_similar(percent))
+    labels = connect(members.where(crowded).select("leader", "node").distinct(), sets, links, percent)
 
     component = heads.join(labels, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))
     return (sketches.select("node", "n_shingles", "set_key").join(component, "set_key", "left")
-            .select(F.col("node").alias("doc_id"), "n_shingles", F.coalesce("component", "node").alias("component_id"))
+            .select(F.col("node").alias("doc_id"), "n_shingles",
+                    F.when(F.col("node").isNotNull(), F.coalesce("component", "node")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
