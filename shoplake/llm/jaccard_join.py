@@ -10,19 +10,17 @@ next class is dealt into the parts of that class as well, since its partners may
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.components import shared_buckets
+from shoplake.llm.components import bucket_members, rows_of, shared_buckets
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.signature_tree import connect
-from shoplake.llm.textblocks import mix64, shingle_hashes, text_blocks
+from shoplake.llm.textblocks import mix64, of_sets
 
 CLASS_GROWTH = 1.4
 
@@ -58,50 +56,12 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 def described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """node (doc_id), n_shingles, set_key and part keys of every row."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for block in text_blocks(batch.column("text")):
-                hashes, first = shingle_hashes(block, width)
-                for i in range(block.last - block.first):
-                    shingles = np.unique(hashes[first[i]:first[i + 1]])
-                    rows.append((len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None,
-                                 part_keys(shingles, percent).tobytes()))
-            n, keys, parts = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(keys, pa.binary()),
-                                              pa.array(parts, pa.binary())], ["node", "n_shingles", "set_key", "parts"])
+    def describe(shingles: np.ndarray) -> tuple:
+        if not len(shingles):
+            return 0, None, b""
+        return len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(), part_keys(shingles, percent).tobytes()
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"node {kind}, n_shingles long, set_key binary, parts binary")
-
-
-def part_members(sets: DataFrame) -> DataFrame:
-    """bucket and node for every part of every set."""
-
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data = batch.column("parts").to_pylist()
-            rows = np.repeat(np.arange(len(data)), [len(x) // 8 for x in data])
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(b"".join(data), np.int64)),
-                                              batch.column("node").take(pa.array(rows))], ["bucket", "node"])
-
-    return sets.select("node", "parts").mapInArrow(parts, f"bucket long, node {sets.schema['node'].dataType.simpleString()}")
-
-
-def whole_sets(docs: DataFrame, width: int) -> DataFrame:
-    """node (doc_id), n_shingles and the sorted shingles (64-bit integers) of every row."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                hashes, first = shingle_hashes(block, width)
-                sets = [np.unique(hashes[a:b]) for a, b in zip(first[:-1], first[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(block.first, len(sets)), pa.array(list(map(len, sets)), pa.int64()),
-                     pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "n_shingles", "shingles"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(describe, f"node {kind}, n_shingles long, shingles binary")
+    return of_sets(docs, width, describe, {"n_shingles": "long", "set_key": "binary", "keys": "binary"})
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -114,10 +74,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     """
     sets = stored(described(docs, width, percent), "sets")
     named = sets.where(F.col("set_key").isNotNull() & F.col("node").isNotNull())
-    heads = stored(named.groupBy("set_key").agg(F.min("node").alias("node"), F.first("parts").alias("parts")), "heads")
-    groups = stored(shared_buckets(part_members(heads)).select("leader", "node").distinct(), "groups")
-    alike = groups.select(F.col("node").alias("doc_id")).distinct()
-    shingles = stored(whole_sets(docs.join(alike, "doc_id", "left_semi"), width).dropDuplicates(["node"]), "shingles")
+    heads = stored(named.groupBy("set_key").agg(F.min("node").alias("node"), F.first("keys").alias("keys")), "heads")
+    groups = stored(shared_buckets(bucket_members(heads)).select("leader", "node").distinct(), "groups")
+    alike = groups.select("node").distinct()
+    shingles = stored(of_sets(rows_of(docs, alike), width, lambda x: (len(x), x.tobytes()),
+                              {"n_shingles": "long", "shingles": "binary"}), "shingles")
     labels = connect(groups, shingles, None, percent)
     component = heads.join(labels, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))
     return (sets.join(component, "set_key", "left")

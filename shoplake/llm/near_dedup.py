@@ -25,10 +25,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.components import shared_buckets
+from shoplake.llm.components import bucket_members, rows_of, shared_buckets
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.signature_tree import connect
-from shoplake.llm.textblocks import mix64, shingle_hashes, text_blocks
+from shoplake.llm.textblocks import mix64, of_sets
 
 BAND_REGISTERS, BANDS = 6, 40
 REGISTERS = BAND_REGISTERS * BANDS
@@ -73,53 +73,29 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.nda
     return (low + high) / 2
 
 
-def described(docs: DataFrame, width: int, whole_sets: bool = False) -> DataFrame:
-    """node (doc_id), n_shingles, set_key and registers of every row, and on request its sorted shingles."""
+def band_keys(registers: np.ndarray) -> np.ndarray:
+    """A key for every band of a sketch."""
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for part in registers.reshape(BANDS, BAND_REGISTERS).T.astype(np.uint64):
+        keys = mix64(keys * np.uint64(65537) + part)
+    return keys
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for block in text_blocks(batch.column("text")):
-                hashes, first = shingle_hashes(block, width)
-                for i in range(block.last - block.first):
-                    shingles = np.unique(hashes[first[i]:first[i + 1]])
-                    if len(shingles):
-                        data = shingles.tobytes()
-                        rows.append((len(shingles), blake2b(data, digest_size=16).digest(),
-                                     sketch(shingles).tobytes(), data if whole_sets else None))
-                    else:
-                        rows.append((0, None, None, None))
-            n, keys, registers, sets = zip(*rows) if rows else ((), (), (), ())
-            columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(keys, pa.binary()),
-                       pa.array(registers, pa.binary()), pa.array(sets, pa.binary())]
-            names = ["node", "n_shingles", "set_key", "registers", "shingles"]
-            yield pa.RecordBatch.from_arrays(columns[:4 + whole_sets], names[:4 + whole_sets])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, f"node {kind}, n_shingles long, set_key binary, registers binary"
-                  + ", shingles binary" * whole_sets)
-
-
-def buckets(sketches: DataFrame) -> DataFrame:
-    """bucket, node and n_shingles for every band of every sketch."""
-
-    def bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.num_rows
-            registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), np.uint16)
-            parts = registers.reshape(n, BANDS, BAND_REGISTERS).astype(np.uint64)
-            keys = np.tile(np.arange(BANDS, dtype=np.uint64), (n, 1))
-            for i in range(BAND_REGISTERS):
-                keys = mix64(keys * np.uint64(65537) + parts[:, :, i])
-            rows = pa.array(np.repeat(np.arange(n), BANDS))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), batch.column("node").take(rows),
-                 batch.column("n_shingles").take(rows)], ["bucket", "node", "n_shingles"])
-
-    kind = sketches.schema["node"].dataType.simpleString()
-    return sketches.select("node", "n_shingles", "registers").mapInArrow(
-        bands, f"bucket long, node {kind}, n_shingles long")
+
+def described(docs: DataFrame, width: int) -> DataFrame:
+    """node (doc_id), n_shingles, set_key and band keys of every row."""
+
+    def describe(shingles: np.ndarray) -> tuple:
+        if not len(shingles):
+            return 0, None, None
+        return len(shingles), blake2b(shingles.tobytes(), digest_size=16).digest(), band_keys(sketch(shingles)).tobytes()
+
+    return of_sets(docs, width, describe, {"n_shingles": "long", "set_key": "binary", "keys": "binary"})
+
+
+def whole_sets(docs: DataFrame, width: int) -> DataFrame:
+    """node (doc_id), n_shingles, registers and sorted shingles of every row with words."""
+    return of_sets(docs, width, lambda x: (len(x), sketch(x).tobytes() if len(x) else None, x.tobytes()),
+                   {"n_shingles": "long", "registers": "binary", "shingles": "binary"}).where(F.col("n_shingles") > 0)
 
 
 def compare(pairs: DataFrame, nodes: DataFrame, column: str, test) -> DataFrame:
@@ -162,19 +138,13 @@ def are_similar(percent: int):
     return test
 
 
-def pairs_within(members: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a < b) of nodes that share one of these small buckets.
-
-    Sets whose sizes differ too much to be similar make no pair.
-    """
-    spots = members.groupBy("bucket").agg(F.collect_list(F.struct("node", "n_shingles")).alias("spots"))
-
+def pairs_within(members: DataFrame) -> DataFrame:
+    """All pairs (a < b) of nodes that share one of these small buckets."""
     def partners(x: Column) -> Column:
-        fits = F.filter("spots", lambda y: (y["node"] > x["node"]) & (
-            100 * F.least(x["n_shingles"], y["n_shingles"]) >= percent * F.greatest(x["n_shingles"], y["n_shingles"])))
-        return F.transform(fits, lambda y: F.struct(x["node"].alias("a"), y["node"].alias("b")))
+        return F.transform(F.filter("nodes", lambda y: y > x), lambda y: F.struct(x.alias("a"), y.alias("b")))
 
-    return spots.select(F.explode(F.flatten(F.transform("spots", partners))).alias("pair")).select("pair.*").distinct()
+    nodes = members.groupBy("bucket").agg(F.collect_list("node").alias("nodes"))
+    return nodes.select(F.explode(F.flatten(F.transform("nodes", partners))).alias("pair")).select("pair.*").distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -188,15 +158,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = THRESHOLD_PE
     """
     sketches = stored(described(docs, width), "sketches")
     named = sketches.where(F.col("set_key").isNotNull() & F.col("node").isNotNull())
-    heads = stored(named.groupBy("set_key").agg(F.min("node").alias("node"), F.first("n_shingles").alias("n_shingles"),
-                                                F.first("registers").alias("registers")), "heads")
-    members = stored(shared_buckets(buckets(heads)), "buckets")
-    nodes = stored(members.select("node").distinct(), "nodes")
-    sets = stored(described(docs.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi"), width, True)
-                  .dropDuplicates(["node"]), "sets")
+    heads = stored(named.groupBy("set_key").agg(F.min("node").alias("node"), F.first("keys").alias("keys")), "heads")
+    members = stored(shared_buckets(bucket_members(heads)), "buckets")
+    sets = stored(whole_sets(rows_of(docs, members.select("node").distinct()), width), "sets")
 
     crowded = F.col("count") > SMALL_BUCKET
-    pairs = stored(pairs_within(members.where(~crowded), percent), "pairs")
+    pairs = stored(pairs_within(members.where(~crowded)), "pairs")
     likely = stored(compare(pairs, sets, "registers", may_be_similar(percent)), "likely")
     links = compare(likely, sets, "shingles", are_similar(percent))
     labels = connect(members.where(crowded).select("leader", "node").distinct(), sets, links, percent)

@@ -162,11 +162,11 @@ def connect(groups: DataFrame, sets: DataFrame, links: DataFrame | None, percent
     leads = F.col("node") == F.col("leader")
     rows = placed.select("leader", "node", leads.alias("first"), F.explode(
         F.when(leads, F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).otherwise(F.array(own))).alias("part"))
-    shingles = sets.select("node", "shingles")
+    shingles = sets.select("node", "shingles").hint("merge")
     found = search(rows.join(shingles, "node").select(F.xxhash64("leader", "part").alias("block"), "first", "node",
                                                       F.col("node").alias("label"), "shingles"), percent)
     found = stored(found if links is None else found.union(links), "links")
-    labels = merged(sets.select("node", F.col("node").alias("label")), found)
+    labels = merged(sets.select("node").distinct().withColumn("label", F.col("node")), found)
 
     # Groups of several blocks: what is outside the largest component meets all blocks.
     split = stored(placed.where(F.col("parts") > 1).join(labels, "node").select("leader", "node", "cost", "label", "parts"),

@@ -7,12 +7,13 @@ numpy can work on many short texts (or one very long text) at once in bounded me
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 BLOCK_BYTES = 1 << 20
 
@@ -135,3 +136,23 @@ def shingle_hashes(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray
             value = (value * _BASE + w + 1) % (1 << 64)
         out[k] = mix64(np.array([value ^ _BASE], dtype=np.uint64))[0]
     return out, out_first
+
+
+def of_sets(docs: DataFrame, width: int, describe: Callable[[np.ndarray], tuple], columns: dict[str, str]) -> DataFrame:
+    """node (doc_id) and what ``describe`` says of the sorted distinct ``width``-word shingles of every row.
+
+    ``columns`` gives the name and type (long or binary) of each value.  Rows are handed on block by block.
+    """
+    kinds = {"long": pa.int64(), "binary": pa.binary()}
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                hashes, first = shingle_hashes(block, width)
+                found = [describe(np.unique(hashes[a:b])) for a, b in zip(first[:-1], first[1:])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(block.first, len(found)),
+                     *(pa.array(x, kinds[kind]) for x, kind in zip(zip(*found), columns.values()))], ["node", *columns])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        rows, ", ".join([f"node {docs.schema['doc_id'].dataType.simpleString()}", *map(" ".join, columns.items())]))
