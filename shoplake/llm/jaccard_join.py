@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoplake.llm.components import bucket_members, rows_of, shared_buckets
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.signature_tree import connect
-from shoplake.llm.textblocks import mix64, of_sets
+from shoplake.llm.textblocks import mix64, of_sets, shingles_of
 
 CLASS_GROWTH = 1.4
 
@@ -77,9 +77,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     heads = stored(named.groupBy("set_key").agg(F.min("node").alias("node"), F.first("keys").alias("keys")), "heads")
     groups = stored(shared_buckets(bucket_members(heads)).select("leader", "node").distinct(), "groups")
     alike = groups.select("node").distinct()
-    shingles = stored(of_sets(rows_of(docs, alike), width, lambda x: (len(x), x.tobytes()),
-                              {"n_shingles": "long", "shingles": "binary"}), "shingles")
-    labels = connect(groups, shingles, None, percent)
+    # Texts take less room on their way than the shingles that are made of them.
+    texts = rows_of(docs, alike).select(F.col("doc_id").alias("node"), (F.length("text") / 6).cast("long").alias("size"),
+                                        F.col("text").alias("data"))
+    labels = connect(groups, stored(texts, "texts"), None, percent, lambda text: shingles_of(text, width))
     component = heads.join(labels, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))
     return (sets.join(component, "set_key", "left")
             .select(F.col("node").alias("doc_id"), "n_shingles",

@@ -166,7 +166,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = THRESHOLD_PE
     pairs = stored(pairs_within(members.where(~crowded)), "pairs")
     likely = stored(compare(pairs, sets, "registers", may_be_similar(percent)), "likely")
     links = compare(likely, sets, "shingles", are_similar(percent))
-    labels = connect(members.where(crowded).select("leader", "node").distinct(), sets, links, percent)
+    labels = connect(members.where(crowded).select("leader", "node").distinct(),
+                     sets.select("node", F.col("n_shingles").alias("size"), F.col("shingles").alias("data")), links, percent)
 
     component = heads.join(labels, "node", "left").select("set_key", F.coalesce("label", "node").alias("component"))
     return (sketches.select("node", "n_shingles", "set_key").join(component, "set_key", "left")

@@ -12,7 +12,8 @@ lost, and no task holds more than two blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +118,8 @@ def spanning_links(sets: list[np.ndarray], labels: np.ndarray, percent: int) ->
     return links
 
 
-def search(rows: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) between the nodes of each ``block``; rows have block, first (the leader's), node, label, shingles."""
+def search(rows: DataFrame, percent: int, read: Callable[[Any], np.ndarray]) -> DataFrame:
+    """Links (a, b) between the nodes of each ``block``; rows have block, first (the leader's), node, label, data."""
     kind = rows.schema["node"].dataType.simpleString()
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,28 +133,34 @@ def search(rows: DataFrame, percent: int) -> DataFrame:
                                               ["a", "b"])
 
         for batch in batches:
-            for name, node, label, data in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "label", "shingles"))):
+            for name, node, label, data in zip(*(batch.column(c).to_pylist() for c in ("block", "node", "label", "data"))):
                 if name != block and nodes:
                     yield found()
                     nodes, labels, sets = [], [], []
                 block = name
                 nodes.append(node)
                 labels.append(label)
-                sets.append(np.frombuffer(data, np.uint64))
+                sets.append(read(data))
         if nodes:
             yield found()
 
     return (rows.repartition("block").sortWithinPartitions("block", F.desc("first"), "node")
-            .select("block", "node", "label", "shingles").mapInArrow(links, f"a {kind}, b {kind}"))
+            .select("block", "node", "label", "data").mapInArrow(links, f"a {kind}, b {kind}"))
 
 
-def connect(groups: DataFrame, sets: DataFrame, links: DataFrame | None, percent: int) -> DataFrame:
+def shingles_in(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint64)
+
+
+def connect(groups: DataFrame, sets: DataFrame, links: DataFrame | None, percent: int,
+            read: Callable[[Any], np.ndarray] = shingles_in) -> DataFrame:
     """node and label of all ``sets``: the least node that links between similar sets reach.
 
     ``groups`` (leader, node; the leader is a member too) name the pairs to search: those with a common leader.
-    ``sets`` has node, n_shingles and the sorted shingles; ``links`` (a, b) are known already.
+    ``sets`` has node, size (about how many shingles) and data, from which ``read`` gives the sorted shingles;
+    ``links`` (a, b) are known already.
     """
-    cost = F.col("n_shingles") + SET_COST
+    cost = F.col("size") + SET_COST
     sizes = sets.select("node", cost.alias("cost"))
     members = stored(groups.join(sizes, "node"), "groups")
     parts = F.ceil(F.sum("cost") / BLOCK_SHINGLES)
@@ -162,9 +169,9 @@ def connect(groups: DataFrame, sets: DataFrame, links: DataFrame | None, percent
     leads = F.col("node") == F.col("leader")
     rows = placed.select("leader", "node", leads.alias("first"), F.explode(
         F.when(leads, F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).otherwise(F.array(own))).alias("part"))
-    shingles = sets.select("node", "shingles").hint("merge")
-    found = search(rows.join(shingles, "node").select(F.xxhash64("leader", "part").alias("block"), "first", "node",
-                                                      F.col("node").alias("label"), "shingles"), percent)
+    data = sets.select("node", "data").hint("merge")
+    found = search(rows.join(data, "node").select(F.xxhash64("leader", "part").alias("block"), "first", "node",
+                                                  F.col("node").alias("label"), "data"), percent, read)
     found = stored(found if links is None else found.union(links), "links")
     labels = merged(sets.select("node").distinct().withColumn("label", F.col("node")), found)
 
@@ -186,4 +193,4 @@ def connect(groups: DataFrame, sets: DataFrame, links: DataFrame | None, percent
     pairs = (spread(split, own, "rests", "part", "rest")
              .union(spread(split.where(F.col("label") != F.col("main")),
                            F.pmod(F.xxhash64("node"), F.col("rests")), "parts", "rest", "part")))
-    return merged(labels, stored(search(pairs.join(shingles, "node"), percent), "links"))
+    return merged(labels, stored(search(pairs.join(data, "node"), percent, read), "links"))

@@ -138,6 +138,11 @@ def shingle_hashes(block: TextBlock, width: int) -> tuple[np.ndarray, np.ndarray
     return out, out_first
 
 
+def shingles_of(text: str | None, width: int) -> np.ndarray:
+    """The sorted distinct shingle hashes of one text."""
+    return np.concatenate([np.unique(shingle_hashes(block, width)[0]) for block in text_blocks(pa.array([text], pa.string()))])
+
+
 def of_sets(docs: DataFrame, width: int, describe: Callable[[np.ndarray], tuple], columns: dict[str, str]) -> DataFrame:
     """node (doc_id) and what ``describe`` says of the sorted distinct ``width``-word shingles of every row.
 
