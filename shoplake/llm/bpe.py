@@ -59,13 +59,18 @@ class Remembered(dict):
         return ids
 
 
+def split_before_spaces(text: str) -> list[str]:
+    """The first piece of a text, and each piece after a space that follows text (without that space)."""
+    return SPACE_AFTER_TEXT.split(text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
+
+
 def encode_by_spaces(text: str, first: Callable[[str], bytes], spaced: Remembered) -> bytes:
     """Ids of a whole text, from those of its first piece and of each piece after a space.
 
     No token crosses from text to a following space, so what stands between such borders
     is encoded by itself.
     """
-    head, *words = SPACE_AFTER_TEXT.split(text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
+    head, *words = split_before_spaces(text)
     return b"".join([first(head), *map(spaced.__getitem__, words)])
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplake.session import scratch_location
 
@@ -24,8 +25,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(where)
 
 
+def chosen(column: str, share: float) -> Column:
+    """True for about this share of the values of a column, however small, by their hash."""
+    return F.xxhash64(column).cast("double") / 2.0 ** 64 + 0.5 < share
+
+
 def held_out(doc_id):
     """True for the quarter of the documents that no model may learn from."""
-    from pyspark.sql import functions as F
-
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import read_table
+from shoplake.llm.corpus import chosen, read_table
 
 #: Pages that the weights are learned from, at most about so many.
 TRAINING_PAGES = 20_000
@@ -28,12 +28,13 @@ STRONGEST = 4.0
 
 PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(?!svg[^>]*/>)(script|style|title|textarea|template|noscript|iframe|svg|select|button)(?=[\s/>])[^>]*+>"
+    r".*?(?:</\1\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*+"|'[^']*+'|[^>"'])*+)>"""
     r"|<[!?/][^>]*+>"
     r"|(?P<text>[^<]++|<)", re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strong sub sup "
+INLINE = set("a abbr b bdi bdo big cite code del dfn em font i img ins kbd mark q s samp small span strong sub sup "
              "time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that say nothing about what they hold; their classes may.
@@ -99,7 +100,7 @@ def learn_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, flo
     marked = pages.where(F.regexp_count("html", F.lit(r"(?i)<(article|main)\b")) == 1)
     share = most / max(1, pages.count())
     if share < 1:
-        marked = marked.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        marked = marked.where(chosen("page_id", share))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()

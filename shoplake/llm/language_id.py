@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.bytegrams import ORDER, byte_grams, find, row_sums, shorter
-from shoplake.llm.corpus import held_out, read_table
+from shoplake.llm.corpus import chosen, held_out, read_table
 from shoplake.llm.textblocks import text_blocks
 
 #: Documents that the trees are grown from, at most about so many.
@@ -101,7 +101,7 @@ def grow_trees(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> ContextTrees
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     share = most / max(1, labelled.select("lang").count())
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        labelled = labelled.where(chosen("doc_id", share))
     counts = gram_counts(labelled).toPandas()
     return ContextTrees(counts) if len(counts) else None
 

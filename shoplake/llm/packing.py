@@ -14,15 +14,18 @@ no group grows with a source or a cluster.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import encode_documents, tokenizer_file
+from shoplake.llm.bpe import tokenizer_file
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.exact_dedup import normalised
+from shoplake.llm.token_files import library_encoder
 
 SEQUENCE_TOKENS = 2048
 #: Pieces that one task packs together, on average.
@@ -76,16 +79,25 @@ def pack(sizes: np.ndarray, sources: np.ndarray, clusters: np.ndarray, capacity:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece of every document with its place: doc_id, piece, n_tokens, sequence, position.
 
-    Tokens are the ids that ``encode_documents`` gives with the ``tokenizer`` file.  A longer document
+    Tokens are the ids that the tokenizers library gives with the ``tokenizer`` file.  A longer document
     is cut into pieces of ``capacity`` ids and a rest; the pieces count as one duplicate cluster.  ``sequence`` names the bin and
     ``position`` is the piece's first token in it.  Null and empty texts are one piece of no tokens;
     a null source is a source of its own.  Texts that are equal but for white space are one cluster.
+    Repeated rows and null ids are packed like others.  An empty table gives none.
     """
-    # The encoder hands doc_id on as it is, so source and cluster travel with it and need no join.
-    row = F.struct("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
-                   F.xxhash64(normalised(F.col("text"))).alias("cluster"))
-    sized = (encode_documents(docs.select(row.alias("doc_id"), "text"), tokenizer)
-             .select("doc_id.*", (F.length("ids") / 4).cast("int").alias("total")))
+    shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = library_encoder(shared.value)
+        for batch in batches:
+            total = pa.array([len(ids) // 4 for ids in encode(batch.column("text"))], pa.int32())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "cluster")), total],
+                                             ["doc_id", "source", "cluster", "total"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    sized = docs.select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
+                        F.xxhash64(normalised(F.col("text"))).alias("cluster"), "text").mapInArrow(
+        count, f"doc_id {kind}, source string, cluster long, total int")
     last = F.greatest(F.ceil(F.col("total") / capacity).cast("int") - 1, F.lit(0))
     pieces = stored(
         sized.select("*", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
@@ -93,17 +105,22 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
                 F.least(F.lit(capacity), F.col("total") - F.col("piece") * capacity).alias("n_tokens")), "pieces")
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
-    def place(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n_tokens", "doc_id", "piece"], ascending=[False, True, True])
-        bins = pack(rows["n_tokens"].to_numpy(np.int64), pd.factorize(rows["source"])[0],
-                    pd.factorize(rows["cluster"])[0], capacity)
-        position = rows.groupby(bins)["n_tokens"].cumsum() - rows["n_tokens"]
-        name = str(rows["group"].iloc[0]) + "-" + pd.Series(bins, rows.index).astype(str)
-        return rows[["doc_id", "piece", "n_tokens"]].assign(sequence=name, position=position)
+    def place(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        sizes = rows["n_tokens"].to_numpy().astype(np.int64)
+        source, cluster = (np.unique(rows[c].to_numpy(), return_inverse=True)[1] for c in ("source", "cluster"))
+        bins = pack(sizes, source, cluster, capacity)
+        order = np.argsort(bins, kind="stable")
+        ends = np.cumsum(sizes[order])
+        starts = ends - sizes[order]
+        position = np.empty(len(bins), np.int64)
+        position[order] = starts - starts[np.searchsorted(bins[order], bins[order])]
+        names = [f"{rows['group'][0].as_py()}-{number}" for number in bins.tolist()]
+        return rows.select(["doc_id", "piece", "n_tokens"]).append_column("sequence", pa.array(names)).append_column(
+            "position", pa.array(position, pa.int32()))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return (pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "cluster"), F.lit(groups)))
-            .groupBy("group").applyInPandas(
+            .groupBy("group").applyInArrow(
                 place, f"doc_id {kind}, piece int, n_tokens int, sequence string, position int"))
 
 

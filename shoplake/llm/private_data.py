@@ -143,7 +143,7 @@ def revealing_terms(found: DataFrame) -> DataFrame:
 def find_private(docs: DataFrame, column: str = "spans") -> DataFrame:
     """The rows of ``docs`` with a new ``column``: spans of protected values and revealing terms by start.
 
-    Null and empty texts have no spans.
+    Null and empty texts have no spans.  Repeated rows and null ids are searched like others; an empty table gives none.
     """
     found = docs.withColumn(column, F.coalesce(protected_values(F.col("text")), no_spans()))
     terms = revealing_terms(found.select("text", F.col(column).alias("spans")))
@@ -154,8 +154,8 @@ def find_private(docs: DataFrame, column: str = "spans") -> DataFrame:
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:\Q"), F.array_join(hits["hit_terms"], r"\E|\Q"),
                        F.lit(r"\E)(?![\p{L}\p{N}])"))
     both = in_order(F.concat(found[column], matches(found["text"], pattern, "term")))
-    spans = F.when(hits["hit_id"].isNull(), found[column]).otherwise(both)
-    return (found.join(hits, found["doc_id"] == hits["hit_id"], "left")
+    spans = F.when(hits["hit_terms"].isNull(), found[column]).otherwise(both)
+    return (found.join(hits, found["doc_id"].eqNullSafe(hits["hit_id"]), "left")
             .select(*(found[c] for c in docs.columns if c != column), spans.alias(column)))
 
 

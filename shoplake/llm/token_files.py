@@ -12,8 +12,11 @@ any reader that knows the columns below can decode blocks in parallel.
 
 from __future__ import annotations
 
+import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
@@ -23,14 +26,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import Remembered, encode_by_spaces, tokenizer_file
+from shoplake.llm.bpe import split_before_spaces, tokenizer_file
 from shoplake.llm.corpus import read_table
+from shoplake.llm.textblocks import text_blocks
 from shoplake.session import scratch_location
 
 LANES = 512
 BLOCK_TOKENS = LANES * 512
 SEGMENT_TOKENS = 1 << 22
 END_ID = 0
+#: Encoded words that a worker remembers; then it keeps those at hand.
+KNOWN_WORDS = 400_000
+WHITE = re.compile(r"\s")
+SPACE_MARK = "\u0120"           # stands for a space in byte-level vocabularies
 LOW = np.uint64(1 << 31)         # states stay in [2**31, 2**63)
 WORD = np.uint64(32)
 
@@ -122,21 +130,59 @@ def decode_segment(segment: dict) -> np.ndarray:
 
 
 @cache
-def library_encoder(definition: str):
-    """A function from text to ids (bytes) by the tokenizers library, which remembers frequent words."""
+def library_encoder(definition: str) -> Callable[[pa.Array], Iterator[bytes]]:
+    """A function from a column of texts to the ids (bytes) of each, by the tokenizers library.
+
+    No token crosses from text to a following space, so texts are cut there.  About a megabyte of text at a time, the
+    words that are not remembered are encoded together, each once.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")       # Spark deals out the cores
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def whole(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    spaced = Remembered(lambda word: whole(" " + word))
-    return lambda text: (whole(text) if any(x in text for x in special)
-                         else encode_by_spaces(text, whole, spaced))
+    known: dict[str, bytes] = {}
+
+    begins = np.zeros(tokenizer.get_vocab_size(), bool)
+    begins[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE_MARK)]] = True
+
+    def ids(pieces: list[str]) -> list[bytes]:
+        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    def ids_of_words(words: list[str]) -> list[bytes]:
+        """Ids of words without white space, each after a space: one text, cut where tokens begin with a space."""
+        found = np.frombuffer(b"".join(ids(["".join([" " + word for word in words])])), np.uint32)
+        cuts = [*(4 * np.flatnonzero(begins[found])).tolist(), 4 * len(found)]
+        data = found.tobytes()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def encoded(texts: list[str]) -> Iterator[bytes]:
+        heads, words = [], []
+        for text in texts:
+            head, *rest = [text] if any(x in text for x in special) else split_before_spaces(text)
+            heads.append(head)
+            words.append(rest)
+        new = set().union(*words)
+        if len(known) + len(new) > KNOWN_WORDS:
+            again = {word: known[word] for word in new & known.keys()}
+            known.clear()
+            known.update(again)
+        new -= known.keys()
+        odd = [word for word in new if not word or WHITE.search(word)]
+        new = list(new.difference(odd))
+        found = ids(heads + [" " + word for word in odd])
+        known.update(zip(odd, found[len(heads):]))
+        known.update(zip(new, ids_of_words(new)))
+        for head, rest in zip(found, words):
+            yield b"".join([head, *map(known.__getitem__, rest)])
+
+    def encode(column: pa.Array) -> Iterator[bytes]:
+        for block in text_blocks(column):
+            yield from encoded([text.as_py() or "" for text in column.slice(block.first, block.last - block.first)])
+
+    return encode
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, where: str) -> None:
@@ -164,9 +210,9 @@ def write_token_files(docs: DataFrame, tokenizer: str, where: str) -> None:
             return pa.RecordBatch.from_pylist([row | encode_segment(np.frombuffer(b"".join(ids), np.uint32))], arrow)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text"))):
                 doc_ids.append(doc_id)
-                ids.append(encode(text.as_py() or "") + end)
+                ids.append(found + end)
                 size += len(ids[-1]) // 4
                 if size >= SEGMENT_TOKENS:
                     yield segment()

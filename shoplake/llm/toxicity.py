@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.corpus import held_out, read_table
+from shoplake.llm.corpus import chosen, held_out, read_table
 from shoplake.llm.textblocks import LOWER, TextBlock, shingle_hashes, span_hashes, text_blocks, word_bounds
 
 #: Labelled documents that the field is fitted on, at most about so many, and their greatest length.
@@ -189,7 +189,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     known = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).alias("toxic"))
     share = most / max(1, known.count())
     if share < 1:
-        known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+        known = known.where(chosen("doc_id", share))
     rows = (docs.where(F.length("text") <= LONGEST_TRAINING_TEXT).select("doc_id", "text")
             .join(known, "doc_id").select("text", "toxic").toArrow().combine_chunks())
     if not rows.num_rows:
