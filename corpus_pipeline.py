@@ -3,12 +3,15 @@
 ``STAGES`` names the steps in order.  Each takes the documents that its predecessor kept
 (columns doc_id, text, lang, source, n_chars and any others) and returns those it keeps with the
 same columns; the last one returns the packed pieces.  ``run`` stores every step's result
-on shared storage, so a lost executor costs a part of one step at most.
+on shared storage, so a lost executor costs a part of one step at most.  Rows without a doc_id, ids that
+several texts share, repeated rows and null or empty texts go through every step like others; so do empty tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm.bpe import tokenizer_file
@@ -20,33 +23,41 @@ from shoplake.llm.private_data import sanitise
 from shoplake.llm.quality import quality
 
 
-def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id has a verdict with ``kept``."""
-    kept = verdicts.where(F.col("kept")).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+def row_key() -> Column:
+    """What tells rows apart: their id and text, as ids may be missing or shared by different texts.
+
+    Keys are in the order of the ids; a missing one comes first.
+    """
+    text = F.pmod(F.xxhash64(normalised(F.col("text"))), F.lit(1 << 60))
+    return (F.coalesce(F.col("doc_id"), F.lit(-1 << 63)).cast("decimal(19, 0)") * F.lit(1 << 60).cast("decimal(19, 0)")
+            + text.cast("decimal(19, 0)")).cast("decimal(38, 0)")
 
 
-def one_row_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row for every doc_id and text, white space aside; rows may have come in twice."""
-    key = "text_key"
-    while key in map(str.lower, docs.columns):
-        key += "_"
-    return docs.withColumn(key, F.sha2(normalised(F.col("text")), 256)).dropDuplicates(["doc_id", key]).drop(key)
+def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], once: bool = False) -> DataFrame:
+    """The rows that ``judge`` keeps, seeing ``row_key`` for their doc_id; ``once`` drops repeated rows."""
+    name = "row_key"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    rows = docs.withColumn(name, row_key())
+    verdicts = judge(rows.withColumn("doc_id", F.col(name)).drop(name))
+    kept = verdicts.where(F.col("kept")).select(F.col("doc_id").alias("kept_key"))
+    rows = rows.join(kept, rows[name] == kept["kept_key"], "left_semi")
+    return (rows.dropDuplicates([name]) if once else rows).drop(name)
 
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are long enough, repeat little and read like their language."""
-    return kept_rows(docs, quality(docs))
+    return kept_rows(docs, quality)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first of every group of equal texts."""
-    return one_row_each(kept_rows(docs, exact_duplicates(docs)))
+    """Of every group of equal texts the one with the smallest doc_id (a missing one counts as the smallest)."""
+    return kept_rows(docs, exact_duplicates, once=True)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first of every group of texts that share four fifths of their five-word shingles."""
-    return one_row_each(kept_rows(docs, near_duplicates(docs)))
+    """Of every group of texts that share four fifths of their five-word shingles the one with the smallest doc_id."""
+    return kept_rows(docs, near_duplicates, once=True)
 
 
 def remove_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
