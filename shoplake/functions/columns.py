@@ -20,7 +20,7 @@ __all__ = [
     "col_of", "is_live", "utc_wall", "day_start", "week_start", "month_start",
     "ntz_literal", "ts_literal", "date_literal", "midnights_between",
     "hours_between", "seconds_between", "surrogate_key", "band",
-    "safe_ratio", "round_half_up", "count_where",
+    "safe_ratio", "round_half_up", "count_where", "category_name",
 ]
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
@@ -136,3 +136,9 @@ def round_half_up(x: Column, scale: int = 0) -> Column:
 def count_where(predicate: Column) -> Column:
     """Rows where the predicate holds (NULL counts as false)."""
     return F.count_if(F.coalesce(predicate, F.lit(False)))
+
+
+def category_name(c: str | Column = "category") -> Column:
+    """A category in lower case without outer white space; NULL if empty."""
+    name = F.lower(F.regexp_replace(col_of(c), r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
+    return F.when(name != "", name)

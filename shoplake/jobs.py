@@ -22,9 +22,9 @@ from shoplake.clock import Clock, data_clock
 from shoplake.functions.columns import ntz_literal, ts_literal
 from shoplake.operators.incremental import check_mergeable, check_same_schema, high_water_mark, replace_by_key
 from shoplake.operators.latest import latest_per_key
-from shoplake.plans import (clickstream, customers, history, inventory, promotions, quality, sales,
+from shoplake.plans import (clickstream, customers, erasure, history, inventory, promotions, quality, sales,
                             staging, star)
-from shoplake.sources.landing import Landing, columns_as_landed
+from shoplake.sources.landing import Landing, columns_as_landed, table_path
 from shoplake.sources.schemas import KEYS, SYNCED
 from shoplake.sources.tables import BatchLog, PartitionedTable, TableStore, publish_view
 from shoplake.session import ensure_checkpoint_dir, scratch_location
@@ -221,6 +221,33 @@ def customer_identity_graph(spark: SparkSession, location: str) -> DataFrame:
     return customers.identity_graph(Build(spark, location).users())
 
 
+def customer_master(spark: SparkSession, location: str, store_root: str | None = None) -> DataFrame:
+    """One record per person over all accounts; the table ``silver/persons`` gives every account's person."""
+    b = Build(spark, location)
+    ensure_checkpoint_dir(spark)
+    persons = _store(spark, store_root, "build").write("silver/persons", customers.identity_graph(b.users()).select(
+        "user_id", F.col("cluster_id").alias("person_id")))
+    return customers.customer_master(b.current("users"), persons, b.current("orders"))
+
+
+def customer_erasure(spark: SparkSession, location: str, cleaned: str | None = None) -> DataFrame:
+    """Write copies of the landed tables without the personal data of deleted customers; report what went.
+
+    ``cleaned`` is a new folder, laid out like the landing folder, so that other jobs can read it.  The job fails
+    when a copy still names a deleted customer.
+    """
+    target = cleaned or scratch_location(spark, "cleaned")
+    ensure_checkpoint_dir(spark)
+    names = ["shop_users", "shop_addresses", "shop_orders", "shop_events"]
+    landed = {name: columns_as_landed(spark, location, name) for name in names}
+    erased = erasure.erased_users(landed["shop_users"]).checkpoint()
+    for name, rows in erasure.without_erased(landed, erased).items():
+        rows.write.parquet(table_path(target, name))
+    copies = {name: spark.read.schema(landed[name].schema).parquet(table_path(target, name)) for name in names}
+    erasure.assert_erased(copies, erased)
+    return erasure.erasure_report(landed, copies)
+
+
 # ---------------------------------------------------------------- inventory
 def _lines(b: Build, created_since: date | None = None) -> DataFrame:
     return inventory.demand_lines(b.line_fact(), b.orders(created_since))
@@ -240,6 +267,13 @@ def category_report(spark: SparkSession, location: str, as_of: date | None = Non
                                      b.current("orders"), b.clock.as_of)
 
 
+def category_sales_history(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly sales per category, by the price and category that each product had when ordered."""
+    b = Build(spark, location)
+    return history.category_sales_history(b.current("orders"), b.current("items"), b.products(), b.product_details(),
+                                          b.current("product_details"))
+
+
 def demand_lines(spark: SparkSession, location: str) -> DataFrame:
     """Order lines of demand orders (not cancelled or returned) with time buckets."""
     return _lines(Build(spark, location))
@@ -412,6 +446,12 @@ def late_arrivals(spark: SparkSession, location: str) -> DataFrame:
     return clickstream.late_arrivals(Build(spark, location).events())
 
 
+def conversion_cycle(spark: SparkSession, location: str) -> DataFrame:
+    """Per product: how long and how often customers look at it before they order it."""
+    b = Build(spark, location)
+    return clickstream.conversion_cycle(b.current("events"), b.current("orders"), b.current("items"))
+
+
 # ---------------------------------------------------------------- data quality
 def _staged_models(b: Build) -> dict[str, DataFrame]:
     return {"orders": b.orders(), "users": b.users(), "products": b.products(),

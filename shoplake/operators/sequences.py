@@ -39,3 +39,27 @@ def with_rank(rows: DataFrame, order: list[Column], name: str = "place") -> Data
     starts = sizes.select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
     return (placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
             .select(*rows.columns, (F.col("_start") + F.col("_at") - F.shiftleft("_part", 33) + 1).alias(name)))
+
+
+def median_per_key(rows: DataFrame, key: str, value: str, weight: str, name: str, width: float = 1.0) -> DataFrame:
+    """The exact median of ``value`` per ``key``, each row counting ``weight`` times (a whole number above 0).
+
+    Rows are counted in steps of ``width``; only those in the steps that hold the middle are then sorted.
+    """
+    stepped = rows.select(key, value, weight, F.floor(F.col(value) / width).alias("_step"))
+    steps = Window.partitionBy(key)
+    sizes = (stepped.groupBy(key, "_step").agg(F.sum(weight).alias("_size"))
+             .withColumn("_upto", F.sum("_size").over(steps.orderBy("_step")))
+             .withColumn("_all", F.sum("_size").over(steps)))
+    low, high = F.floor((F.col("_all") + 1) / 2), F.floor(F.col("_all") / 2) + 1
+    before = F.col("_upto") - F.col("_size")
+    middle = sizes.where((before < high) & (F.col("_upto") >= low)).select(
+        key, "_step", before.alias("_before"), low.alias("_low"), high.alias("_high"))
+    within = Window.partitionBy(key, "_step").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = stepped.join(middle, [key, "_step"]).withColumn("_rank", F.col("_before") + F.sum(weight).over(within))
+
+    def at(rank: str) -> Column:
+        holds = (F.col("_rank") >= F.col(rank)) & (F.col("_rank") - F.col(weight) < F.col(rank))
+        return F.max(F.when(holds, F.col(value)))
+
+    return ranked.groupBy(key).agg(((at("_low") + at("_high")) / 2).alias(name))

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import (band, date_literal,
+from shoplake.functions.columns import (band, date_literal, ntz_literal,
                                         midnights_between, round_half_up, safe_ratio)
 from shoplake.operators.components import min_label_components
 from shoplake.operators.latest import latest_per_key
@@ -195,3 +195,26 @@ def identity_graph(users: DataFrame) -> DataFrame:
     return (labels.join(sizes, "label")
             .select(F.col("node").alias("user_id"), F.col("label").alias("cluster_id"),
                     "cluster_size"))
+
+
+def customer_master(users: DataFrame, persons: DataFrame, orders: DataFrame) -> DataFrame:
+    """One record per person: the newest contact data of all accounts, and what they bought together.
+
+    ``users`` and ``orders`` are current rows; ``persons`` gives the person_id of every account.
+    """
+    spent = orders.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("spent"),
+        F.min("created_at").alias("first_order"), F.max("created_at").alias("last_order"))
+    # The smallest of these belongs to the newest account; accounts without an update time come last.
+    age = F.timestamp_diff("MICROSECOND", F.col("updated_at"), ntz_literal(date(1970, 1, 1)))
+    newest = F.struct(F.col("updated_at").isNull(), age, "user_id")
+
+    def surviving(field: str) -> Column:
+        return F.min_by(field, F.when(F.col(field).rlike(r"\S"), newest)).alias(field)
+
+    return (users.join(persons, "user_id").join(spent, "user_id", "left").groupBy("person_id")
+            .agg(F.count(F.lit(1)).alias("accounts"),
+                 *map(surviving, ["email", "first_name", "last_name", "phone_number"]),
+                 F.min("created_at").alias("customer_since"), F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+                 F.sum("spent").alias("lifetime_value"), F.min("first_order").alias("first_purchase_date"),
+                 F.max("last_order").alias("last_purchase_date")))

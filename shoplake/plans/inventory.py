@@ -16,7 +16,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import (band, day_start, month_start, ntz_literal,
+from shoplake.functions.columns import (band, category_name, day_start, month_start, ntz_literal,
                                         ts_literal, week_start)
 from shoplake.plans.sales import DEMAND_EXCLUDED_STATUSES
 
@@ -236,8 +236,7 @@ def category_report(products: DataFrame, details: DataFrame, items: DataFrame, o
     recent = orders.where((F.col("created_at") >= ntz_literal(as_of - timedelta(days=days)))
                           & ~F.col("status").isin(*DEMAND_EXCLUDED_STATUSES)).select("order_id")
     sold = items.join(recent, "order_id").groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    name = F.lower(F.regexp_replace("category", r"^[ \t\r\n]+|[ \t\r\n]+$", ""))
-    kinds = details.select("product_id", "supplier_id", F.when(name != "", name).alias("category"))
+    kinds = details.select("product_id", "supplier_id", category_name().alias("category"))
 
     def total(value: Column, zero: int | float) -> Column:
         return F.coalesce(F.sum(value), F.lit(zero))
