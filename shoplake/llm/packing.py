@@ -13,16 +13,20 @@ no group grows with a source or a cluster.
 
 from __future__ import annotations
 
+import json
+import re
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import tokenizer_file
+from shoplake.llm.bpe import byte_characters, tokenizer_file
 from shoplake.llm.corpus import read_table, stored
 from shoplake.llm.exact_dedup import normalised
 from shoplake.llm.token_files import library_encoder
@@ -30,6 +34,34 @@ from shoplake.llm.token_files import library_encoder
 SEQUENCE_TOKENS = 2048
 #: Pieces that one task packs together, on average.
 GROUP_PIECES = 5_000
+#: How byte-level vocabularies split text, without backtracking inside words.
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+#: A run of white space that is too long for the fast encoder's pattern.
+LONG_SPACE = 100_000
+
+
+@cache
+def token_counter(definition: str) -> Callable[[str], int]:
+    """A function from a text to the number of its ids in a byte-level vocabulary (the text of a tokenizers file).
+
+    tiktoken merges in the same order as the tokenizers library, in a fifth of the time.  Texts with special tokens or
+    very long white space go to the tokenizers library.
+    """
+    spec, of = json.loads(definition), byte_characters()
+    special = [token["content"] for token in spec["added_tokens"]]
+    ranks = {bytes([b]): b for b in range(256)}
+    for pair in spec["model"]["merges"]:
+        token = "".join(pair.split(" ") if isinstance(pair, str) else pair)
+        ranks.setdefault(bytes(map(of.__getitem__, token)), len(ranks))
+    encode = tiktoken.Encoding("merges", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    long_space = re.compile(r"\s{%d}" % LONG_SPACE)
+
+    def count(text: str) -> int:
+        if any(x in text for x in special) or (len(text) >= LONG_SPACE and long_space.search(text)):
+            return sum(len(ids) // 4 for ids in library_encoder(definition)(pa.array([text])))
+        return len(encode(text))
+
+    return count
 
 
 def bits(values: np.ndarray, share: np.ndarray) -> list[int]:
@@ -88,9 +120,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = library_encoder(shared.value)
+        tokens_of = token_counter(shared.value)
         for batch in batches:
-            total = pa.array([len(ids) // 4 for ids in encode(batch.column("text"))], pa.int32())
+            total = pa.array([tokens_of(text.as_py() or "") for text in batch.column("text")], pa.int32())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "source", "cluster")), total],
                                              ["doc_id", "source", "cluster", "total"])
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoplake.llm import html_text, packing, private_data
@@ -50,3 +53,13 @@ def test_copies_with_shared_or_null_ids_are_dropped(spark):
         kept = stage(spark, docs, "").select("text").collect()
         assert sorted(r.text for r in kept) == sorted((a, b))
         assert stage(spark, docs, "").columns == docs.columns
+
+
+def test_token_counts_equal_the_tokenizers_library():
+    library = Tokenizer.from_file(TOKENIZER)
+    count = packing.token_counter(Path(TOKENIZER).read_text(encoding="utf-8"))
+    signs = " \t\n\r\u00a0\u3000'sdmtlver09a\u00e9\u4e2d!?,.\u0301\u200b\x85\x1c\U0001f600\u00b2"
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 15))) for _ in range(3000)]
+    texts += ["a<|endoftext|> b", " " * 1_200_000 + "a", "x" * 200_000, "long words " * 20_000]
+    assert [count(text) for text in texts] == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
