@@ -191,7 +191,8 @@ def encode_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers, binary) of every row.
 
     ``tokenizer`` is the path of a byte-level tokenizers file on the machine that plans
-    the job.  Null and empty texts have no ids.
+    the job.  Null and empty texts have no ids.  Repeated rows give their row again; an empty table gives
+    none; other columns are not looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 

@@ -97,7 +97,8 @@ def exact_duplicates(docs: DataFrame, capacity: int = BUCKET_CAPACITY) -> DataFr
 
     Null texts are empty texts, and empty texts are copies of each other.  Of equal
     texts the smallest doc_id stays; a null doc_id only stays when no copy has an id.
-    Columns other than doc_id and text are not looked at.  An empty table gives none.
+    Repeated rows count as copies and share their verdict.  Columns other than doc_id and text are not looked at.
+    An empty table gives none.
     """
     return look_up(docs, build_index(docs, capacity)).select(
         "doc_id", "keep_id", "group_size",

@@ -157,7 +157,10 @@ def main_text(html: str, weights: dict[str, float]) -> str:
 
 
 def extract_text(pages: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """page_id, url and text of every page; null, empty and wordless pages have an empty text."""
+    """page_id, url and text of every page; null, empty and wordless pages have an empty text.
+
+    Repeated rows give their row again; an empty table gives none; other columns are not looked at.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -111,7 +111,8 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
 
     ``lang_pred`` is ``und`` (score 0) when the text is null or has no letter, or when
     there are no trees.  The score is the posterior probability of the language if all
-    are equally likely beforehand.  Equal code lengths go to the first name.
+    are equally likely beforehand.  Equal code lengths go to the first name.  Repeated rows give
+    their row again; an empty table gives none; other columns are not looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 

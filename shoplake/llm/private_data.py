@@ -163,7 +163,8 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with protected values replaced by their kind (``[email]``) and revealing terms by ``[removed]``.
 
     Overlapping spans become one replacement, named after the first.  Other columns stay
-    as they are, but n_chars, where there is one, follows the new text.
+    as they are, but n_chars, where there is one, follows the new text.  Null texts stay null; repeated rows and
+    rows without an id are treated like others; an empty table stays empty.
     """
     def replace(state: Column, span: Column) -> Column:
         label = F.when(span["kind"] == "term", "[removed]").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))

@@ -202,7 +202,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityField) -> DataFrame:
 
     Spans are runs of words that are more likely toxic than not: start and end in code points
     and the highest probability.  Null, empty and wordless texts get the score of a
-    text without any toxic word.
+    text without any toxic word.  Repeated rows give their row again; an empty table gives none; other
+    columns are not looked at.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

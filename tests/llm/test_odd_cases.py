@@ -6,11 +6,12 @@ import os
 import random
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shoplake.llm import html_text, packing, private_data
+from shoplake.llm import bpe, exact_dedup, html_text, language_id, near_dedup, packing, private_data, toxicity
 from shoplake.llm.corpus import chosen
 from tests.llm.test_text_operators import sentence
 
@@ -63,3 +64,32 @@ def test_token_counts_equal_the_tokenizers_library():
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 15))) for _ in range(3000)]
     texts += ["a<|endoftext|> b", " " * 1_200_000 + "a", "x" * 200_000, "long words " * 20_000]
     assert [count(text) for text in texts] == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
+
+
+def no_labels(docs):
+    return toxicity.train(docs, docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))
+
+
+PER_ROW = {
+    "copies": exact_dedup.exact_duplicates,
+    "near copies": near_dedup.near_duplicates,
+    "ids": lambda docs: bpe.encode_documents(docs, TOKENIZER),
+    "toxicity": lambda docs: toxicity.score_toxicity(docs, no_labels(docs)),
+    "language": lambda docs: language_id.identify(docs, None),
+    "private data": private_data.sanitise,
+    "pages": lambda docs: html_text.extract_text(
+        docs.select(F.col("doc_id").alias("page_id"), F.lit("u").alias("url"), F.col("text").alias("html"), "key", "node"), {}),
+}
+
+
+@pytest.mark.parametrize("name", PER_ROW)
+def test_repeated_rows_and_clashing_columns(spark, name):
+    texts = ["Write to a.b@example.org today", None, "", "Plain words", "Plain words"]
+    rows = [(n % 4 if n < 8 else None, texts[n % 4], "x", 1, "y", 0.5, "z") for n in range(9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string, node int, spans string, score double, lang string")
+    found = PER_ROW[name](docs)
+    got = [str(row) for row in found.collect()]
+    assert len(got) == 9
+    assert all(got.count(row) == 2 for row in got if "_id=None" not in row)
+    assert PER_ROW[name](docs.limit(0)).columns == found.columns
+    assert PER_ROW[name](docs.limit(0)).isEmpty()
