@@ -2,7 +2,7 @@
 
 Documents are laid out in ascending doc_id order in *segments* of about four million
 tokens.  A segment has one static frequency table that all of its *blocks* share.  A
-block codes up to 262,144 tokens with 512 interleaved coder states, so that
+block codes up to 262,144 tokens with 2,048 interleaved coder states, so that
 numpy advances all of them at once.  Each block keeps its final states (the checkpoint from
 which it can be decoded without any other block) and a CRC-32 of its token ids.
 
@@ -15,30 +15,40 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import split_before_spaces, tokenizer_file
+from shoplake.llm.bpe import LONGEST_REMEMBERED, tokenizer_file
 from shoplake.llm.corpus import read_table
-from shoplake.llm.textblocks import text_blocks
+from shoplake.llm.textblocks import TextBlock, text_blocks
 from shoplake.session import scratch_location
 
-LANES = 512
-BLOCK_TOKENS = LANES * 512
+LANES = 2048
+BLOCK_TOKENS = LANES * 128
 SEGMENT_TOKENS = 1 << 22
 END_ID = 0
-#: Encoded words that a worker remembers; then it keeps those at hand.
+#: Encoded pieces that a worker remembers; then it keeps those at hand.
 KNOWN_WORDS = 400_000
-WHITE = re.compile(r"\s")
+#: Bytes of text that are encoded together.
+ENCODED_BYTES = 1 << 22
+SPACED_WORD = re.compile(r" \S+")
 SPACE_MARK = "\u0120"           # stands for a space in byte-level vocabularies
+#: Kinds of bytes; WIDE ones are parts of characters beyond ASCII.
+LETTER, DIGIT, SIGN, WIDE, SPACE, CONTROL = range(6)
+KIND = np.array([SPACE if chr(b) in " \t\n\v\f\r" else WIDE if b > 127 else LETTER if chr(b).isalpha() else
+                 DIGIT if chr(b).isdigit() else SIGN if chr(b).isprintable() else CONTROL for b in range(256)], np.uint8)
+#: Whether text is cut between two kinds.
+BORDER = np.zeros((6, 6), bool)
+BORDER[:WIDE, :WIDE] = ~np.eye(3, dtype=bool)
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in range(128, 0x3001) if chr(c).isspace()]
 LOW = np.uint64(1 << 31)         # states stay in [2**31, 2**63)
 WORD = np.uint64(32)
 
@@ -102,8 +112,10 @@ class Coder:
 
 def encode_segment(ids: np.ndarray) -> dict:
     """Frequency table and coded blocks of an array of token ids (uint32)."""
-    symbols, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq = frequencies(counts) if len(ids) else np.zeros(0, np.uint64)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    inverse = (np.cumsum(counts > 0) - 1)[ids]
+    freq = frequencies(counts[symbols]) if len(ids) else np.zeros(0, np.uint64)
     coder, blocks = Coder(freq), []
     for at in range(0, len(ids), BLOCK_TOKENS):
         states, words = coder.encode(inverse[at:at + BLOCK_TOKENS])
@@ -118,7 +130,7 @@ def decode_segment(segment: dict) -> np.ndarray:
     """The token ids of a segment; raises ValueError when a block does not match its checksum."""
     symbols = np.frombuffer(segment["symbols"], np.uint32)
     freq = np.frombuffer(segment["frequencies"], np.uint32).astype(np.uint64)
-    coder, slots = Coder(freq), np.repeat(np.arange(len(freq)), freq.astype(np.int64))
+    coder, slots = Coder(freq), np.repeat(np.arange(len(freq), dtype=np.int32), freq.astype(np.int64))
     out = [np.zeros(0, np.uint32)]
     for block in segment["blocks"]:
         found = coder.decode(block["n_tokens"], np.frombuffer(block["states"], np.uint64),
@@ -129,12 +141,37 @@ def decode_segment(segment: dict) -> np.ndarray:
     return np.concatenate(out)
 
 
+def piece_starts(block: TextBlock, whole: np.ndarray) -> np.ndarray:
+    """Where the texts of a block may be cut so that the pieces, encoded alone, give the ids of the texts.
+
+    These are borders that no token crosses: between ASCII letters, digits, signs and white space, and before a space
+    after any other text.  Nothing is cut behind white space, whose tokens depend on what follows, but behind a
+    lone tab or line end.  ``whole`` marks texts to leave uncut.
+    """
+    data, offsets = block.data, block.offsets
+    kind = KIND[data]
+    before = kind[:-1].copy()                  # the kind of the character that ends at each byte
+    wide = np.flatnonzero((before == WIDE) & (kind[1:] != WIDE))
+    pair = data[wide - 1].astype(np.int64) << 8 | data[wide]
+    before[wide[(pair >= 0xC380) & (pair <= 0xC98F) & (pair != 0xC397) & (pair != 0xC3B7)]] = LETTER
+    before[wide[np.isin(pair, WIDE_SPACES) | np.isin(pair | data[wide - 2].astype(np.int64) << 16, WIDE_SPACES)]] = SPACE
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = BORDER[before, kind[1:]]
+    cut[1:-1] &= data[:-1] != ord("'")         # may begin 's or 'll
+    cut[1:-1] |= (kind[1:] == SPACE) & (before != SPACE) & (before != CONTROL)
+    cut[offsets] = True
+    cut[2:-1] |= cut[1:-2] & (kind[1:-1] == SPACE) & (data[1:-1] != ord(" ")) & (kind[2:] < WIDE)
+    for i in np.flatnonzero(whole).tolist():
+        cut[offsets[i] + 1:offsets[i + 1]] = False
+    return np.flatnonzero(cut)
+
+
 @cache
 def library_encoder(definition: str) -> Callable[[pa.Array], Iterator[bytes]]:
     """A function from a column of texts to the ids (bytes) of each, by the tokenizers library.
 
-    No token crosses from text to a following space, so texts are cut there.  About a megabyte of text at a time, the
-    words that are not remembered are encoded together, each once.
+    Some megabytes of text at a time are cut into pieces that no token crosses.  The pieces that are not remembered
+    are encoded together, each once, and every text is put together from the ids of its pieces.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")       # Spark deals out the cores
     from tokenizers import Tokenizer
@@ -145,42 +182,56 @@ def library_encoder(definition: str) -> Callable[[pa.Array], Iterator[bytes]]:
     special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     known: dict[str, bytes] = {}
 
+    def ids(pieces: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, np.uint32) for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
     begins = np.zeros(tokenizer.get_vocab_size(), bool)
     begins[[i for token, i in tokenizer.get_vocab().items() if token.startswith(SPACE_MARK)]] = True
 
-    def ids(pieces: list[str]) -> list[bytes]:
-        return [array("I", x.ids).tobytes() for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def ids_of_words(words: list[str]) -> list[bytes]:
-        """Ids of words without white space, each after a space: one text, cut where tokens begin with a space."""
-        found = np.frombuffer(b"".join(ids(["".join([" " + word for word in words])])), np.uint32)
+    def learn(pieces: list[str]) -> None:
+        """Encode pieces: words after a space as one text, cut where tokens begin with a space, others by themselves."""
+        words = list(filter(SPACED_WORD.fullmatch, pieces))
+        text = "".join(words)
+        if any(x in text for x in special):
+            words, text = [], ""
+        rest = list(set(pieces).difference(words))
+        found, *others = ids([text, *rest])
+        known.update(zip(rest, [x.tobytes() for x in others]))
         cuts = [*(4 * np.flatnonzero(begins[found])).tolist(), 4 * len(found)]
         data = found.tobytes()
-        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def encoded(texts: list[str]) -> Iterator[bytes]:
-        heads, words = [], []
-        for text in texts:
-            head, *rest = [text] if any(x in text for x in special) else split_before_spaces(text)
-            heads.append(head)
-            words.append(rest)
-        new = set().union(*words)
-        if len(known) + len(new) > KNOWN_WORDS:
-            again = {word: known[word] for word in new & known.keys()}
-            known.clear()
-            known.update(again)
-        new -= known.keys()
-        odd = [word for word in new if not word or WHITE.search(word)]
-        new = list(new.difference(odd))
-        found = ids(heads + [" " + word for word in odd])
-        known.update(zip(odd, found[len(heads):]))
-        known.update(zip(new, ids_of_words(new)))
-        for head, rest in zip(found, words):
-            yield b"".join([head, *map(known.__getitem__, rest)])
+        known.update(zip(words, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def encode(column: pa.Array) -> Iterator[bytes]:
-        for block in text_blocks(column):
-            yield from encoded([text.as_py() or "" for text in column.slice(block.first, block.last - block.first)])
+        for block in text_blocks(column, ENCODED_BYTES):
+            if not len(block.data):
+                yield from [b""] * (block.last - block.first)
+                continue
+            texts = column.slice(block.first, block.last - block.first)
+            whole = np.zeros(len(texts), bool)
+            for token in special:
+                whole |= pc.fill_null(pc.match_substring(texts, token), False).to_numpy(zero_copy_only=False)
+            starts = piece_starts(block, whole)
+            pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1,
+                                           [None, pa.py_buffer(starts), pa.py_buffer(block.data)]).dictionary_encode()
+            words = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+            new = [word for word in words if word not in known]
+            if len(known) + len(new) > KNOWN_WORDS:
+                again = {word: known[word] for word in words if word in known}
+                known.clear()
+                known.update(again)
+            learn(new)
+            parts = list(map(known.__getitem__, words))
+            for word in new:
+                if len(word) > LONGEST_REMEMBERED:      # unspaced text would fill the memory
+                    del known[word]
+            table = np.frombuffer(b"".join(parts), np.uint32)
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+            which = pieces.indices.to_numpy()
+            ends = np.cumsum(sizes[which])
+            first = (np.cumsum(sizes) - sizes)[which] - ends + sizes[which]
+            data = table[np.repeat(first, sizes[which]) + np.arange(ends[-1])].tobytes()
+            bounds = (4 * np.append(0, ends)[np.searchsorted(starts, block.offsets)]).tolist()
+            yield from [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
     return encode
 

@@ -6,12 +6,15 @@ import os
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shoplake.llm import bpe, exact_dedup, html_text, language_id, near_dedup, packing, private_data, toxicity
+from shoplake.llm import bpe, exact_dedup, html_text, language_id, near_dedup, packing, private_data, token_files, toxicity
 from shoplake.llm.corpus import chosen
 from tests.llm.test_text_operators import sentence
 
@@ -66,6 +69,43 @@ def test_token_counts_equal_the_tokenizers_library():
     assert [count(text) for text in texts] == [len(library.encode(text, add_special_tokens=False).ids) for text in texts]
 
 
+def test_encoded_pieces_equal_the_tokenizers_library():
+    library = Tokenizer.from_file(TOKENIZER)
+    encode = token_files.library_encoder(Path(TOKENIZER).read_text(encoding="utf-8"))
+    signs = " \t\n\r'sdmtlver09aA!?,.\u00a0\u3000\u2003\u00e9\u00d7\u0416\u4e2d\u0301\u200b\x85\x1c\U0001f600\u00b2\u201d"
+    rng = random.Random(6)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 15))) for _ in range(20_000)]
+    texts += ["a<|endoftext|> b", "<|endoftext|>", " " * 100_000 + "a", "x" * 50_000, "long words " * 20_000]
+    found = [np.frombuffer(ids, np.uint32).tolist() for ids in encode(pa.array([None, *texts, "end"]).slice(1, len(texts)))]
+    assert found == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows(monkeypatch):
+    sent = []
+
+    class Counting:
+        """The library's tokenizer, noting how many characters it is given."""
+
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(map(len, texts))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    class Library:
+        from_str = staticmethod(lambda definition: Counting(Tokenizer.from_str(definition)))
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Library)
+    encode = token_files.library_encoder.__wrapped__(Path(TOKENIZER).read_text(encoding="utf-8"))
+    words = "".join(f" word{'abcdefghij'[i // 100]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i % 10]}" for i in range(1000))
+    list(encode(pa.array([words.replace(" ", sign + " ") for sign in ("", ",", ".", ";", "!", "?", ")", ":")])))
+    assert sum(sent) < 1.1 * len(words)
+
+
 def no_labels(docs):
     return toxicity.train(docs, docs.select("doc_id", F.lit(None).cast("int").alias("toxic")))
 
